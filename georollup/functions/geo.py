@@ -15,9 +15,9 @@ MIN_CUBE_KM = 0.01
 _AXIS_SPAN = 1 << 21
 
 
-def point() -> Column:
-    """The row's ``latitude`` and ``longitude`` as a column named ``point``."""
-    return F.struct("latitude", "longitude").alias("point")
+def point(name: str = "point") -> Column:
+    """The row's ``latitude`` and ``longitude`` as one column."""
+    return F.struct("latitude", "longitude").alias(name)
 
 
 def has_coordinates() -> Column:

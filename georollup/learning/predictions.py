@@ -18,7 +18,7 @@ from georollup.functions.paths import completed_chain, parent_of, root_of, try_p
 from georollup.learning.price_model import predict_prices, train_price_model
 from georollup.operators.changes import PLACE_COLUMNS
 from georollup.operators.pricing import PRICE, subtree_prices
-from georollup.plans.inputs import read_closure, read_hotels
+from georollup.plans.inputs import read_members, read_hotels
 from georollup.scratch import materialize
 from georollup.sources.output import Output
 from georollup.sources.tables import Source, read_table
@@ -118,7 +118,7 @@ def _label_from(price: str) -> Column:
 
 
 def _with_place_labels(spark: SparkSession, source: Source, places: DataFrame) -> DataFrame:
-    prices = subtree_prices(read_closure(spark, source), read_hotels(spark, source))
+    prices = subtree_prices(read_members(spark, source), read_hotels(spark, source))
     return places.join(prices.select("place_id", _label_from(PRICE)), "place_id", "left")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from georollup.operators.hierarchy import subtree_quantiles
 from georollup.operators.ordering import running_totals
-from georollup.plans.inputs import read_closure, read_hotels
+from georollup.plans.inputs import read_members, read_hotels
 from georollup.scratch import materialize
 from georollup.sources.output import Output
 from georollup.sources.tables import Source
@@ -39,7 +39,7 @@ def learn_price_segments(
     hotels = read_hotels(spark, source).where(F.col("nightly_price") > 0)
     prices = hotels.withColumnRenamed("nightly_price", "price")
     profiles = materialize(
-        subtree_quantiles(prices, read_closure(spark, source), PROFILE)
+        subtree_quantiles(prices, read_members(spark, source), PROFILE)
         .where(F.col("priced_count") >= min_hotels)
         .select("place_id", *[F.log(name).alias(name) for name in PROFILE])
     )

@@ -2,12 +2,14 @@
 
 Where few prices lie near a centre, its pairs are simply grouped. In a dense city that would
 shuffle centres times prices rows, so crowded centres take another way. Those that share a spot
-are computed once. One pass counts the prices in range by price band as the join finds them, and
-a second fetches only the band that holds the middle.
+are computed once. A pass then counts the prices in range by band of price rank as the join finds
+them, and the next pass looks only into the band that holds the middle. Each pass leaves a bounded
+number of rows per centre, however many prices are in range and however they are distributed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,15 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from georollup.functions.geo import haversine_km
-from georollup.operators.quantiles import exact_quantiles, small_group_quantiles, weight_of
+from georollup.operators.ordering import count_smaller
+from georollup.operators.quantiles import small_group_quantiles, weight_of
 from georollup.operators.skew import CrowdedKeys, block_join
 from georollup.operators.spatial import CUBE, RadiusGrid, possibly_within
 from georollup.operators.stand_ins import with_stand_in
 from georollup.scratch import materialize
 from georollup.session import CIRCLE_ROWS
 
-# Bands grow with the price and are about 3% wide, so a city has a few hundred of them.
-_BANDS_PER_LOG_UNIT = 32
+_BANDS_PER_PASS = 32
 
 
 def circle_medians(
@@ -33,45 +35,45 @@ def circle_medians(
     radius_km: float,
     *,
     on: Sequence[str] = (),
-    once_per: Sequence[str] = (),
+    once_per: str | None = None,
     own_radius: str | None = None,
     without: DataFrame | None = None,
 ) -> DataFrame:
     """The keys, ``priced_count`` and ``median`` of each centre that has a price in range.
 
-    Both tables are read more than once, so they should be stored or cheap to compute. Repeated
-    rows should be merged into a ``weight``.
+    Both tables are read more than once, so they should be stored or cheap to compute.
 
     Args:
-        centres: the keys, a ``point`` and optionally a ``weight``. A centre may have many rows.
+        centres: the keys and a ``point``. A centre may have many points; repeats of one should
+            be merged into a ``weight``.
         prices: a ``point``, a non-null ``price`` and optionally a ``weight``.
         on: columns of both tables that must be equal as well.
-        once_per: columns that identify a price, which then counts once for a centre however many
-            of their rows are in range. By default every pair of rows counts.
+        once_per: a column that identifies a price, which then counts once for a centre however
+            many of their rows are in range. By default every pair of rows counts.
         own_radius: a column of ``centres`` with a radius of at most ``radius_km``.
         without: keys and ``price`` of prices that are in a centre's range but must not count.
     """
-    circles = _Circles(RadiusGrid(radius_km), list(keys), list(on), list(once_per), own_radius)
+    circles = _Circles(RadiusGrid(radius_km), list(keys), list(on), bool(once_per), own_radius)
     centres = centres.select(
         *dict.fromkeys([*keys, *circles.spot]),
         (F.lit(1) if once_per else weight_of(centres)).alias("_copies"),
     )
-    item = [F.struct(*once_per).alias("_item")] if once_per else []
+    item = [F.col(once_per).alias("_item")] if once_per else []
     prices = prices.select(*on, "point", "price", weight_of(prices), *item)
     if without is not None:
         without = without.select(*keys, "price", (-weight_of(without)).alias("weight"))
 
     limit = CIRCLE_ROWS.of(centres.sparkSession)
-    crowded = CrowdedKeys.among(circles.candidate_counts(centres, prices), keys, limit)
-    if crowded is None:
-        medians = circles.by_pairs(centres, prices, without)
-    else:
-        dense, sparse = crowded.split(centres)
-        dense_without, sparse_without = (None, None) if without is None else crowded.split(without)
-        medians = circles.by_pairs(sparse, prices, sparse_without).unionByName(
-            circles.by_spots(materialize(dense), prices, dense_without)
-        )
-    return medians.where(F.col("priced_count") > 0)
+    sizes = circles.candidate_counts(centres, prices)
+    if sizes.where(F.col("size") > limit).isEmpty():
+        return circles.by_pairs(centres, prices, without)
+    # Once the extra passes have to run, they are the cheaper way for middling centres too.
+    crowded = CrowdedKeys(sizes.where(F.col("size") > limit / 4), keys)
+    dense, sparse = crowded.split(centres)
+    dense_without, sparse_without = (None, None) if without is None else crowded.split(without)
+    return circles.by_pairs(sparse, prices, sparse_without).unionByName(
+        circles.by_spots(materialize(dense), prices, dense_without)
+    )
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ class _Circles:
     grid: RadiusGrid
     keys: list[str]
     on: list[str]
-    once_per: list[str]
+    once_per_item: bool
     own_radius: str | None
 
     @property
@@ -98,22 +100,21 @@ class _Circles:
         self, centres: DataFrame, prices: DataFrame, without: DataFrame | None
     ) -> DataFrame:
         """Medians of centres that are known to have few pairs."""
-        joined = self.grid.place(centres, "point").join(
-            self._spread(prices).hint("merge"), [CUBE, *self.on]
-        )
-        found = self._in_range(joined)
-        if self.once_per:
+        placed, spread = self.grid.place(centres, "point"), self._spread(prices)
+        found = self._in_range(placed.join(spread.hint("merge"), [CUBE, *self.on]))
+        if self.once_per_item:
             found = found.select(*self.keys, "price", "weight", "_item")
             found = found.repartition(*self.keys).distinct()
         if without is not None:
-            found = self._net(found, without, "price")
-        return small_group_quantiles(found, self.keys).drop("row_count")
+            found = self._summed("price", found, without)
+        medians = small_group_quantiles(found, self.keys)
+        return medians.where(F.col("priced_count") > 0).drop("row_count")
 
     def by_spots(
         self, centres: DataFrame, prices: DataFrame, without: DataFrame | None
     ) -> DataFrame:
         """Medians of crowded centres, computing those that share a spot only once."""
-        prices = materialize(self._merged(prices, centres).withColumn("_band", _band()))
+        prices = self._merged(possibly_within(prices, centres, self.grid.radius_km))
         centres = materialize(with_stand_in(centres, self.keys, self.spot, apart=without))
         apart, copies, own_key = F.col("apart"), F.col("_copies"), F.struct(*self.keys)
         stand_ins = centres.where(F.col("stand_in") == own_key).select(
@@ -132,49 +133,91 @@ class _Circles:
             .select(*self.keys, (F.col("priced_count") * copies).alias("priced_count"), "median")
         )
 
+    def _merged(self, prices: DataFrame) -> DataFrame:
+        """Equal prices at one spot as one row."""
+        spot, weight = ["point", "price", *self.on], F.sum("weight").alias("weight")
+        if not self.once_per_item:
+            return prices.groupBy(*spot).agg(weight)
+        item = [F.col("stand_in._item").alias("_item"), F.col("several").alias("_item_several")]
+        return with_stand_in(materialize(prices), ["_item"], spot).groupBy(*spot, *item).agg(weight)
+
     def _by_bands(
         self, centres: DataFrame, prices: DataFrame, without: DataFrame | None
     ) -> DataFrame:
+        ranked = count_smaller(prices.withColumn("_all", F.lit(0)), ["_all"], "price")
+        prices = materialize(ranked.select(*prices.columns, F.col("before").alias("_rank")))
         if without is not None:
-            without = without.withColumn("_band", _band())
-        centre = Window.partitionBy(*self.keys)
-        through, total = F.sum("weight").over(centre.orderBy("_band")), F.sum("weight").over(centre)
-        bands = materialize(
-            self._net(self._tally(centres, prices, [], "_band"), without, "_band")
-            .where(F.col("weight") > 0)
-            .withColumn("_middle", total.between(2 * (through - F.col("weight")), 2 * through))
+            ranks = materialize(prices.select("price", "_rank").distinct())
+            without = materialize(without.join(ranks, "price"))
+
+        limit, width = CIRCLE_ROWS.of(prices.sparkSession), prices.count()
+        middle, wide_band = None, F.lit(0.0)
+        while width > limit and (middle is None or middle.where(F.col("weight") > limit).head()):
+            width = math.ceil(width / _BANDS_PER_PASS)
+            band = F.floor(F.col("_rank") / width).cast("double")
+            middle = materialize(self._narrowed(centres, prices, without, middle, wide_band, band))
+            wide_band = band
+        middle = self._narrowed(centres, prices, without, middle, wide_band, F.col("price"))
+        return middle.groupBy(*self.keys).agg(
+            F.max(F.col("_below") + F.col("weight") + F.col("_above")).alias("priced_count"),
+            F.avg("_band").alias("median"),
         )
-        middle = bands.where("_middle").select(*self.keys, "_band")
+
+    def _narrowed(
+        self,
+        centres: DataFrame,
+        prices: DataFrame,
+        without: DataFrame | None,
+        middle: DataFrame | None,
+        wide_band: Column,
+        band: Column,
+    ) -> DataFrame:
+        """One pass: find the middle ``band`` within the ``wide_band`` that the pass before found."""
+        bands, within, corrections = {"_wide_band": wide_band, "_band": band}, [], []
         if without is not None:
-            without = without.join(middle, [*self.keys, "_band"], "left_semi")
-        inside = self._tally(centres.join(middle, self.keys), prices, ["_band"], "price")
-        # Any price of its band keeps an outer band on the right side of the middle.
-        band_price = F.sinh((F.col("_band") + 0.5) / _BANDS_PER_LOG_UNIT).alias("price")
-        outside = bands.where(~F.col("_middle")).select(*self.keys, band_price, "weight")
-        return exact_quantiles(self._net(inside, without, "price").unionByName(outside), self.keys)
-
-    def _tally(self, centres: DataFrame, prices: DataFrame, on: list[str], by: str) -> DataFrame:
-        """Rows of the keys, ``by`` and ``weight`` that add up to the prices in range."""
+            corrections = [without.withColumns(bands)]
+        if middle is not None:
+            within = ["_wide_band"]
+            wanted = middle.select(*self.keys, F.col("_band").alias("_wide_band"))
+            centres = centres.join(wanted, self.keys)
+            corrections = [rows.join(wanted, wanted.columns, "left_semi") for rows in corrections]
+            corrections.append(self._outside(middle))
+        found = self._tally(centres, prices.withColumns(bands), within)
+        return self._middle_bands(self._summed("_band", found, *corrections))
+
+    def _tally(self, centres: DataFrame, prices: DataFrame, within: list[str]) -> DataFrame:
+        """Rows of the keys, ``_band`` and ``weight`` that add up to the prices in range."""
         placed, spread = self.grid.place(centres, "point"), self._spread(prices)
-        found = self._in_range(block_join(placed, spread, [CUBE, *self.on, *on]))
-        if not self.once_per:
+        found = self._in_range(block_join(placed, spread, [CUBE, *self.on, *within]))
+        if not self.once_per_item:
             return found
         # A price can be found twice only if it or the centre has several rows.
         twice = F.when(F.col("several") | F.col("_item_several"), F.col("_item")).alias("_item")
         weight = F.when(F.col("_item").isNull(), F.sum("weight")).otherwise(F.max("weight"))
-        found = found.select(*self.keys, by, twice, "weight")
-        return found.groupBy(*self.keys, by, "_item").agg(weight.alias("weight"))
+        found = found.select(*self.keys, "_band", twice, "weight")
+        return found.groupBy(*self.keys, "_band", "_item").agg(weight.alias("weight"))
+
+    def _middle_bands(self, bands: DataFrame) -> DataFrame:
+        """The one or two bands that hold a centre's middle, with the weights on either side."""
+        rising = Window.partitionBy(*self.keys).orderBy("_band")
+        whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        weight = F.col("weight")
+        through, total = F.sum(weight).over(rising), F.sum(weight).over(whole)
+        return (
+            bands.where(weight > 0)
+            .withColumns({"_below": through - weight, "_above": total - through})
+            .where(F.abs(F.col("_above") - F.col("_below")) <= weight)
+        )
 
-    def _merged(self, prices: DataFrame, centres: DataFrame) -> DataFrame:
-        """The prices near the centres, with equal prices at one spot as one row."""
-        prices = possibly_within(prices, centres, self.grid.radius_km)
-        spot, weight = ["point", "price", *self.on], F.sum("weight").alias("weight")
-        if not self.once_per:
-            return prices.groupBy(*spot).agg(weight)
-        if set(spot) <= set(self.once_per):
-            return prices.withColumn("_item_several", F.lit(False))
-        item = [F.col("stand_in._item").alias("_item"), F.col("several").alias("_item_several")]
-        return with_stand_in(prices, ["_item"], spot).groupBy(*spot, *item).agg(weight)
+    def _outside(self, middle: DataFrame) -> DataFrame:
+        """The weights beyond the middle bands. Only their side matters, so they lie at infinity."""
+        below, weight, above = F.col("_below"), F.col("weight"), F.col("_above")
+        sides = {
+            -math.inf: F.when(below < weight + above, below),
+            math.inf: F.when(above < weight + below, above),
+        }
+        ends = [F.struct(F.lit(end).alias("_band"), n.alias("weight")) for end, n in sides.items()]
+        return middle.select(*self.keys, F.inline(F.array(*ends)))
 
     def _spread(self, prices: DataFrame) -> DataFrame:
         return self.grid.spread(prices.withColumnRenamed("point", "price_point"), "price_point")
@@ -186,13 +229,8 @@ class _Circles:
             found = found.where(distance <= F.col(self.own_radius))
         return found.withColumn("weight", F.col("weight") * F.col("_copies"))
 
-    def _net(self, found: DataFrame, without: DataFrame | None, by: str) -> DataFrame:
-        """Weights per centre and ``by``, less those of the prices to leave out."""
+    def _summed(self, by: str, found: DataFrame, *corrections: DataFrame) -> DataFrame:
         found = found.select(*self.keys, by, "weight")
-        if without is not None:
-            found = found.unionByName(without.select(*found.columns))
+        for rows in corrections:
+            found = found.unionByName(rows.select(*found.columns))
         return found.groupBy(*self.keys, by).agg(F.sum("weight").alias("weight"))
-
-
-def _band() -> Column:
-    return F.floor(F.asinh("price") * _BANDS_PER_LOG_UNIT)

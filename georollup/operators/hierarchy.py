@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from georollup.functions.paths import chain_of, path_ids
-from georollup.operators.quantiles import MEDIAN, Fractions, exact_quantiles
+from georollup.operators.quantiles import MEDIAN, Fractions, large_group_quantiles, packed_quantiles
+from georollup.operators.skew import CrowdedKeys
+from georollup.scratch import materialize
+from georollup.session import GROUP_ROWS
 
 
 def parsed_paths(places: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def under_ancestors(rows: DataFrame, closure: DataFrame, *, keep_empty: bool = F
 
 def subtree_quantiles(
     prices: DataFrame,
-    closure: DataFrame,
+    members: DataFrame,
     fractions: Fractions = MEDIAN,
     *,
     by: Sequence[str] = (),
@@ -74,13 +77,45 @@ def subtree_quantiles(
 ) -> DataFrame:
     """``priced_count`` and exact quantiles of the ``price`` values under each ancestor.
 
-    The prices of a subtree are pooled; a median of medians would be another number. Equal
-    prices of a place are counted before they are copied to its ancestors.
+    ``members`` is the closure, with or without repeats. The prices of a subtree are pooled; a
+    median of medians would be another number. Counts per place tell beforehand how large each
+    subtree is. Small ones receive each place's prices as one array. Large ones, such as
+    countries, receive counts per price, which are ranked in slices.
     """
-    counted = (
-        prices.where(F.col("price").isNotNull())
-        .groupBy("place_id", *by, "price")
-        .agg(F.count("*").alias("weight"))
+    prices = prices.select("place_id", *by, "price").dropna(subset=["place_id", "price"])
+    own = materialize(prices.groupBy("place_id").agg(F.count("*").alias("size")))
+    # A place without prices matters only for its ancestors' ids, so its links collapse.
+    links = materialize(
+        members.join(own, "place_id", "left" if keep_empty else "inner")
+        .withColumn("place_id", F.when(F.col("size").isNotNull(), F.col("place_id")))
+        .distinct()
+    )
+    large_places, large_subtrees = _too_large_for_arrays(own, links)
+    small_prices = large_places.split(prices)[1] if large_places else prices
+    large_links, small_links = large_subtrees.split(links) if large_subtrees else (None, links)
+
+    keys = ["place_id", *by]
+    packed = small_prices.groupBy(*keys).agg(F.collect_list("price").alias("prices"))
+    found = packed_quantiles(under_ancestors(packed, small_links), keys, fractions)
+    if large_links is not None:
+        counted = prices.groupBy(*keys, "price").agg(F.count("*").alias("weight"))
+        ranked = large_group_quantiles(under_ancestors(counted, large_links), keys, fractions)
+        found = found.unionByName(ranked.drop("row_count"))
+    if keep_empty:
+        found = ancestor_ids(links).join(found, "place_id", "left").fillna({"priced_count": 0})
+    return found
+
+
+def _too_large_for_arrays(
+    own: DataFrame, links: DataFrame
+) -> tuple[CrowdedKeys | None, CrowdedKeys | None]:
+    """The places, and the subtrees, that hold more prices than one group may."""
+    limit = GROUP_ROWS.of(own.sparkSession)
+    total, largest = own.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    if total <= limit:
+        return None, None
+    subtrees = links.groupBy("parent_place_id").agg(F.sum("size").alias("size"))
+    return (
+        CrowdedKeys.among(own, ["place_id"], limit) if largest > limit else None,
+        CrowdedKeys.among(subtrees, ["parent_place_id"], limit),
     )
-    pooled = under_ancestors(counted, closure, keep_empty=keep_empty)
-    return exact_quantiles(pooled, ["place_id", *by], fractions).drop("row_count")

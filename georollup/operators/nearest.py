@@ -1,9 +1,9 @@
 """Exact nearest neighbours on the globe.
 
 Each point searches only as far as it has to: metres in a city, thousands of kilometres at sea.
-Grids of several sizes record where the targets are. Any cube around the point that holds k
-targets bounds the distance to the k-th nearest, and the point is then joined on the one grid
-that suits its best bound.
+Grids of several sizes keep a few targets of every cube as landmarks. The k-th closest landmark
+in the cubes around a point bounds the distance to its k-th nearest target, and the point is then
+joined with all targets within that bound, on the one grid that suits it.
 """
 
 from __future__ import annotations
@@ -21,14 +21,17 @@ from georollup.operators.spatial import (
     CUBE,
     SLACK_KM,
     axes,
+    axis_names,
     into_cubes_around,
     squared_chord,
     with_position,
 )
 from georollup.scratch import materialize
 
-_GRID_STEP = 4
-_GRID_CUBE = ["_level", CUBE]
+_GRID_CUBE = [CUBE, "_level"]
+_SPARE_LANDMARKS = 5
+# Most points find their landmarks in cubes up to this size; only the rest look at wider ones.
+_NEARBY_KM = 64.0
 
 
 def nearest(
@@ -46,89 +49,79 @@ def nearest(
     distance counts. Equal distances go to the smaller id. Returns the keys, the target's id,
     ``distance_km`` and ``position``.
     """
-    found = nearest_to_points(origins, targets, target_id, k=k, max_km=max_km)
-    return _closest(origins.select(*keys, "point").join(found, "point"), keys, target_id, k)
-
-
-def nearest_to_points(
-    origins: DataFrame, targets: DataFrame, target_id: str, *, k: int = 1, max_km: float = math.inf
-) -> DataFrame:
-    """Like :func:`nearest`, with each distinct ``point`` of the origins as the key."""
     if k < 1 or not max_km >= 0:
         raise ValueError(f"need k of at least 1 and no negative distance, got {k} and {max_km}")
-    targets = targets.select(target_id, F.col("point").alias("target")).distinct()
     # Among targets at one point, only the k smallest ids can ever win.
-    targets = materialize(top_k(targets, ["target"], [target_id], k).drop("position"))
-    reach_km = geo.chord_km(max_km) + SLACK_KM
-    grids = _Grids(reach_km)
-
-    searches = with_position(_search_radii(origins, targets, target_id, k, grids), "point")
-    searches = searches.withColumn("_level", grids.level_for(F.col("_reach")))
-    searches = into_cubes_around(searches, "point", F.col("_reach"), grids.side_km)
-    candidates = (
-        block_join(searches, grids.place(targets, "target"), _GRID_CUBE)
-        .where(squared_chord("point", "target") <= F.col("_reach") * F.col("_reach"))
-        .withColumn("distance_km", geo.haversine_km(F.col("point"), F.col("target")))
+    targets = targets.select(target_id, "point.*").distinct()
+    targets = top_k(targets, ["latitude", "longitude"], [target_id], k)
+    targets = materialize(targets.select(target_id, geo.point("target")))
+
+    reach, full_reach = F.col("_reach"), geo.chord_km(max_km) + SLACK_KM
+    widest = max(2 * full_reach, geo.MIN_CUBE_KM)
+    nearby = _Grids(min(widest, _NEARBY_KM), geo.MIN_CUBE_KM, step=8)
+    searches = origins.select(*dict.fromkeys([*keys, "point"]), F.lit(full_reach).alias("_reach"))
+    searches = _narrowed(searches, targets, target_id, k, nearby)
+    if widest > 2 * _NEARBY_KM:
+        remote = _Grids(widest, _NEARBY_KM, step=2)
+        narrowed = _narrowed(searches.where(reach == full_reach), targets, target_id, k, remote)
+        searches = searches.where(reach < full_reach).unionByName(narrowed)
+
+    grids = _Grids(widest, geo.MIN_CUBE_KM, step=8)
+    distance = geo.haversine_km(F.col("point"), F.col("target")).alias("distance_km")
+    found = (
+        block_join(grids.spread(searches, "point", reach), grids.place(targets, "target"), _GRID_CUBE)
+        .where(squared_chord("point", "target") <= reach * reach)
+        .select(*keys, target_id, distance)
     )
-    closest = _closest(candidates, ["point"], target_id, k)
-    return materialize(closest.where(F.col("distance_km") <= max_km))
+    if k > 1:
+        found = found.groupBy(*keys, target_id).agg(F.min("distance_km").alias("distance_km"))
+    return top_k(found, keys, ["distance_km", target_id], k).where(F.col("distance_km") <= max_km)
 
 
 class _Grids:
-    """Ever finer grids, numbered by ``_level``. Level 0 suits the widest search."""
+    """Grids whose cubes shrink by ``step`` from one ``_level`` to the next."""
 
-    def __init__(self, reach_km: float):
-        self.reach_km = reach_km
-        widest = max(2 * reach_km, geo.MIN_CUBE_KM)
-        self._finest = int(math.log(widest / geo.MIN_CUBE_KM, _GRID_STEP))
-        sides = [widest / _GRID_STEP**level for level in range(self._finest + 1)]
-        self.side_km = F.get(F.lit(sides), "_level")
+    def __init__(self, widest_km: float, narrowest_km: float, step: int):
+        self._widest_km, self._step = widest_km, step
+        self._finest = int(math.log(widest_km / narrowest_km, step))
+        sides = [widest_km / step**level for level in range(self._finest + 1)]
+        self._side_km = F.get(F.lit(sides), "_level")
 
     def place(self, rows: DataFrame, point: str) -> DataFrame:
         """Repeat each row for the cube that holds its point in every grid."""
         return (
             with_position(rows, point)
             .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(self._finest))))
-            .withColumn(CUBE, geo.cube_of(axes(point), self.side_km))
+            .withColumn(CUBE, geo.cube_of(axes(point), self._side_km))
         )
 
-    def level_for(self, reach_km: Column) -> Column:
-        """The finest grid in which a search of that reach touches about eight cubes at most."""
-        level = F.floor(F.log(float(_GRID_STEP), self.reach_km / reach_km))
-        return F.least(level, F.lit(self._finest)).cast("int")
+    def spread(self, rows: DataFrame, point: str, reach_km: Column) -> DataFrame:
+        """Repeat each row for the cubes in its reach, in the finest grid where these are few."""
+        level = F.floor(F.log(float(self._step), self._widest_km / (2 * reach_km)))
+        levelled = rows.withColumn("_level", F.least(level, F.lit(self._finest)).cast("int"))
+        return into_cubes_around(with_position(levelled, point), point, reach_km, self._side_km)
 
 
-def _search_radii(
-    origins: DataFrame, targets: DataFrame, target_id: str, k: int, grids: _Grids
+def _narrowed(
+    searches: DataFrame, targets: DataFrame, target_id: str, k: int, grids: _Grids
 ) -> DataFrame:
-    """Each distinct point with a ``_reach`` within which its k nearest targets must lie."""
-    one_each = targets.groupBy(target_id).agg(F.min("target").alias("target"))
-    boxes = materialize(
-        grids.place(one_each, "target")
-        .groupBy(*_GRID_CUBE)
-        .agg(
-            F.count("*").alias("targets"),
-            *[F.min(axis).alias(f"low_{index}") for index, axis in enumerate(axes("target"))],
-            *[F.max(axis).alias(f"high_{index}") for index, axis in enumerate(axes("target"))],
-        )
-        .where(F.col("targets") >= k)
+    """Lower each ``_reach`` to the k-th closest landmark in the point's cubes, if there is one."""
+    # Targets are dealt into hands by id, so landmarks of different hands are different targets.
+    hands = k + _SPARE_LANDMARKS
+    landmarks = materialize(
+        grids.place(targets, "target")
+        .groupBy(*_GRID_CUBE, F.pmod(F.xxhash64(target_id), hands).alias("_hand"))
+        .agg(*[F.first(axis).alias(axis) for axis in axis_names("target")])
     )
-    to_far_corner = [
-        F.greatest(axis - F.col(f"low_{index}"), F.col(f"high_{index}") - axis)
-        for index, axis in enumerate(axes("point"))
-    ]
-    bound = F.sqrt(F.min(geo.squared_length(to_far_corner))) + SLACK_KM
+    hand, chord, endless = F.col("_hand"), F.col("_squared_chord"), F.lit(math.inf)
+    closest = [F.coalesce(F.min(F.when(hand == number, chord)), endless) for number in range(hands)]
+    bound = F.sqrt(F.get(F.sort_array(F.array(*closest)), k - 1)) + SLACK_KM
     return materialize(
-        grids.place(origins.select("point").distinct(), "point")
-        .join(boxes, _GRID_CUBE, "left")
-        .groupBy("point")
-        .agg(F.least(bound, F.lit(grids.reach_km)).alias("_reach"))
+        grids.place(searches, "point")
+        .join(landmarks, _GRID_CUBE, "left")
+        .withColumn("_squared_chord", squared_chord("point", "target"))
+        .groupBy(*searches.drop("point").columns, "point.latitude", "point.longitude")
+        .agg(bound.alias("_bound"))
+        .withColumns({"point": geo.point(), "_reach": F.least("_reach", "_bound")})
+        .select(*searches.columns)
     )
-
-
-def _closest(candidates: DataFrame, keys: Sequence[str], target_id: str, k: int) -> DataFrame:
-    distances = candidates.select(*keys, target_id, "distance_km")
-    if k > 1:
-        least = F.min("distance_km").alias("distance_km")
-        distances = distances.groupBy(*keys, target_id).agg(least)
-    return top_k(distances, keys, ["distance_km", target_id], k)

@@ -17,20 +17,20 @@ from pyspark.sql import functions as F
 from georollup.functions.geo import has_coordinates, point
 from georollup.functions.prices import without_placeholder
 from georollup.operators.circles import circle_medians
-from georollup.operators.hierarchy import ancestor_pairs, subtree_quantiles
+from georollup.operators.hierarchy import chain_members, subtree_quantiles
 from georollup.scratch import materialize
 
 PRICE = "representative_nightly_price"
 FILL_RADIUS_KM = 10.0
 
 
-def subtree_prices(closure: DataFrame, hotels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def subtree_prices(members: DataFrame, hotels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The subtree price of each ancestor, and the number of hotels behind it (``support``).
 
     With ``by`` there is one price for each value of these hotel columns that occurs under it.
     """
     prices = hotels.withColumnRenamed("nightly_price", "price")
-    return _as_prices(subtree_quantiles(prices, closure, by=by, keep_empty=not by), by)
+    return _as_prices(subtree_quantiles(prices, members, by=by, keep_empty=not by), by)
 
 
 def place_points(places: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def donor_medians(
     The options are those of :func:`circle_medians`.
     """
     prices = donors.drop("weight").withColumnsRenamed({"place_id": "donor_id", PRICE: "price"})
-    medians = circle_medians(centres, prices, keys, radius_km, once_per=["donor_id"], **options)
+    medians = circle_medians(centres, prices, keys, radius_km, once_per="donor_id", **options)
     return medians.withColumnRenamed("priced_count", "donor_count")
 
 
@@ -105,7 +105,7 @@ class Pricing:
     @cached_property
     def subtree(self) -> DataFrame:
         """One row per ancestor, with its subtree price."""
-        return materialize(subtree_prices(ancestor_pairs(self.places), self.hotels))
+        return materialize(subtree_prices(chain_members(self.places), self.hotels))
 
     @property
     def donors(self) -> DataFrame:

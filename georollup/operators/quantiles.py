@@ -36,7 +36,7 @@ def exact_quantiles(
         rows.select(*keys, "price", weight_of(rows)),
         keys,
         small=partial(small_group_quantiles, keys=keys, fractions=fractions),
-        large=partial(_large_group_quantiles, keys=keys, fractions=fractions),
+        large=partial(large_group_quantiles, keys=keys, fractions=fractions),
     )
 
 
@@ -59,11 +59,27 @@ def small_group_quantiles(
     )
 
 
-def _large_group_quantiles(rows: DataFrame, keys: Sequence[str], fractions: Fractions) -> DataFrame:
+def packed_quantiles(rows: DataFrame, keys: Sequence[str], fractions: Fractions) -> DataFrame:
+    """``priced_count`` and quantiles from arrays of ``prices``, for groups of a checked size."""
+    pooled = F.sort_array(F.flatten(F.collect_list("prices"))).alias("prices")
+    count = F.size("prices").cast("long")
+
+    def quantile(fraction: float) -> Column:
+        position = (count - 1) * float(fraction)
+        lower, upper = F.floor(position), F.ceil(position)
+        around = [F.get("prices", rank.cast("int")) for rank in (lower, upper)]
+        return _interpolated(*around, position - lower)
+
+    quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
+    return rows.groupBy(*keys).agg(pooled).select(*keys, count.alias("priced_count"), *quantiles)
+
+
+def large_group_quantiles(rows: DataFrame, keys: Sequence[str], fractions: Fractions) -> DataFrame:
+    """Quantiles from each group's counts per price, ranked in slices of consecutive prices."""
     histogram = materialize(rows.groupBy(*keys, "price").agg(F.sum("weight").alias("weight")))
     ranked = running_totals(histogram.where(F.col("price").isNotNull()), keys, ["price"])
     quantiles = ranked.groupBy(*keys).agg(
-        *[_interpolated(fraction).alias(name) for name, fraction in fractions.items()]
+        *[_ranked_quantile(fraction).alias(name) for name, fraction in fractions.items()]
     )
     return histogram.groupBy(*keys).agg(*_counts()).join(quantiles, list(keys), "left")
 
@@ -73,10 +89,13 @@ def _counts() -> list[Column]:
     return [F.sum("weight").alias("row_count"), F.sum(priced).alias("priced_count")]
 
 
-def _interpolated(fraction: float) -> Column:
+def _ranked_quantile(fraction: float) -> Column:
     position = (F.col("total") - 1) * float(fraction)
-    lower, upper = _price_at(F.floor(position)), _price_at(F.ceil(position))
-    share = F.max(position - F.floor(position))
+    lower, upper = F.floor(position), F.ceil(position)
+    return _interpolated(_price_at(lower), _price_at(upper), F.max(position - lower))
+
+
+def _interpolated(lower: Column, upper: Column, share: Column) -> Column:
     return F.when(lower == upper, lower).otherwise((1 - share) * lower + share * upper)
 
 

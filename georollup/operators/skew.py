@@ -13,6 +13,8 @@ from georollup.session import BLOCK_ROWS, BROADCAST_ROWS, GROUP_ROWS
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_BLOCKS = ["_left_block", "_right_block"]
+
 
 class CrowdedKeys:
     """Keys whose measured ``size`` is above a limit."""
@@ -85,16 +87,18 @@ def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
     crowded_left, left = crowded.split(left)
     crowded_right, right = crowded.split(right)
-    blocks = ["_left_block", "_right_block"]
-    blocked = _into_blocks(crowded_left, own="_left_block", other="_right_block").join(
-        _into_blocks(crowded_right, own="_right_block", other="_left_block").hint("merge"),
-        keys + blocks,
-    )
-    return left.join(right.hint("merge"), keys).unionByName(blocked.drop(*blocks))
+    left_blocks = _into_blocks(crowded_left, keys, own="_left_block", other="_right_block")
+    right_blocks = _into_blocks(crowded_right, keys, own="_right_block", other="_left_block")
+    blocked = left_blocks.join(right_blocks.hint("merge"), keys + _BLOCKS).drop(*_BLOCKS)
+    return left.join(right.hint("merge"), keys).unionByName(blocked)
 
 
-def _into_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+def _into_blocks(rows: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     """Turn two block counts into block numbers: one of ``own`` and each of ``other``."""
-    return rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own))).withColumn(
-        other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+    # A fixed number of partitions keeps these few bytes of heavy work from being coalesced.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        .repartition(tasks, *keys, *_BLOCKS)
     )

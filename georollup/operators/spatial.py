@@ -2,7 +2,7 @@
 
 The cubes cut through the globe, so longitude 180 and the poles need no special case. A chord is
 never longer than its arc, so all points within a radius lie in the cubes that a ball of that
-radius touches. With a side of twice the radius these are at most eight.
+radius touches. These are at most eight, and three or four on average.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ CUBE = "_cube"
 #: Far above the floating-point error of a position, and far below anything measurable.
 SLACK_KM = 1e-6
 
+# Larger cubes mean fewer copies to shuffle and more pairs to test, and a test costs far less.
+_SIDE_IN_RADII = 4
+
 
 def axis_names(point: str) -> list[str]:
     return [f"_{point}_{axis}" for axis in "xyz"]
@@ -60,7 +63,7 @@ class RadiusGrid:
         self.radius_km = radius_km
         self._chord_km = geo.chord_km(radius_km)
         self._reach_km = self._chord_km + SLACK_KM
-        self._side_km = max(2 * self._reach_km, geo.MIN_CUBE_KM)
+        self._side_km = max(_SIDE_IN_RADII * self._reach_km, geo.MIN_CUBE_KM)
 
     def place(self, rows: DataFrame, point: str) -> DataFrame:
         """Key each row by the cube that holds its point."""

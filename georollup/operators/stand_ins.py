@@ -30,7 +30,11 @@ def with_stand_in(
     rows = rows.join(materialize(loners), keys, "left").withColumns(
         {"apart": is_loner, "several": is_loner & F.col("several")}
     )
-    smallest = rows.where(~F.col("apart")).groupBy(*spot).agg(F.min(own_key).alias("stand_in"))
-    return rows.join(materialize(smallest), spot, "left").withColumn(
-        "stand_in", F.when(F.col("apart"), own_key).otherwise(F.col("stand_in"))
+    shared = materialize(
+        rows.where(~F.col("apart"))
+        .groupBy(*spot)
+        .agg(F.when(F.count("*") > 1, F.min(own_key)).alias("stand_in"))
+        .where(F.col("stand_in").isNotNull())
     )
+    stand_in = F.coalesce(F.when(~F.col("apart"), F.col("stand_in")), own_key)
+    return rows.join(shared, spot, "left").withColumn("stand_in", stand_in)

@@ -51,27 +51,43 @@ def fill_distance_weighted(
     """Fill each gap with the mean of the prices in range, weighted by 1 / (1 + distance in km)."""
     pricing = read_pricing(spark, source)
     # Places at one spot are equally far from everything, so they enter the join as one.
-    recipients = materialize(with_stand_in(pricing.recipients, ["place_id"], ["point"]))
+    stand_in = F.col("stand_in.place_id")
+    recipients = with_stand_in(pricing.recipients, ["place_id"], ["point"])
+    asking = recipients.where(stand_in == F.col("place_id")).select("place_id", "point", "several")
     donors = materialize(
         with_stand_in(pricing.donors, ["place_id"], ["point"])
-        .groupBy(F.col("stand_in").alias("donor"), "point")
+        .groupBy(stand_in.alias("donor_id"), "point", F.col("several").alias("donor_several"))
         .agg(F.count("*").alias("donors"), F.avg(PRICE).alias("price"))
     )
-    weight = F.col("donors") / (1 + F.col("distance_km"))
-    mean = F.sum(weight * F.col("price")) / F.sum(weight)
-    # The bounds undo a last-digit error that could put the mean outside its prices.
-    bounded = F.least(F.max("price"), F.greatest(F.min("price"), mean))
-    means = materialize(
-        pairs_within(recipients.select("stand_in", "point").distinct(), donors, radius_km)
-        .groupBy("stand_in", "donor", "donors", "price")
-        .agg(F.min("distance_km").alias("distance_km"))
-        .groupBy("stand_in")
-        .agg(bounded.alias("mean"), F.sum("donors").alias("donor_count"))
+    means = materialize(_weighted_means(pairs_within(materialize(asking), donors, radius_km)))
+    found = (
+        recipients.select("place_id", stand_in.alias("asked_by"))
+        .distinct()
+        .join(means.withColumnRenamed("place_id", "asked_by"), "asked_by")
     )
-    found = recipients.select("place_id", "stand_in").distinct().join(means, "stand_in")
     return _filled(pricing, found, F.col("mean"), _donor_count())
 
 
+def _weighted_means(pairs: DataFrame) -> DataFrame:
+    # Only a donor that can be found twice needs a group of its own, to keep its closest point.
+    repeatable = F.when(F.col("several") | F.col("donor_several"), F.col("donor_id"))
+    weight, price = F.col("weight"), F.col("price")
+    # The bounds undo a last-digit error that could put a mean outside its prices.
+    mean = F.least(F.max(price), F.greatest(F.min(price), F.sum(weight * price) / F.sum(weight)))
+
+    def once(name: str) -> Column:
+        return F.when(F.col("donor").isNull(), F.sum(name)).otherwise(F.max(name)).alias(name)
+
+    closeness = 1 / (1 + F.col("distance_km"))
+    return (
+        pairs.withColumns({"donor": repeatable, "weight": F.col("donors") * closeness})
+        .groupBy("place_id", "donor")
+        .agg(mean.alias("price"), once("weight"), once("donors"))
+        .groupBy("place_id")
+        .agg(mean.alias("mean"), F.sum("donors").alias("donor_count"))
+    )
+
+
 def fill_within_root(
     spark: SparkSession, source: Source, *, radius_km: float = FILL_RADIUS_KM
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from georollup.functions.prices import without_placeholder
 from georollup.operators.circles import circle_medians
 from georollup.operators.components import linked_clusters
 from georollup.operators.hierarchy import ancestor_pairs, place_chains, under_ancestors
-from georollup.operators.nearest import nearest_to_points
+from georollup.operators.nearest import nearest
 from georollup.operators.pricing import FILL_RADIUS_KM, PRICE, place_points, with_points
 from georollup.operators.quantiles import exact_quantiles
 from georollup.plans.inputs import read_coordinates, read_places, read_pricing
@@ -52,13 +52,14 @@ def hotel_circle_median(
 ) -> DataFrame:
     """Exact median price of the hotels that stand near each place, wherever they are filed."""
     points = materialize(place_points(read_coordinates(spark, source)))
+    # Hotel ids repeat, so rows are numbered, and stored so that no retry can renumber them.
+    row_id = F.monotonically_increasing_id().alias("row_id")
     hotels = materialize(
         read_table(spark, source, "hotels", "nightly_price", "latitude", "longitude")
         .dropna()
-        .groupBy(geo.point(), F.col("nightly_price").alias("price"))
-        .agg(F.count("*").alias("weight"))
+        .select(row_id, geo.point(), F.col("nightly_price").alias("price"))
     )
-    medians = circle_medians(points, hotels, ["place_id"], radius_km, once_per=["point", "price"])
+    medians = circle_medians(points, hotels, ["place_id"], radius_km, once_per="row_id")
     return (
         points.select("place_id")
         .distinct()
@@ -83,9 +84,8 @@ def attach_orphan_hotels(
         .select("hotel_id", "place_id", F.when(geo.has_coordinates(), geo.point()).alias("point"))
     )
     hosts = with_points(valid, places).withColumnRenamed("place_id", "new_place_id")
-    found = nearest_to_points(
-        orphans.where(F.col("point").isNotNull()), hosts, "new_place_id", max_km=radius_km
-    )
+    spots = orphans.select("point").where(F.col("point").isNotNull()).distinct()
+    found = materialize(nearest(spots, hosts, ["point"], "new_place_id", max_km=radius_km))
     return orphans.join(found, "point", "left").select(
         "hotel_id", "place_id", "new_place_id", "distance_km"
     )

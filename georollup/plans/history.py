@@ -12,7 +12,7 @@ from georollup.functions.prices import without_placeholder
 from georollup.operators.changes import is_delete, last_hotel_changes
 from georollup.operators.hierarchy import subtree_quantiles
 from georollup.operators.ordering import with_previous
-from georollup.plans.inputs import read_closure, read_hotels
+from georollup.plans.inputs import read_members, read_hotels
 from georollup.scratch import materialize
 from georollup.sources.output import Output
 from georollup.sources.tables import Source, read_table
@@ -73,7 +73,7 @@ def weekly_price_backfill(
         .where(F.col("since").isNull() | (F.col("since") <= week))
         .where(F.col("until").isNull() | (week < F.col("until")))
     )
-    medians = subtree_quantiles(standing, read_closure(spark, source), by=["week_start"])
+    medians = subtree_quantiles(standing, read_members(spark, source), by=["week_start"])
     price = without_placeholder("median").alias("subtree_price")
     table = Output(spark, output).table("weekly_prices", partition_by=["week_start"])
     table.merge(

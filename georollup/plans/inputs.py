@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from georollup.operators.changes import PLACE_COLUMNS
-from georollup.operators.hierarchy import ancestor_pairs
+from georollup.operators.hierarchy import ancestor_pairs, chain_members
 from georollup.operators.pricing import FILL_RADIUS_KM, Pricing
 from georollup.sources.tables import Source, read_table
 
@@ -23,6 +23,11 @@ def read_coordinates(spark: SparkSession, source: Source, *further_columns: str)
     return read_table(spark, source, "places", *columns)
 
 
+def read_members(spark: SparkSession, source: Source) -> DataFrame:
+    """The closure with its repeats, for operators that remove them more cheaply themselves."""
+    return chain_members(read_paths(spark, source))
+
+
 def read_closure(spark: SparkSession, source: Source) -> DataFrame:
     return ancestor_pairs(read_paths(spark, source))
 

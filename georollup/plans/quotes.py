@@ -9,7 +9,7 @@ from georollup.functions.prices import quote_price, quote_price_source, without_
 from georollup.operators.changes import QUOTE_PRICE_COLUMNS
 from georollup.operators.hierarchy import subtree_quantiles
 from georollup.operators.ordering import latest
-from georollup.plans.inputs import read_closure
+from georollup.plans.inputs import read_members
 from georollup.sources.output import Output
 from georollup.sources.tables import Source, read_table
 
@@ -36,7 +36,7 @@ def monthly_place_prices(
         .dropna(subset=[*night, "price"])
     )
     current = latest(quotes, night, order).withColumn("stay_month", F.trunc("stay_date", "month"))
-    prices = subtree_quantiles(current, read_closure(spark, source), by=["stay_month"]).select(
+    prices = subtree_quantiles(current, read_members(spark, source), by=["stay_month"]).select(
         "place_id",
         "stay_month",
         F.col("priced_count").alias("quote_count"),

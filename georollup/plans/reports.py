@@ -9,7 +9,7 @@ from georollup.functions.paths import parent_of, root_of
 from georollup.operators.hierarchy import place_chains, subtree_quantiles, under_ancestors
 from georollup.operators.ordering import count_smaller, top_k
 from georollup.operators.pricing import PRICE
-from georollup.plans.inputs import read_closure, read_hotels, read_paths, read_pricing
+from georollup.plans.inputs import read_closure, read_hotels, read_members, read_paths, read_pricing
 from georollup.scratch import materialize
 from georollup.sources.tables import Source, read_table
 
@@ -25,7 +25,7 @@ QUARTILES = {
 def subtree_price_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """Exact range and quartiles of the hotel prices in each place and everything inside it."""
     prices = read_hotels(spark, source).withColumnRenamed("nightly_price", "price")
-    return subtree_quantiles(prices, read_closure(spark, source), QUARTILES)
+    return subtree_quantiles(prices, read_members(spark, source), QUARTILES)
 
 
 def subtree_sizes(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georollup.functions.prices import without_placeholder
-from georollup.operators.hierarchy import chain_members, parsed_paths, place_chains
+from georollup.operators.hierarchy import parsed_paths, place_chains
 from georollup.operators.pricing import (
     FILL_RADIUS_KM,
     PRICE,
@@ -23,6 +23,7 @@ from georollup.plans.inputs import (
     read_closure,
     read_coordinates,
     read_hotels,
+    read_members,
     read_paths,
     read_pricing,
 )
@@ -43,7 +44,7 @@ def list_chains(spark: SparkSession, source: Source) -> DataFrame:
 
 def explode_ancestors(spark: SparkSession, source: Source) -> DataFrame:
     """One row for each id of each chain, before repeats are removed."""
-    return chain_members(read_paths(spark, source))
+    return read_members(spark, source)
 
 
 def ancestor_closure(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,7 +81,7 @@ def grouped_median(spark: SparkSession, source: Source) -> DataFrame:
 
 def subtree_median(spark: SparkSession, source: Source) -> DataFrame:
     """Exact median price of all hotels in each place and everything inside it."""
-    prices = subtree_prices(read_closure(spark, source), read_hotels(spark, source))
+    prices = subtree_prices(read_members(spark, source), read_hotels(spark, source))
     return prices.select("place_id", PRICE)
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georollup.functions.prices import PRICE_TOLERANCE, same_price
-from georollup.operators.hierarchy import ancestor_ids, chain_members
+from georollup.operators.hierarchy import ancestor_ids
 from georollup.operators.pricing import PRICE
 from georollup.operators.upsert import unmatched_rows, upsert_rows
-from georollup.plans.inputs import read_paths, read_pricing
+from georollup.plans.inputs import read_members, read_pricing
 from georollup.scratch import materialize
 from georollup.sources.output import Output
 from georollup.sources.stored import StoredTable
@@ -78,7 +78,7 @@ def warehouse_cleanup(spark: SparkSession, source: Source, output: str | None =
     living = materialize(
         stored.groupBy("place_id")
         .agg(F.count("*").alias("rows"), F.min(PRICE).alias("price"), agreed.alias("agreed"))
-        .join(ancestor_ids(chain_members(read_paths(spark, source))), "place_id")
+        .join(ancestor_ids(read_members(spark, source)), "place_id")
     )
     reason = (
         F.when(F.col("place_id").isNull(), "null_id")

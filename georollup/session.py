@@ -34,7 +34,7 @@ class Limit:
 
 
 #: Rows of one group that a single task may sort; larger groups are cut into ranges.
-GROUP_ROWS = Limit("spark.georollup.groupRows", 200_000)
+GROUP_ROWS = Limit("spark.georollup.groupRows", 500_000)
 #: Candidate prices around a place up to which its pairs are shuffled rather than counted.
 CIRCLE_ROWS = Limit("spark.georollup.circleRows", 1_000)
 #: Rows on each side of one block of a many-to-many join.

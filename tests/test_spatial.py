@@ -96,7 +96,7 @@ def test_circle_medians_once_per_donor_with_exclusions(spark, centres, prices, a
         frame(spark, prices, PRICES),
         ["id"],
         12,
-        once_per=["donor"],
+        once_per="donor",
         own_radius="reach",
         without=frame(spark, left_out, "id int, price double, weight bigint"),
     )
