@@ -66,7 +66,7 @@ def _in_equal_classes(profiles: DataFrame, classes: int) -> DataFrame:
 def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     """Lloyd's algorithm. Only the few means leave the executors."""
     segment, means = F.col("segment"), sorted(_means(profiles).collect())
-    places = sum(mean.place_count for mean in means)
+    places, steps = sum(mean.place_count for mean in means), 0
     while means:
         centres = [_centre(mean) for mean in means]
         if len(centres) < segments and (misfit := _worst_fit(profiles, centres)):
@@ -76,9 +76,10 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
         moved = F.count_if(F.col("segment") != F.col("earlier")).alias("moved")
         next_means = sorted(_means(stepped, moved).collect())
         settled = sum(mean.moved for mean in next_means) <= SETTLED_SHARE * places
-        if settled and len(centres) == len(means):
+        # The starting classes may part equal profiles, so they are never the result.
+        if steps and settled and len(centres) == len(means):
             break
-        segment, means = closest, next_means
+        segment, means, steps = closest, next_means, steps + 1
     return profiles.withColumn("segment", segment)
 
 

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from georollup.functions.geo import haversine_km
 from georollup.operators.ordering import count_smaller
 from georollup.operators.quantiles import small_group_quantiles, weight_of
-from georollup.operators.skew import CrowdedKeys, block_join
+from georollup.operators.skew import CrowdedKeys, block_join, join_sizes
 from georollup.operators.spatial import CUBE, RadiusGrid, possibly_within
 from georollup.operators.stand_ins import with_stand_in
 from georollup.scratch import materialize
-from georollup.session import CIRCLE_ROWS
+from georollup.session import BLOCK_ROWS, CIRCLE_ROWS, GROUP_ROWS
 
 _BANDS_PER_PASS = 32
+_POINTS_PER_CENTRE = 32
 
 
 def circle_medians(
@@ -63,12 +64,9 @@ def circle_medians(
     if without is not None:
         without = without.select(*keys, "price", (-weight_of(without)).alias("weight"))
 
-    limit = CIRCLE_ROWS.of(centres.sparkSession)
-    sizes = circles.candidate_counts(centres, prices)
-    if sizes.where(F.col("size") > limit).isEmpty():
+    crowded = circles.crowded_centres(centres, prices)
+    if crowded is None:
         return circles.by_pairs(centres, prices, without)
-    # Once the extra passes have to run, they are the cheaper way for middling centres too.
-    crowded = CrowdedKeys(sizes.where(F.col("size") > limit / 4), keys)
     dense, sparse = crowded.split(centres)
     dense_without, sparse_without = (None, None) if without is None else crowded.split(without)
     return circles.by_pairs(sparse, prices, sparse_without).unionByName(
@@ -89,12 +87,27 @@ class _Circles:
         """The columns of a centre's row that decide which prices it finds."""
         return ["point", *self.on, *([self.own_radius] if self.own_radius else [])]
 
-    def candidate_counts(self, centres: DataFrame, prices: DataFrame) -> DataFrame:
-        """An upper bound on the pairs of each centre, from counts per cube."""
-        cube = [CUBE, *self.on]
-        per_cube = materialize(self._spread(prices).groupBy(*cube).count())
-        candidates = self.grid.place(centres, "point").join(per_cube, cube)
-        return candidates.groupBy(*self.keys).agg(F.sum("count").alias("size"))
+    def crowded_centres(self, centres: DataFrame, prices: DataFrame) -> CrowdedKeys | None:
+        """None if counts per cube show that every cube fits one task and every centre one group."""
+        spark, cube = centres.sparkSession, [CUBE, *self.on]
+        placed, candidates = self.grid.place(centres, "point"), F.col("right_rows")
+        cubes = join_sizes(placed, self._spread(prices), cube)
+        too_busy = (F.col("size") > BLOCK_ROWS.of(spark) ** 2) | (
+            candidates * _POINTS_PER_CENTRE > GROUP_ROWS.of(spark)
+        )
+        points = F.count("*").alias("size")
+        scattered = F.col("size") > _POINTS_PER_CENTRE
+        sprawling = centres.groupBy(*self.keys).agg(points).where(scattered)
+        if cubes.where(too_busy).select("size").union(sprawling.select("size")).isEmpty():
+            return None
+        # Once the extra passes have to run, they are the cheaper way for middling cubes too.
+        dense = materialize(cubes.where(too_busy | (candidates > CIRCLE_ROWS.of(spark))))
+        sizes = (
+            placed.join(dense, cube, "left")
+            .groupBy(*self.keys)
+            .agg(points, (F.count(candidates) > 0).alias("dense"))
+        )
+        return CrowdedKeys(sizes.where(scattered | F.col("dense")).drop("dense"), self.keys)
 
     def by_pairs(
         self, centres: DataFrame, prices: DataFrame, without: DataFrame | None
@@ -172,7 +185,7 @@ class _Circles:
         wide_band: Column,
         band: Column,
     ) -> DataFrame:
-        """One pass: find the middle ``band`` within the ``wide_band`` that the pass before found."""
+        """One pass: the middle ``band`` within the ``wide_band`` that the pass before found."""
         bands, within, corrections = {"_wide_band": wide_band, "_band": band}, [], []
         if without is not None:
             corrections = [without.withColumns(bands)]

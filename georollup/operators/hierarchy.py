@@ -61,10 +61,14 @@ def parent_claims(chains: DataFrame) -> DataFrame:
 def under_ancestors(rows: DataFrame, closure: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     """Repeat each row with every ancestor of its ``place_id`` in that column.
 
-    With ``keep_empty``, a place without rows contributes a row of nulls.
+    With ``keep_empty``, every ancestor also gets a row of nulls. That is a union rather than an
+    outer join, whose optional side Spark cannot split when one place holds most of the rows.
     """
-    joined = closure.join(rows, "place_id", "left" if keep_empty else "inner")
-    return joined.drop("place_id").withColumnRenamed("parent_place_id", "place_id")
+    lifted = closure.join(rows, "place_id").drop("place_id")
+    lifted = lifted.withColumnRenamed("parent_place_id", "place_id")
+    if keep_empty:
+        return lifted.unionByName(ancestor_ids(closure), allowMissingColumns=True)
+    return lifted
 
 
 def subtree_quantiles(

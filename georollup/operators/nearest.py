@@ -67,9 +67,10 @@ def nearest(
         searches = searches.where(reach < full_reach).unionByName(narrowed)
 
     grids = _Grids(widest, geo.MIN_CUBE_KM, step=8)
+    searches = grids.spread(searches, "point", reach)
     distance = geo.haversine_km(F.col("point"), F.col("target")).alias("distance_km")
     found = (
-        block_join(grids.spread(searches, "point", reach), grids.place(targets, "target"), _GRID_CUBE)
+        block_join(searches, grids.place(targets, "target"), _GRID_CUBE)
         .where(squared_chord("point", "target") <= reach * reach)
         .select(*keys, target_id, distance)
     )

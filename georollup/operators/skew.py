@@ -62,6 +62,19 @@ def by_group_size(
     return small(small_groups).unionByName(large(large_groups))
 
 
+def join_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's ``left_rows`` and ``right_rows``, and the work of joining them as ``size``."""
+    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
+        right.select(*keys, F.lit(False).alias("_left"))
+    )
+    left_rows, right_rows = F.count_if("_left"), F.count_if(~F.col("_left"))
+    return sides.groupBy(*keys).agg(
+        left_rows.alias("left_rows"),
+        right_rows.alias("right_rows"),
+        ((left_rows + 1.0) * (right_rows + 1.0)).alias("size"),
+    )
+
+
 def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join for keys that may be frequent on both sides.
 
@@ -72,14 +85,11 @@ def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """
     keys = list(keys)
     block_rows = BLOCK_ROWS.of(left.sparkSession)
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_left"))
-    )
-    left_rows, right_rows = F.count_if("_left") + 1.0, F.count_if(~F.col("_left")) + 1.0
-    sizes = sides.groupBy(*keys).agg(
-        (left_rows * right_rows).alias("size"),
-        F.ceil(left_rows / block_rows).alias("_left_block"),
-        F.ceil(right_rows / block_rows).alias("_right_block"),
+    sizes = join_sizes(left, right, keys).select(
+        *keys,
+        "size",
+        (F.floor(F.col("left_rows") / block_rows) + 1).alias("_left_block"),
+        (F.floor(F.col("right_rows") / block_rows) + 1).alias("_right_block"),
     )
     crowded = CrowdedKeys.among(sizes, keys, block_rows**2)
     if crowded is None:

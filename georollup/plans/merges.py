@@ -1,6 +1,7 @@
 """Bringing stored tables up to date from the change logs.
 
-Each stored table starts as the source's on the first run. Merging a log again changes nothing.
+Each stored table starts as the source's on the first run. Merging a log again changes nothing,
+so a run should get the whole log; for parts that arrive out of order, use the streaming jobs.
 """
 
 from __future__ import annotations

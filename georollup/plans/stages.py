@@ -57,12 +57,14 @@ def hotels_by_ancestor(spark: SparkSession, source: Source, output: str | None =
 
     Writes the table ``hotels_by_ancestor``.
     """
-    hotels = read_hotels(spark, source, "hotel_id").withColumn("has_hotel", F.lit(True))
+    hotels = read_hotels(spark, source, "hotel_id")
+    closure = materialize(read_closure(spark, source))
+    # In an outer join, Spark could not split the hotels of a metropolis across tasks.
+    empty = closure.join(hotels.select("place_id").distinct(), "place_id", "left_anti")
     listed = (
-        read_closure(spark, source)
-        .join(hotels, "place_id", "left")
+        closure.join(hotels.withColumn("has_hotel", F.lit(True)), "place_id")
+        .unionByName(empty.withColumn("has_hotel", F.lit(False)), allowMissingColumns=True)
         .select("parent_place_id", "place_id", "hotel_id", "nightly_price", "has_hotel")
-        .fillna({"has_hotel": False})
     )
     return Output(spark, output).publish("hotels_by_ancestor", listed)
 

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Loops and streams run the same plans again, but have more of them than the default holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -35,10 +37,10 @@ class Limit:
 
 #: Rows of one group that a single task may sort; larger groups are cut into ranges.
 GROUP_ROWS = Limit("spark.georollup.groupRows", 500_000)
-#: Candidate prices around a place up to which its pairs are shuffled rather than counted.
-CIRCLE_ROWS = Limit("spark.georollup.circleRows", 1_000)
+#: Prices per place that a dense area may shuffle; beyond that they are only counted.
+CIRCLE_ROWS = Limit("spark.georollup.circleRows", 300)
 #: Rows on each side of one block of a many-to-many join.
-BLOCK_ROWS = Limit("spark.georollup.blockRows", 1_024)
+BLOCK_ROWS = Limit("spark.georollup.blockRows", 2_000)
 #: Crowded keys that may be broadcast.
 BROADCAST_ROWS = Limit("spark.georollup.broadcastRows", 500_000)
 

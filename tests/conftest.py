@@ -11,6 +11,9 @@ from georollup.sources.database import Database
 from tests.odd_rows import ODD_ROWS
 from tests.support import settings, write_tables
 
+# The tests run many short jobs, for which the JVM's optimising compiler costs more than it saves.
+_QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,6 +22,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _QUICK_WARM_UP,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

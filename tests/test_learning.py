@@ -103,8 +103,15 @@ def test_segments(spark, source, tmp_path):
     assert_rows(saved, assert_good_segments(result.collect()))
 
 
-def test_all_segments_are_used_when_most_places_are_alike(spark, tmp_path):
-    prices = [50.0] * 900 + [60.0 + step for step in range(100)]
+@pytest.mark.parametrize(
+    "prices",
+    [
+        [50.0] * 900 + [60.0 + step for step in range(100)],
+        [10.0] * 101 + [20.0] * 99 + [40.0, 80.0, 160.0] * 100,
+    ],
+    ids=["mostly_alike", "almost_equal_classes"],
+)
+def test_segments_of_places_with_equal_profiles(spark, tmp_path, prices):
     places = [(place, f"/{place}/") for place in range(len(prices))]
     hotels = [(place, place, price) for place, price in enumerate(prices)] * 5
     source = write_tables(tmp_path, places=places, hotels=hotels)

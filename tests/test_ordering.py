@@ -64,7 +64,7 @@ def test_count_smaller(spark, skewed, any_limits):
 
 
 def test_with_previous(spark, skewed, any_limits):
-    rows = [(key, step, None if price == 5 else price) for step, (key, price, _) in enumerate(skewed)]
+    rows = [(key, n, None if price == 5 else price) for n, (key, price, _) in enumerate(skewed)]
     expected = [
         (step, previous)
         for members in grouped(rows).values()

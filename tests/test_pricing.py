@@ -126,7 +126,8 @@ def test_the_holdout_error_is_reported(spark, neighbourhood, tmp_path):
 
 def test_fill_until_stable_matches_repeating_the_rule(spark, sample):
     near = defaultdict(set)
-    pairs = f"WITH {POINTS} SELECT a.place_id, b.place_id FROM points a JOIN points b ON {within(10)}"
+    pairs = f"""WITH {POINTS}
+        SELECT a.place_id, b.place_id FROM points a JOIN points b ON {within(10)}"""
     for place, other in sql_rows(sample, pairs):
         near[place].add(other)
     subtree = dict(sql_rows(sample, SUBTREE_MEDIANS))

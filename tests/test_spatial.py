@@ -65,7 +65,8 @@ def test_a_meaningless_radius_is_refused(spark, radius_km):
 
 
 def test_possibly_within_keeps_every_row_in_range_once(spark, centres, prices):
-    kept = possibly_within(frame(spark, centres, CENTRES), frame(spark, prices, PRICES), 2).collect()
+    rows, others = frame(spark, centres, CENTRES), frame(spark, prices, PRICES)
+    kept = possibly_within(rows, others, 2).collect()
     in_range = {c for c in centres if any(distance_km(c[1], p[1]) <= 2 for p in prices)}
     assert len(kept) == len(set(kept))
     assert in_range <= set(kept) < set(centres)

@@ -58,19 +58,22 @@ def test_the_refreshed_closure_equals_a_new_one(spark, source, tmp_path):
 def test_a_refresh_stopped_between_its_writes_is_completed(spark, source, tmp_path, monkeypatch):
     upsert = StoredTable.upsert
 
-    def stop_at_places(table, *arguments, **options):
-        if str(table).endswith("/places"):
+    def stop_at_prices(table, *arguments, **options):
+        if str(table).endswith("/place_prices"):
             raise InterruptedError
         upsert(table, *arguments, **options)
 
+    # The log grows between the two runs, and its newer changes undo some of the older ones.
+    shorter = {**ODD_ROWS, "hotel_changes": [row for row in HOTEL_CHANGES if row[2] != "delete"]}
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "upsert", stop_at_places)
-        merges.refresh_prices(spark, source, str(tmp_path))
+        patch.setattr(StoredTable, "upsert", stop_at_prices)
+        merges.refresh_prices(spark, write_tables(tmp_path / "earlier", **shorter), str(tmp_path))
+    merges.refresh_prices(spark, source, str(tmp_path))
     assert merges.refresh_prices(spark, source, str(tmp_path)).isEmpty()
     for name, statement in {
         "place_prices": after_changes(PLACE_PRICES),
-        "places": merges_sql.CURRENT_PLACES,
-        "hotels": merges_sql.CURRENT_HOTELS,
+        "basis/places": merges_sql.CURRENT_PLACES,
+        "basis/hotels": merges_sql.CURRENT_HOTELS,
     }.items():
         assert_matches_sql(StoredTable(spark, tmp_path / name).read(), source, statement)
 

@@ -27,7 +27,8 @@ def target(request, spark, tmp_path):
 
 
 def test_upsert_between_dataframes(spark):
-    assert_rows(upsert_rows(frame(spark, OLD, PRICES), frame(spark, BATCH, PRICES), ["id"]), UPSERTED)
+    old, batch = frame(spark, OLD, PRICES), frame(spark, BATCH, PRICES)
+    assert_rows(upsert_rows(old, batch, ["id"]), UPSERTED)
 
 
 def test_upsert_replaces_whole_keys_and_matches_columns_by_name(spark, target):
@@ -56,9 +57,11 @@ def test_a_refused_or_failing_write_changes_nothing(spark, target):
     with pytest.raises(MissingTableError):
         target.upsert(batch, ["id"])
     target.create(frame(spark, OLD, PRICES))
-    for rows, keys in [(batch, []), (batch, "id"), (batch, ["other"]), (batch.drop("price"), ["id"])]:
-        with pytest.raises(ValueError):
-            target.upsert(rows, keys)
+    for keys in ([], "id", ["other"]):
+        with pytest.raises(ValueError, match="key"):
+            target.upsert(batch, keys)
+    with pytest.raises(ValueError, match="columns"):
+        target.upsert(batch.drop("price"), ["id"])
     broken = spark.range(9).withColumn("price", F.assert_true(F.col("id") < 8).cast("double"))
     with pytest.raises(Exception, match="is not true"):
         target.upsert(broken, ["id"])
