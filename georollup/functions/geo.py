@@ -52,9 +52,9 @@ def haversine_km(start: Column, end: Column) -> Column:
     east = F.sin(F.radians(end["longitude"] - start["longitude"]) / 2)
     narrowing = F.cos(F.radians(start["latitude"])) * F.cos(F.radians(end["latitude"]))
     haversine = north**2 + narrowing * east**2
-    # Floating-point error can leave [0, 1] by a hair; abs keeps both roots real.
-    angle = F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
-    return 2 * EARTH_RADIUS_KM * angle
+    # Floating-point error can leave [0, 1] by a hair, where a root would be NaN instead of 0.
+    sine, cosine = (F.nanvl(F.sqrt(square), F.lit(0.0)) for square in (haversine, 1 - haversine))
+    return 2 * EARTH_RADIUS_KM * F.atan2(sine, cosine)
 
 
 def position_km(location: Column) -> list[Column]:

@@ -118,7 +118,7 @@ def _too_large_for_arrays(
     total, largest = own.agg(F.sum("size"), F.max("size")).fillna(0).first()
     if total <= limit:
         return None, None
-    subtrees = links.groupBy("parent_place_id").agg(F.sum("size").alias("size"))
+    subtrees = links.dropna().groupBy("parent_place_id").agg(F.sum("size").alias("size"))
     return (
         CrowdedKeys.among(own, ["place_id"], limit) if largest > limit else None,
         CrowdedKeys.among(subtrees, ["parent_place_id"], limit),

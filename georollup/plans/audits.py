@@ -107,15 +107,15 @@ def distance_to_parent(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def distance_to_place(spark: SparkSession, source: Source) -> DataFrame:
-    """Least distance from each hotel to the place it is filed under, where both have a point."""
+    """Distance from each hotel row to the place it is filed under; null if either has no point.
+
+    Of a place's points, the least by latitude and then longitude stands for it.
+    """
     hotels = read_table(spark, source, "hotels", "hotel_id", "place_id", "latitude", "longitude")
-    hotels = materialize(hotels.dropna().select("hotel_id", "place_id", point()).distinct())
-    centres = materialize(place_points(read_coordinates(spark, source)))
-    return (
-        block_join(hotels, centres.withColumnRenamed("point", "centre"), ["place_id"])
-        .groupBy("hotel_id", "place_id")
-        .agg(F.min(haversine_km(F.col("point"), F.col("centre"))).alias("distance_km"))
-    )
+    places = read_coordinates(spark, source).dropna()
+    centres = materialize(places.groupBy("place_id").agg(F.min(point()).alias("centre")))
+    distance = haversine_km(point(), F.col("centre")).alias("distance_km")
+    return hotels.join(centres, "place_id", "left").select("hotel_id", "place_id", distance)
 
 
 def uncounted_hotels(spark: SparkSession, source: Source) -> DataFrame:

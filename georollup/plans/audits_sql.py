@@ -45,10 +45,13 @@ measured AS (
 SELECT * FROM links LEFT JOIN measured USING (place_id, parent_id)"""
 
 HOTEL_DISTANCES = f"""
-WITH {POINTS}
-SELECT hotel_id, place_id, min({DISTANCE}) AS distance_km
-FROM (SELECT * FROM hotels WHERE hotel_id IS NOT NULL AND {LOCATED}) a
-JOIN points b USING (place_id) GROUP BY 1, 2"""
+WITH {POINTS},
+centres AS (
+    SELECT * FROM points
+    QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY latitude, longitude) = 1)
+SELECT hotel_id, place_id,
+    CASE WHEN a.latitude + a.longitude + b.latitude IS NOT NULL THEN {DISTANCE} END AS distance_km
+FROM hotels a LEFT JOIN centres b USING (place_id)"""
 
 UNCOUNTED_HOTELS = f"""
 WITH {CLOSURE},

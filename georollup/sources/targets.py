@@ -38,14 +38,19 @@ class Target(Protocol):
         """Delete the stored rows whose key is among the rows, and insert the rows."""
 
 
-def check_mode(mode: str) -> None:
+def check_target(target: Target, mode: str) -> None:
+    """Refuse a write that cannot succeed, so that a job can fail before doing its work."""
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; choose from {', '.join(WRITE_MODES)}")
+    if mode == "create" and target.exists():
+        raise TableExistsError(f"{target} already exists")
+    if mode == "upsert" and not target.exists():
+        raise MissingTableError(f"{target} does not exist")
 
 
 def write(rows: DataFrame, target: Target, mode: WriteMode, keys: Sequence[str]) -> None:
     """Write the rows in the given mode; only an upsert uses the keys."""
-    check_mode(mode)
+    check_target(target, mode)
     if mode == "create":
         target.create(rows)
     elif mode == "append":
@@ -60,7 +65,6 @@ def bulk_load(rows: DataFrame, staging: Target) -> None:
     The rows are computed in full before the table is touched, so a failing job leaves nothing
     behind in it. An existing table is refused and left as it is.
     """
-    if staging.exists():
-        raise TableExistsError(f"{staging} already exists")
+    check_target(staging, "create")
     with scratch_scope(rows.sparkSession):
         staging.create(materialize(rows))

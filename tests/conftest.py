@@ -6,13 +6,10 @@ from uuid import uuid4
 
 import pytest
 
-from georollup.session import BLOCK_ROWS, BROADCAST_ROWS, CIRCLE_ROWS, GROUP_ROWS, build_session
+from georollup.session import build_session
 from georollup.sources.database import Database
 from tests.odd_rows import ODD_ROWS
-from tests.support import settings, write_tables
-
-# The tests run many short jobs, for which the JVM's optimising compiler costs more than it saves.
-_QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+from tests.support import TIGHT_LIMITS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +19,6 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _QUICK_WARM_UP,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -45,15 +41,7 @@ def sample(data_dir, tmp_path_factory) -> str:
 
 @pytest.fixture
 def tight_limits(spark):
-    """Makes a few rows take the paths meant for crowded keys, in several partitions."""
-    tight = {
-        GROUP_ROWS.setting: 6,
-        CIRCLE_ROWS.setting: 4,
-        BLOCK_ROWS.setting: 5,
-        BROADCAST_ROWS.setting: 2,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, tight):
+    with settings(spark, TIGHT_LIMITS):
         yield
 
 

@@ -14,10 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from georollup.session import BLOCK_ROWS, BROADCAST_ROWS, CIRCLE_ROWS, GROUP_ROWS
 from georollup.sources.tables import SCHEMAS
 
 POINT = "point struct<latitude: double, longitude: double>"
 
+#: Makes a few rows take the paths meant for crowded keys, in several partitions.
+TIGHT_LIMITS = {
+    GROUP_ROWS.setting: "6",
+    CIRCLE_ROWS.setting: "4",
+    BLOCK_ROWS.setting: "5",
+    BROADCAST_ROWS.setting: "2",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     """Rows as tuples in the schema's order; columns left out at the end are null."""
@@ -79,10 +89,10 @@ def distance_km(start: Sequence[float], end: Sequence[float]) -> float:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
-        spark.conf.set(name, str(value))
+        spark.conf.set(name, value)
     try:
         yield
     finally:
