@@ -2,31 +2,29 @@
 
 Where few prices lie near a centre, its pairs are simply grouped. In a dense city that would
 shuffle centres times prices rows, so crowded centres take another way. Those that share a spot
-are computed once. A pass then counts the prices in range by band of price rank as the join finds
-them, and the next pass looks only into the band that holds the middle. Each pass leaves a bounded
-number of rows per centre, however many prices are in range and however they are distributed.
+are computed once, and their pairs are only counted, by price band, as the join finds them.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from georollup.functions.geo import haversine_km
-from georollup.operators.ordering import count_smaller
-from georollup.operators.quantiles import small_group_quantiles, weight_of
+from georollup.operators.bands import BAND, WIDE_BAND, medians_by_bands
+from georollup.operators.quantiles import gathered_quantiles, weight_of
 from georollup.operators.skew import CrowdedKeys, block_join, join_sizes
 from georollup.operators.spatial import CUBE, RadiusGrid, possibly_within
 from georollup.operators.stand_ins import with_stand_in
 from georollup.scratch import materialize
 from georollup.session import BLOCK_ROWS, CIRCLE_ROWS, GROUP_ROWS
 
-_BANDS_PER_PASS = 32
-_POINTS_PER_CENTRE = 32
+# A centre with more rows than this is crowded wherever they lie.
+_ROWS_PER_CENTRE = 32
 
 
 def circle_medians(
@@ -45,31 +43,33 @@ def circle_medians(
     Both tables are read more than once, so they should be stored or cheap to compute.
 
     Args:
-        centres: the keys and a ``point``. A centre may have many points; repeats of one should
-            be merged into a ``weight``.
-        prices: a ``point``, a non-null ``price`` and optionally a ``weight``.
+        centres: the keys and a ``point``. A centre may have many points.
+        prices: a ``point`` and a non-null ``price``.
         on: columns of both tables that must be equal as well.
         once_per: a column that identifies a price, which then counts once for a centre however
-            many of their rows are in range. By default every pair of rows counts.
+            many of their rows are in range. By default every pair of rows counts, as often as
+            the optional ``weight`` columns of both tables say.
         own_radius: a column of ``centres`` with a radius of at most ``radius_km``.
-        without: keys and ``price`` of prices that are in a centre's range but must not count.
+        without: the keys, ``once_per`` and ``price`` of each price that is in a centre's range
+            but must not count for it.
     """
     circles = _Circles(RadiusGrid(radius_km), list(keys), list(on), bool(once_per), own_radius)
-    centres = centres.select(
-        *dict.fromkeys([*keys, *circles.spot]),
-        (F.lit(1) if once_per else weight_of(centres)).alias("_copies"),
-    )
     item = [F.col(once_per).alias("_item")] if once_per else []
+    if once_per:
+        centres, prices = centres.drop("weight"), prices.drop("weight")
+    elif without is not None:
+        raise ValueError("leaving prices out needs once_per to identify them")
+    centres = centres.select(*circles.centre_columns, weight_of(centres).alias("_copies"))
     prices = prices.select(*on, "point", "price", weight_of(prices), *item)
     if without is not None:
-        without = without.select(*keys, "price", (-weight_of(without)).alias("weight"))
+        without = without.select(*keys, *item, "price")
 
     crowded = circles.crowded_centres(centres, prices)
     if crowded is None:
         return circles.by_pairs(centres, prices, without)
     dense, sparse = crowded.split(centres)
-    dense_without, sparse_without = (None, None) if without is None else crowded.split(without)
-    return circles.by_pairs(sparse, prices, sparse_without).unionByName(
+    dense_without = None if without is None else crowded.split(without)[0]
+    return circles.by_pairs(sparse, prices, without).unionByName(
         circles.by_spots(materialize(dense), prices, dense_without)
     )
 
@@ -87,27 +87,32 @@ class _Circles:
         """The columns of a centre's row that decide which prices it finds."""
         return ["point", *self.on, *([self.own_radius] if self.own_radius else [])]
 
+    @property
+    def centre_columns(self) -> list[str]:
+        return list(dict.fromkeys([*self.keys, *self.spot]))
+
     def crowded_centres(self, centres: DataFrame, prices: DataFrame) -> CrowdedKeys | None:
-        """None if counts per cube show that every cube fits one task and every centre one group."""
+        """None if counts show that every cube's pairs fit one task and every centre's one group."""
         spark, cube = centres.sparkSession, [CUBE, *self.on]
-        placed, candidates = self.grid.place(centres, "point"), F.col("right_rows")
-        cubes = join_sizes(placed, self._spread(prices), cube)
-        too_busy = (F.col("size") > BLOCK_ROWS.of(spark) ** 2) | (
-            candidates * _POINTS_PER_CENTRE > GROUP_ROWS.of(spark)
-        )
-        points = F.count("*").alias("size")
-        scattered = F.col("size") > _POINTS_PER_CENTRE
-        sprawling = centres.groupBy(*self.keys).agg(points).where(scattered)
-        if cubes.where(too_busy).select("size").union(sprawling.select("size")).isEmpty():
+        centres = centres.withColumnRenamed("_copies", "weight")
+        placed = self.grid.place(centres, "point")
+        cubes = join_sizes(placed, self._spread(prices), cube, "weight").where("left_rows > 0")
+        size, candidates = F.col("size"), F.col("right_rows")
+        too_many_pairs = size > BLOCK_ROWS.of(spark) ** 2
+        busy = too_many_pairs | (candidates > GROUP_ROWS.of(spark) / _ROWS_PER_CENTRE)
+
+        rows, has_many_rows = F.sum("weight").alias("size"), size > _ROWS_PER_CENTRE
+        oversized = centres.groupBy(*self.keys).agg(rows).where(has_many_rows)
+        if cubes.where(busy).select(size).union(oversized.select(size)).isEmpty():
             return None
         # Once the extra passes have to run, they are the cheaper way for middling cubes too.
-        dense = materialize(cubes.where(too_busy | (candidates > CIRCLE_ROWS.of(spark))))
+        dense = materialize(cubes.where(busy | (candidates > CIRCLE_ROWS.of(spark))))
         sizes = (
             placed.join(dense, cube, "left")
             .groupBy(*self.keys)
-            .agg(points, (F.count(candidates) > 0).alias("dense"))
+            .agg(rows, (F.count(candidates) > 0).alias("dense"))
         )
-        return CrowdedKeys(sizes.where(scattered | F.col("dense")).drop("dense"), self.keys)
+        return CrowdedKeys(sizes.where(has_many_rows | F.col("dense")).drop("dense"), self.keys)
 
     def by_pairs(
         self, centres: DataFrame, prices: DataFrame, without: DataFrame | None
@@ -115,13 +120,14 @@ class _Circles:
         """Medians of centres that are known to have few pairs."""
         placed, spread = self.grid.place(centres, "point"), self._spread(prices)
         found = self._in_range(placed.join(spread.hint("merge"), [CUBE, *self.on]))
-        if self.once_per_item:
-            found = found.select(*self.keys, "price", "weight", "_item")
-            found = found.repartition(*self.keys).distinct()
         if without is not None:
-            found = self._summed("price", found, without)
-        medians = small_group_quantiles(found, self.keys)
-        return medians.where(F.col("priced_count") > 0).drop("row_count")
+            found = found.join(without, [*self.keys, "_item"], "left_anti")
+        if self.once_per_item:
+            items = F.collect_set(F.struct("_item", "price"))
+            return gathered_quantiles(found, self.keys, items["price"])
+        each_copy = F.explode(F.array_repeat("price", F.col("weight").cast("int")))
+        found = found.withColumn("price", each_copy)
+        return gathered_quantiles(found, self.keys, F.collect_list("price"))
 
     def by_spots(
         self, centres: DataFrame, prices: DataFrame, without: DataFrame | None
@@ -131,11 +137,11 @@ class _Circles:
         centres = materialize(with_stand_in(centres, self.keys, self.spot, apart=without))
         apart, copies, own_key = F.col("apart"), F.col("_copies"), F.struct(*self.keys)
         stand_ins = centres.where(F.col("stand_in") == own_key).select(
-            *dict.fromkeys([*self.keys, *self.spot]),
+            *self.centre_columns,
             "several",
             F.when(apart, copies).otherwise(1).alias("_copies"),
         )
-        medians = self._by_bands(stand_ins, prices, without)
+        medians = medians_by_bands(prices, self.keys, partial(self._tally, stand_ins), without)
         medians = materialize(medians.select(own_key.alias("stand_in"), "priced_count", "median"))
         # Copies of a centre's only row repeat every price alike, which leaves the median as it is.
         repeats = F.when(apart, 1).otherwise(copies).alias("_copies")
@@ -154,83 +160,20 @@ class _Circles:
         item = [F.col("stand_in._item").alias("_item"), F.col("several").alias("_item_several")]
         return with_stand_in(materialize(prices), ["_item"], spot).groupBy(*spot, *item).agg(weight)
 
-    def _by_bands(
-        self, centres: DataFrame, prices: DataFrame, without: DataFrame | None
-    ) -> DataFrame:
-        ranked = count_smaller(prices.withColumn("_all", F.lit(0)), ["_all"], "price")
-        prices = materialize(ranked.select(*prices.columns, F.col("before").alias("_rank")))
-        if without is not None:
-            ranks = materialize(prices.select("price", "_rank").distinct())
-            without = materialize(without.join(ranks, "price"))
-
-        limit, width = CIRCLE_ROWS.of(prices.sparkSession), prices.count()
-        middle, wide_band = None, F.lit(0.0)
-        while width > limit and (middle is None or middle.where(F.col("weight") > limit).head()):
-            width = math.ceil(width / _BANDS_PER_PASS)
-            band = F.floor(F.col("_rank") / width).cast("double")
-            middle = materialize(self._narrowed(centres, prices, without, middle, wide_band, band))
-            wide_band = band
-        middle = self._narrowed(centres, prices, without, middle, wide_band, F.col("price"))
-        return middle.groupBy(*self.keys).agg(
-            F.max(F.col("_below") + F.col("weight") + F.col("_above")).alias("priced_count"),
-            F.avg("_band").alias("median"),
-        )
-
-    def _narrowed(
-        self,
-        centres: DataFrame,
-        prices: DataFrame,
-        without: DataFrame | None,
-        middle: DataFrame | None,
-        wide_band: Column,
-        band: Column,
-    ) -> DataFrame:
-        """One pass: the middle ``band`` within the ``wide_band`` that the pass before found."""
-        bands, within, corrections = {"_wide_band": wide_band, "_band": band}, [], []
-        if without is not None:
-            corrections = [without.withColumns(bands)]
-        if middle is not None:
-            within = ["_wide_band"]
-            wanted = middle.select(*self.keys, F.col("_band").alias("_wide_band"))
-            centres = centres.join(wanted, self.keys)
-            corrections = [rows.join(wanted, wanted.columns, "left_semi") for rows in corrections]
-            corrections.append(self._outside(middle))
-        found = self._tally(centres, prices.withColumns(bands), within)
-        return self._middle_bands(self._summed("_band", found, *corrections))
-
-    def _tally(self, centres: DataFrame, prices: DataFrame, within: list[str]) -> DataFrame:
-        """Rows of the keys, ``_band`` and ``weight`` that add up to the prices in range."""
+    def _tally(self, centres: DataFrame, prices: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        """The prices in range by band, as :func:`medians_by_bands` asks for them."""
+        equal = [CUBE, *self.on]
+        if wanted is not None:
+            centres, equal = centres.join(wanted, self.keys), [*equal, WIDE_BAND]
         placed, spread = self.grid.place(centres, "point"), self._spread(prices)
-        found = self._in_range(block_join(placed, spread, [CUBE, *self.on, *within]))
+        found = self._in_range(block_join(placed, spread, equal))
         if not self.once_per_item:
             return found
         # A price can be found twice only if it or the centre has several rows.
         twice = F.when(F.col("several") | F.col("_item_several"), F.col("_item")).alias("_item")
         weight = F.when(F.col("_item").isNull(), F.sum("weight")).otherwise(F.max("weight"))
-        found = found.select(*self.keys, "_band", twice, "weight")
-        return found.groupBy(*self.keys, "_band", "_item").agg(weight.alias("weight"))
-
-    def _middle_bands(self, bands: DataFrame) -> DataFrame:
-        """The one or two bands that hold a centre's middle, with the weights on either side."""
-        rising = Window.partitionBy(*self.keys).orderBy("_band")
-        whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        weight = F.col("weight")
-        through, total = F.sum(weight).over(rising), F.sum(weight).over(whole)
-        return (
-            bands.where(weight > 0)
-            .withColumns({"_below": through - weight, "_above": total - through})
-            .where(F.abs(F.col("_above") - F.col("_below")) <= weight)
-        )
-
-    def _outside(self, middle: DataFrame) -> DataFrame:
-        """The weights beyond the middle bands. Only their side matters, so they lie at infinity."""
-        below, weight, above = F.col("_below"), F.col("weight"), F.col("_above")
-        sides = {
-            -math.inf: F.when(below < weight + above, below),
-            math.inf: F.when(above < weight + below, above),
-        }
-        ends = [F.struct(F.lit(end).alias("_band"), n.alias("weight")) for end, n in sides.items()]
-        return middle.select(*self.keys, F.inline(F.array(*ends)))
+        found = found.select(*self.keys, BAND, twice, "weight")
+        return found.groupBy(*self.keys, BAND, "_item").agg(weight.alias("weight"))
 
     def _spread(self, prices: DataFrame) -> DataFrame:
         return self.grid.spread(prices.withColumnRenamed("point", "price_point"), "price_point")
@@ -241,9 +184,3 @@ class _Circles:
             distance = haversine_km(F.col("point"), F.col("price_point"))
             found = found.where(distance <= F.col(self.own_radius))
         return found.withColumn("weight", F.col("weight") * F.col("_copies"))
-
-    def _summed(self, by: str, found: DataFrame, *corrections: DataFrame) -> DataFrame:
-        found = found.select(*self.keys, by, "weight")
-        for rows in corrections:
-            found = found.unionByName(rows.select(*found.columns))
-        return found.groupBy(*self.keys, by).agg(F.sum("weight").alias("weight"))

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from georollup.functions.paths import chain_of, path_ids
-from georollup.operators.quantiles import MEDIAN, Fractions, large_group_quantiles, packed_quantiles
+from georollup.operators.quantiles import (
+    MEDIAN,
+    Fractions,
+    gathered_quantiles,
+    large_group_quantiles,
+)
 from georollup.operators.skew import CrowdedKeys
 from georollup.scratch import materialize
 from georollup.session import GROUP_ROWS
@@ -100,7 +105,8 @@ def subtree_quantiles(
 
     keys = ["place_id", *by]
     packed = small_prices.groupBy(*keys).agg(F.collect_list("price").alias("prices"))
-    found = packed_quantiles(under_ancestors(packed, small_links), keys, fractions)
+    pooled = F.flatten(F.collect_list("prices"))
+    found = gathered_quantiles(under_ancestors(packed, small_links), keys, pooled, fractions)
     if large_links is not None:
         counted = prices.groupBy(*keys, "price").agg(F.count("*").alias("weight"))
         ranked = large_group_quantiles(under_ancestors(counted, large_links), keys, fractions)

@@ -73,9 +73,9 @@ def donor_medians(
 ) -> DataFrame:
     """``donor_count`` and ``median`` around each centre, counting every donor once.
 
-    The options are those of :func:`circle_medians`.
+    The options are those of :func:`circle_medians`; ``without`` names a donor as ``donor_id``.
     """
-    prices = donors.drop("weight").withColumnsRenamed({"place_id": "donor_id", PRICE: "price"})
+    prices = donors.withColumnsRenamed({"place_id": "donor_id", PRICE: "price"})
     medians = circle_medians(centres, prices, keys, radius_km, once_per="donor_id", **options)
     return medians.withColumnRenamed("priced_count", "donor_count")
 

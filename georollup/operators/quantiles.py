@@ -35,7 +35,7 @@ def exact_quantiles(
     return by_group_size(
         rows.select(*keys, "price", weight_of(rows)),
         keys,
-        small=partial(small_group_quantiles, keys=keys, fractions=fractions),
+        small=partial(_small_group_quantiles, keys=keys, fractions=fractions),
         large=partial(large_group_quantiles, keys=keys, fractions=fractions),
     )
 
@@ -49,19 +49,14 @@ def overall_median(rows: DataFrame) -> DataFrame:
     )
 
 
-def small_group_quantiles(
-    rows: DataFrame, keys: Sequence[str], fractions: Fractions = MEDIAN
+def gathered_quantiles(
+    rows: DataFrame, keys: Sequence[str], gather: Column, fractions: Fractions = MEDIAN
 ) -> DataFrame:
-    """Quantiles in one aggregation, for callers that have bounded the size of every group."""
-    quantiles = F.percentile("price", list(fractions.values()), F.col("weight"))
-    return rows.groupBy(*keys).agg(
-        *_counts(), *[quantiles[index].alias(name) for index, name in enumerate(fractions)]
-    )
-
+    """``priced_count`` and quantiles of the array of prices that the aggregate ``gather`` builds.
 
-def packed_quantiles(rows: DataFrame, keys: Sequence[str], fractions: Fractions) -> DataFrame:
-    """``priced_count`` and quantiles from arrays of ``prices``, for groups of a checked size."""
-    pooled = F.sort_array(F.flatten(F.collect_list("prices"))).alias("prices")
+    This is the fastest way, but only for groups whose size the caller has checked.
+    """
+    pooled = F.sort_array(gather).alias("prices")
     count = F.size("prices").cast("long")
 
     def quantile(fraction: float) -> Column:
@@ -84,6 +79,13 @@ def large_group_quantiles(rows: DataFrame, keys: Sequence[str], fractions: Fract
     return histogram.groupBy(*keys).agg(*_counts()).join(quantiles, list(keys), "left")
 
 
+def _small_group_quantiles(rows: DataFrame, keys: Sequence[str], fractions: Fractions) -> DataFrame:
+    quantiles = F.percentile("price", list(fractions.values()), F.col("weight"))
+    return rows.groupBy(*keys).agg(
+        *_counts(), *[quantiles[index].alias(name) for index, name in enumerate(fractions)]
+    )
+
+
 def _counts() -> list[Column]:
     priced = F.when(F.col("price").isNotNull(), F.col("weight")).otherwise(0)
     return [F.sum("weight").alias("row_count"), F.sum(priced).alias("priced_count")]

@@ -62,12 +62,18 @@ def by_group_size(
     return small(small_groups).unionByName(large(large_groups))
 
 
-def join_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's ``left_rows`` and ``right_rows``, and the work of joining them as ``size``."""
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_left"))
+def join_sizes(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """Each key's ``left_rows`` and ``right_rows``, and the work of joining them as ``size``.
+
+    ``weight`` names a column of both sides that says how many rows each row stands for.
+    """
+    rows, none = F.col(weight) if weight else F.lit(1), F.lit(0)
+    sides = left.select(*keys, rows.alias("_left"), none.alias("_right")).unionByName(
+        right.select(*keys, none.alias("_left"), rows.alias("_right"))
     )
-    left_rows, right_rows = F.count_if("_left"), F.count_if(~F.col("_left"))
+    left_rows, right_rows = F.sum("_left"), F.sum("_right")
     return sides.groupBy(*keys).agg(
         left_rows.alias("left_rows"),
         right_rows.alias("right_rows"),

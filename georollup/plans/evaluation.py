@@ -89,7 +89,8 @@ def radius_sweep(
 
     keys = ["place_id", "radius_km"]
     centres = pricing.donors.select("place_id", "point", F.col(PRICE).alias("price"), each_radius)
-    own_prices = materialize(centres.select(*keys, "price").distinct())
+    itself = F.col("place_id").alias("donor_id")
+    own_prices = materialize(centres.select(*keys, itself, "price").distinct())
     estimates = donor_medians(
         centres, pricing.donors, widest, keys=keys, own_radius="radius_km", without=own_prices
     )
@@ -149,9 +150,9 @@ def _relatives_in_range(pricing: Pricing, radius_km: float) -> DataFrame:
     below = materialize(pricing.donors.join(ancestor_pairs(pricing.places), "place_id"))
     above = pricing.donors.select(place.alias("parent_place_id"), price.alias("above"), "point")
     both_ways = F.array(
-        F.struct(place, ancestor.alias("relative"), F.col("above").alias("price")),
-        F.struct(ancestor.alias("place_id"), place.alias("relative"), price.alias("price")),
+        F.struct(place, ancestor.alias("donor_id"), F.col("above").alias("price")),
+        F.struct(ancestor.alias("place_id"), place.alias("donor_id"), price.alias("price")),
     )
     related = pairs_within(below, above, radius_km, on=["parent_place_id"])
-    selves = pricing.donors.select(place, place.alias("relative"), price.alias("price"))
+    selves = pricing.donors.select(place, place.alias("donor_id"), price.alias("price"))
     return related.select(F.inline(both_ways)).unionByName(selves).distinct()

@@ -32,7 +32,10 @@ class Limit:
     default: int
 
     def of(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.setting, str(self.default)))
+        value = int(spark.conf.get(self.setting, str(self.default)))
+        if value < 1:
+            raise ValueError(f"{self.setting} must be positive, got {value}")
+        return value
 
 
 #: Rows of one group that a single task may sort; larger groups are cut into ranges.

@@ -12,6 +12,7 @@ from georollup.operators.pricing import FILL_RADIUS_KM, PRICE, donor_medians
 from georollup.operators.spatial import pairs_within
 from georollup.plans.inputs import read_pricing
 from georollup.plans.merges import check_place_changes
+from georollup.scratch import materialize
 from georollup.sources.output import Output
 from georollup.sources.tables import Source
 from georollup.streaming.runner import for_each_batch
@@ -50,9 +51,9 @@ def price_new_places(
 
 def _provisional_prices(edits: DataFrame, donors: DataFrame, radius_km: float) -> DataFrame:
     centres = edits.where(has_coordinates()).select("change_id", "place_id", point())
-    own_prices = (
+    own_prices = materialize(
         pairs_within(donors, centres, radius_km, on=["place_id"])
-        .select("change_id", F.col(PRICE).alias("price"))
+        .select("change_id", F.col("place_id").alias("donor_id"), F.col(PRICE).alias("price"))
         .distinct()
     )
     medians = donor_medians(centres, donors, radius_km, keys=["change_id"], without=own_prices)

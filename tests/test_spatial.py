@@ -11,7 +11,8 @@ from georollup.operators.circles import circle_medians
 from georollup.operators.components import connected_components, linked_clusters
 from georollup.operators.nearest import nearest
 from georollup.operators.spatial import pairs_within, possibly_within
-from tests.support import POINT, assert_rows, distance_km, frame
+from georollup.session import BLOCK_ROWS, CIRCLE_ROWS
+from tests.support import POINT, assert_rows, distance_km, frame, settings
 
 TOWNS = [(48.0, 2.0), (0.0, 0.0), (10.0, 180.0), (89.97, 0.0), (-33.0, 350.0)]
 CENTRES = f"id int, {POINT}, kind int, weight bigint"
@@ -87,11 +88,11 @@ def test_circle_medians_count_every_pair(spark, centres, prices, any_limits):
 def test_circle_medians_once_per_donor_with_exclusions(spark, centres, prices, any_limits):
     donors = defaultdict(dict)
     for key, point, kind, _ in centres:
-        for donor, other, _, weight, price in prices:
+        for donor, other, *_, price in prices:
             if distance_km(point, other) <= 4 + 8 * kind:
-                donors[key][donor] = (price, weight)
-    left_out = [(key, *found.popitem()[1]) for key, found in donors.items() if key % 3 == 0]
-    expected = {k: [p for p, n in found.values() for _ in range(n)] for k, found in donors.items()}
+                donors[key][donor] = price
+    left_out = [(key, *found.popitem()) for key, found in donors.items() if key % 3 == 0]
+    expected = {key: list(found.values()) for key, found in donors.items()}
     result = circle_medians(
         frame(spark, centres, CENTRES).selectExpr("*", "4 + 8 * kind AS reach"),
         frame(spark, prices, PRICES),
@@ -99,11 +100,23 @@ def test_circle_medians_once_per_donor_with_exclusions(spark, centres, prices, a
         12,
         once_per="donor",
         own_radius="reach",
-        without=frame(spark, left_out, "id int, price double, weight bigint"),
+        without=frame(spark, left_out, "id int, donor int, price double"),
     )
     assert_rows(result, medians_of(expected))
 
 
+def test_circle_medians_in_a_city_that_takes_several_passes(spark):
+    draw = random.Random(9)
+    points = [(draw.uniform(48, 48.2), draw.uniform(2, 2.3)) for _ in range(5_300)]
+    centres = list(enumerate(points[:300]))
+    prices = [(point, 100 + draw.random() / 1e6) for point in points[300:]]
+    found = {key: [p for at, p in prices if distance_km(point, at) <= 10] for key, point in centres}
+    left = frame(spark, centres, f"id int, {POINT}")
+    right = frame(spark, prices, f"{POINT}, price double")
+    with settings(spark, {BLOCK_ROWS.setting: "200", CIRCLE_ROWS.setting: "10"}):
+        assert_rows(circle_medians(left, right, ["id"], 10), medians_of(found))
+
+
 @pytest.mark.parametrize("k, max_km", [(1, 5.0), (3, math.inf), (200, math.inf)])
 def test_nearest(spark, centres, prices, k, max_km):
     least = defaultdict(dict)
