@@ -38,10 +38,9 @@ def float_to_price(value: Column) -> Column:
     The JVM prints that decimal in the range it writes without an exponent. Outside it older
     versions print extra digits, so there the lengths are tried in turn.
     """
-    spellings = [
-        F.format_string(f"%.{decimals}e", value.cast("double")) for decimals in range(_FLOAT_DIGITS)
-    ]
-    shortest = F.coalesce(*[F.when(text.try_cast("float") == value, text) for text in spellings])
+    formats = F.lit([f"%.{decimals}e" for decimals in range(_FLOAT_DIGITS)])
+    spellings = F.transform(formats, lambda pattern: F.printf(pattern, value.cast("double")))
+    shortest = F.get(F.filter(spellings, lambda text: text.try_cast("float") == value), 0)
     plain = F.abs(value).between(1e-3, 1e7)
     return F.when(plain, value.cast("string")).when(_is_finite(value), shortest).cast("double")
 
