@@ -90,6 +90,8 @@ def subtree_quantiles(
     median of medians would be another number. Counts per place tell beforehand how large each
     subtree is. Small ones receive each place's prices as one array. Large ones, such as
     countries, receive counts per price, which are ranked in slices.
+
+    The ``by`` columns divide each subtree further. ``keep_empty`` keeps ancestors without prices.
     """
     prices = prices.select("place_id", *by, "price").dropna(subset=["place_id", "price"])
     own = materialize(prices.groupBy("place_id").agg(F.count("*").alias("size")))

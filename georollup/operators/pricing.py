@@ -46,6 +46,7 @@ def with_points(prices: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def donors_and_recipients(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a price, and those without."""
     return prices.where(F.col(PRICE).isNotNull()), prices.where(F.col(PRICE).isNull())
 
 

@@ -58,6 +58,7 @@ def test_a_chain_ends_at_the_first_own_id(spark):
 
 
 def test_text_prices(spark):
+    # The garbled prices are made up for the test.
     readable = {"12.": 12.0, " +007.5 ": 7.5, "125e-1": 12.5, ".5": 0.5, "-1": -1.0, "1e-999": 0.0}
     unreadable = ["", ".", "12,5", "1 2", "1d", "0x10", "1\n", "NaN", "Infinity", "1e999", None]
     assert apply(spark, text_to_price, "string", readable) == list(readable.values())

@@ -29,6 +29,7 @@ def test_each_kind_of_damage_is_repaired(spark, tmp_path):
         country, degrees = (1, town - 9.0) if town < 15 else (2, town + 25.0)
         sound.append((town, f"/{country}/{town}/", degrees, degrees, "town"))
         sound.append((town * 10, f"/{country}/{town}/{town * 10}/", degrees, degrees, "museum"))
+    # The damage is made up for the test.
     damaged = [
         (30, "/1/11/", None, None, "museum"),
         (31, "", 3.001, 3.0, "museum"),
