@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from georollup.session import BLOCK_ROWS, BROADCAST_ROWS, CIRCLE_ROWS, GROUP_ROWS
+from georollup.session import BLOCK_ROWS, BROADCAST_ROWS, CIRCLE_ROWS, GROUP_ROWS, PLACES_PER_CHANGE
 from georollup.sources.tables import SCHEMAS
 
 POINT = "point struct<latitude: double, longitude: double>"
@@ -27,6 +27,8 @@ TIGHT_LIMITS = {
     BROADCAST_ROWS.setting: "2",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+#: Makes a price refresh trace its changes although the sample has many.
+TRACED_CHANGES = {PLACES_PER_CHANGE.setting: "1"}
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
