@@ -26,10 +26,12 @@ def look_up(rows: DataFrame, table: DataFrame, salt: Column, width: Column | int
     # The widths of the entries above this share add up to less than the limit.
     frequent = F.col("occurrences") > F.lit(width) * (total / limit)
     hot = table.where(frequent).select("key", F.struct("value").alias("_hot"))
-    rest = table.where(~frequent).select("key", "value", F.lit(0).cast("long").alias("_salt"))
+    # A constant in place of this hash would be folded away, and the salt with it.
+    home = F.xxhash64("key")
+    rest = table.where(~frequent).select("key", "value", home.alias("_salt"))
     return (
         rows.join(F.broadcast(hot), "key", "left")
-        .withColumn("_salt", F.when(F.col("_hot").isNull(), 0).otherwise(F.xxhash64(salt)))
+        .withColumn("_salt", F.when(F.col("_hot").isNull(), home).otherwise(F.xxhash64(salt)))
         .join(rest, ["key", "_salt"], "left")
         .withColumn("value", F.coalesce("_hot.value", "value"))
         .drop("_hot", "_salt")
