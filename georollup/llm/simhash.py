@@ -78,28 +78,26 @@ def close_pairs(
         raise ValueError("the distance must be from 0 to 63, and a key at least one block")
     # A bucket with only `max_distance` open bits cannot be cut, and all its pairs are close.
     limit = max(bucket_rows, 2**max_distance)
-    pending, masks = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0]
-    found = []
+    first_masks = F.lit(_wider_masks(0, max_distance, shared_blocks)).cast("array<long>")
+    masked, found = fingerprints.select("fingerprint", F.explode(first_masks).alias("mask")), []
     while True:
-        keyed = _into_buckets(pending, masks, max_distance, shared_blocks)
+        keyed = masked.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = keyed.groupBy(*_BUCKET).agg(F.count("*").alias("size"))
         crowded = CrowdedKeys.among(sizes, _BUCKET, limit)
         if crowded is None:
             return _verified(reduce(DataFrame.unionByName, found, keyed), max_distance)
         pending, roomy = crowded.split(keyed)
         found.append(roomy)
-        pending = materialize(pending.select("fingerprint", "mask"))
-        masks = pending.agg(F.collect_set("mask")).first()[0]
+        masked = _cut_again(materialize(pending), max_distance, shared_blocks)
 
 
-def _into_buckets(
-    rows: DataFrame, masks: Sequence[int], max_distance: int, shared_blocks: int
-) -> DataFrame:
-    entries = [(mask, _wider_masks(mask, max_distance, shared_blocks)) for mask in masks]
-    wider = F.create_map(*[F.lit(value) for entry in entries for value in entry])
-    choices = wider.cast("map<long, array<long>>")[F.col("mask")]
-    keyed = rows.select("fingerprint", F.explode(choices).alias("mask"))
-    return keyed.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+def _cut_again(rows: DataFrame, max_distance: int, shared_blocks: int) -> DataFrame:
+    # The ways to choose blocks bound the number of masks, whatever the number of rows.
+    masks = rows.agg(F.collect_set("mask")).first()[0]
+    wider = [_wider_masks(mask, max_distance, shared_blocks) for mask in masks]
+    choices = rows.sparkSession.createDataFrame(pa.table({"mask": masks, "wider": wider}))
+    cut = rows.join(F.broadcast(choices), "mask")
+    return materialize(cut.select("fingerprint", F.explode("wider").alias("mask")).distinct())
 
 
 def _wider_masks(mask: int, max_distance: int, shared_blocks: int) -> list[int]:
