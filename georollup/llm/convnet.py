@@ -1,7 +1,7 @@
 """A convolutional text classifier in numpy (Kim 2014), over hashed word embeddings.
 
-A word's vector is the sum of two embeddings, one for its hash and one for the hash of its stem,
-so inflections that were never seen still mean something. Filters of several widths slide over the
+A word's vector is the sum of the embeddings for its own hash and for those of its stems, so
+inflections that were never seen still mean something. Filters of several widths slide over the
 whole text, each keeps its strongest response, and a logistic unit weighs those.
 """
 
@@ -22,18 +22,25 @@ _WINDOWS_PER_PASS = 1 << 14
 #: The embedding of padding and of every bucket that has none of its own. It stays zero.
 _BLANK = 0
 
+#: For the starting values: how many uses of a word in one text count, how many harmless uses
+#: every word is credited with in advance, and the steps of the fit.
+_COUNTED_USES = 3
+_PRIOR_USES = 6
+_STARTING_STEPS = 60
+
 
 @dataclass(frozen=True)
 class NetSettings:
     #: Only buckets met in two training texts or more are stored, so there can be many.
     buckets: int = 1 << 32
-    stem_letters: int = 4
+    #: The lengths of the beginnings of a word that count as its stems.
+    stem_letters: tuple[int, ...] = (4, 6)
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     steps: int = 400
     batch_texts: int = 32
-    learning_rate: float = 0.02
+    learning_rate: float = 0.05
     seed: int = 0
 
 
@@ -54,11 +61,11 @@ class ConvNet:
         return [self.embeddings, *layers]
 
     def embedding_rows(self, texts: pa.Array) -> list[np.ndarray]:
-        """For each text, the two rows of each word, with a filter's width of padding around."""
+        """For each text, the rows of each word, with a filter's width of padding around."""
         words, buckets = _hashed_words(texts, self.settings)
         found = np.searchsorted(self.stored_buckets, buckets, "right") - 1
         rows = np.where(self.stored_buckets[found] == buckets, found, _BLANK).astype(np.int32)
-        padding = np.full((self.filters.shape[1], 2), _BLANK, np.int32)
+        padding = np.full((self.filters.shape[1], rows.shape[1]), _BLANK, np.int32)
         return [np.concatenate([padding, rows.take(own, 0), padding]) for own in words.by_text()]
 
     def probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
@@ -90,8 +97,8 @@ class ConvNet:
         count, width, _ = self.filters.shape
         strongest, starts = np.full(count, -np.inf), np.zeros(count, np.int64)
         for first in range(0, len(rows) - width + 1, _WINDOWS_PER_PASS):
-            word, stem = rows[first : first + _WINDOWS_PER_PASS + width - 1].T
-            vectors = self.embeddings.take(word, 0) + self.embeddings.take(stem, 0)
+            forms = rows[first : first + _WINDOWS_PER_PASS + width - 1].T
+            vectors = self.embeddings.take(forms, 0).sum(axis=0)
             windows = len(vectors) - width + 1
             responses = sum(self.filters[:, k] @ vectors[k : k + windows].T for k in range(width))
             places = responses.argmax(axis=1)
@@ -108,7 +115,7 @@ def fit_convnet(texts: pa.Array, labels: np.ndarray, settings: NetSettings) -> C
     if not len(texts):
         return net
     encoded = [rows for block in text_blocks(texts) for rows in net.embedding_rows(block)]
-    net.embeddings[:, 0] = _telling_rows(encoded, labels, len(net.embeddings))
+    net.embeddings[:, 0] = np.sqrt(_trigger_chances(encoded, labels, len(net.embeddings)))
     descent = Momentum(net.parameters(), inertia=0.9)
     for step in range(settings.steps):
         batch = random.integers(len(encoded), size=settings.batch_texts)
@@ -118,9 +125,10 @@ def fit_convnet(texts: pa.Array, labels: np.ndarray, settings: NetSettings) -> C
 
 
 def _hashed_words(texts: pa.Array, settings: NetSettings) -> tuple[Words, np.ndarray]:
-    """The words, and for each distinct one its own bucket and that of its stem."""
+    """The words, and for each distinct one its own bucket and those of its stems."""
     words = Words.lower_case(texts, _WORD_CHARACTERS)
-    forms = [words.distinct, pc.utf8_slice_codeunits(words.distinct, 0, settings.stem_letters)]
+    stems = [pc.utf8_slice_codeunits(words.distinct, 0, end) for end in settings.stem_letters]
+    forms = [words.distinct, *stems]
     hashes = [hash_strings(form, seed, settings.buckets) for seed, form in enumerate(forms)]
     return words, np.column_stack(hashes)
 
@@ -142,35 +150,38 @@ def _filter_shapes(settings: NetSettings) -> np.ndarray:
 def _untrained(
     buckets: np.ndarray, labels: np.ndarray, settings: NetSettings, random: np.random.Generator
 ) -> ConvNet:
-    """Small random weights, except that all filters start out listening to the first dimension."""
+    """Random weights, except that every other filter starts out heeding the first dimension."""
     shapes = _filter_shapes(settings)
-    embeddings = random.normal(0.0, 0.01, (len(buckets), settings.dimensions))
+    count = len(shapes)
+    embeddings = random.normal(0.0, 0.05, (len(buckets), settings.dimensions))
     embeddings[_BLANK] = 0.0
-    filters = random.normal(0.0, 0.1, (*shapes.shape[:2], settings.dimensions))
-    filters[:, :, 0] += 1.0
+    filters = random.normal(0.0, 0.5, (*shapes.shape[:2], settings.dimensions))
+    filters[:, :, 0] = np.resize([1.0, 0.0], count)[:, None]
+    output_weights = np.resize([16.0, -8.0, 16.0, 8.0], count) / count
     log_odds = np.log((labels.sum() + 0.01) / ((1 - labels).sum() + 1.0))
-    count = len(shapes)
-    layers = [embeddings, filters * shapes, np.zeros(count), np.full(count, 8 / count), [log_odds]]
+    layers = [embeddings, filters * shapes, np.zeros(count), output_weights, [log_odds]]
     return ConvNet(settings, buckets, *[np.array(layer, np.float32) for layer in layers])
 
 
-def _telling_rows(texts: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-    """For each embedding, the chance that its presence alone gives a text the label 1.
+def _trigger_chances(texts: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+    """For each embedding, the chance that one use of it gives a text the label 1.
 
     Pooling passes gradients to a few windows only. From a random start they seldom hit the few
     words that matter in a long text, and the net learns the texts by heart instead. So the first
     dimension starts from a noisy-OR model, fitted by expectation maximisation.
     """
-    present = [np.unique(rows)[1:] for rows in texts]
-    occurrences = np.bincount(np.concatenate(present), minlength=size)
-    positives = [rows for rows, label in zip(present, labels) if label]
+    uses = []
+    for text in texts:
+        rows, counts = np.unique(text[text != _BLANK], return_counts=True)
+        uses.append(np.repeat(rows, np.minimum(counts, _COUNTED_USES)))
+    positives = [rows for rows, label in zip(uses, labels) if label]
     if not positives:
         return np.zeros(size)
+    trials = np.bincount(np.concatenate(uses), minlength=size) + _PRIOR_USES
     rows = np.concatenate(positives)
     owners = np.repeat(np.arange(len(positives)), [len(own) for own in positives])
     chances = np.full(size, 0.01)
-    for _ in range(60):
+    for _ in range(_STARTING_STEPS):
         explained = 1 - 0.999 * np.exp(np.bincount(owners, np.log1p(-chances[rows])))
-        # Two unseen texts with the label 0 hold back the words of only a few texts.
-        chances = np.bincount(rows, chances[rows] / explained[owners], size) / (occurrences + 2)
+        chances = np.bincount(rows, chances[rows] / explained[owners], size) / trials
     return chances

@@ -31,7 +31,8 @@ def labelled_sample(
     """Texts and their labels, in an order that depends only on the data.
 
     ``labels`` has one ``label`` for each ``doc_id``. The ids with the least hashes are chosen
-    before any text is read, and an id that several documents share gives one text.
+    before any text is read. An id that several documents share gives one text, and copies of a
+    text count once.
     """
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     present = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -51,7 +52,9 @@ def labelled_sample(
         .select("text", "label")
         .toArrow()
     )
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    encoded = sample["text"].combine_chunks().dictionary_encode()
+    firsts = np.unique(encoded.indices.to_numpy(), return_index=True)[1]
+    return encoded.dictionary, sample["label"].to_numpy()[firsts]
 
 
 class Momentum:
