@@ -17,62 +17,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from georollup.llm.blocks import map_texts, offsets_of, slices
+from georollup.llm.corpus import with_fields
 from georollup.llm.merge_replay import MergeTable
 from georollup.llm.vocabulary import read_ranks
 
 #: How the GPT-2 family of vocabularies cuts a text into words, which merges never cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_TOKENS_PER_DECODING = 1 << 20
+#: Bytes of text that share one replay. More take more memory and less time, and change no id.
+REPLAY_BYTES = 8 << 20
 
+_TOKENS_PER_DECODING = 1 << 18
 
-def encode(
-    docs: DataFrame,
-    ranks_path: str | None = None,
-    pattern: str = SPLIT_PATTERN,
-    block_bytes: int = 8 << 20,
-) -> DataFrame:
-    """Add the ``token_ids`` of each text; none for a null or empty one.
 
-    There are no special tokens: their spellings are ordinary text. Of equal pairs in a word the
-    leftmost merges first. ``block_bytes`` of text share one replay, which trades memory for time
-    and never changes the ids.
-    """
-    table, splitter = MergeTable(read_ranks(ranks_path)), regex.compile(pattern)
+class Tokenizer:
+    """A vocabulary and its split pattern, applied to Arrow arrays."""
 
-    def encode_block(texts: pa.Array) -> pa.Array:
+    def __init__(self, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN):
+        ranks = read_ranks(ranks_path)
+        tokens = {rank: token for token, rank in ranks.items()}
+        self._merges, self._splitter = MergeTable(ranks), regex.compile(pattern)
+        self._unknown = max(tokens) + 1
+        self._spellings = pa.array(map(tokens.get, range(self._unknown + 1)), pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
         numbers: dict[str, int] = defaultdict(count().__next__)
         words = [
-            np.fromiter(map(numbers.__getitem__, splitter.findall(text.as_py())), np.int32)
+            np.fromiter(map(numbers.__getitem__, self._splitter.findall(text.as_py())), np.int32)
             for text in texts
         ]
-        tokens = table.encode([word.encode() for word in numbers]).take(np.concatenate(words))
+        by_word = self._merges.encode([word.encode() for word in numbers])
+        tokens = by_word.take(np.concatenate(words))
         starts = tokens.offsets.take(offsets_of(np.array([len(text) for text in words])))
         return pa.ListArray.from_arrays(starts, tokens.values)
 
-    return docs.withColumn("token_ids", map_texts(encode_block, "array<int>", block_bytes))
+    def decode(self, lists: pa.Array) -> pa.Array:
+        lengths, decoded = pc.list_value_length(lists).fill_null(0).to_numpy(), []
+        for part in slices(lengths, _TOKENS_PER_DECODING):
+            ids = lists[part].flatten().fill_null(self._unknown).to_numpy()
+            known = (ids >= 0) & (ids < self._unknown)
+            pieces = self._spellings.take(np.where(known, ids, self._unknown))
+            offsets, missing = offsets_of(lengths[part]), lists[part].is_null()
+            grouped = pa.ListArray.from_arrays(offsets, pieces, mask=missing)
+            decoded.append(pc.binary_join(grouped, b""))
+        return pa.concat_arrays(decoded)
+
+    def encode_and_decode(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
+
+
+def encode(
+    docs: DataFrame, tokenizer: Tokenizer | None = None, block_bytes: int = REPLAY_BYTES
+) -> DataFrame:
+    """Add the ``token_ids`` of each text; none for a null or empty one.
 
+    There are no special tokens: their spellings are ordinary text. Of equal pairs in a word the
+    leftmost merges first.
+    """
+    ids = map_texts((tokenizer or Tokenizer()).encode, "array<int>", block_bytes)
+    return docs.withColumn("token_ids", ids)
 
-def decode(rows: DataFrame, ranks_path: str | None = None) -> DataFrame:
+
+def decode(rows: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for.
 
     They are binary because a part of a sequence may end inside a character. A null list, or one
     with an id that is null or not in the vocabulary, gives null.
     """
-    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    unknown = max(tokens) + 1
-    spellings = pa.array([tokens.get(rank) for rank in range(unknown + 1)], pa.binary())
-
-    def decode_block(lists: pa.Array, lengths: np.ndarray) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        pieces = spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        grouped = pa.ListArray.from_arrays(offsets_of(lengths), pieces, mask=lists.is_null())
-        return pc.binary_join(grouped, b"")
+    tokenizer = tokenizer or Tokenizer()
 
     @F.arrow_udf("binary")
     def to_bytes(lists: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        parts = slices(lengths, _TOKENS_PER_DECODING)
-        return pa.concat_arrays([decode_block(lists[part], lengths[part]) for part in parts])
+        return tokenizer.decode(lists)
 
     return rows.withColumn("decoded", to_bytes("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker for a task instead of two."""
+    returns = "struct<token_ids: array<int>, decoded: binary>"
+    both = map_texts((tokenizer or Tokenizer()).encode_and_decode, returns, REPLAY_BYTES)
+    return with_fields(docs, both)

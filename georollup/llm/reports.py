@@ -56,7 +56,7 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, source: str, ranks_path: str | None = None) -> DataFrame:
     """The number of each text's tokens, and SHA-256 digests of their ids and decoded bytes."""
-    decoded = bpe.decode(bpe.encode(read_documents(spark, source), ranks_path), ranks_path)
+    decoded = bpe.encode_and_decode(read_documents(spark, source), bpe.Tokenizer(ranks_path))
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select(
         "doc_id",
