@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, none for a null text, and whether they decode to its text."""
-    return bpe.decode(bpe.encode(docs)).select(
+    return bpe.encode_and_decode(docs).select(
         "doc_id",
         "lang",
         "source",
