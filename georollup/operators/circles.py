@@ -2,7 +2,7 @@
 
 Where few prices lie near a centre, its pairs are simply grouped. In a dense city that would
 shuffle centres times prices rows, so crowded centres take another way. Those that share a spot
-are computed once, and their pairs are only counted, by price band, as the join finds them.
+are computed once, and their pairs are only counted, by price band, whole cells at a time.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from georollup.functions.geo import haversine_km
 from georollup.operators.bands import BAND, WIDE_BAND, medians_by_bands
+from georollup.operators.cells import weights_in_range
 from georollup.operators.quantiles import gathered_quantiles, weight_of
-from georollup.operators.skew import CrowdedKeys, block_join, join_sizes
+from georollup.operators.skew import CrowdedKeys, join_by_work, join_sizes
 from georollup.operators.spatial import CUBE, RadiusGrid, possibly_within
 from georollup.operators.stand_ins import with_stand_in
 from georollup.scratch import materialize
@@ -64,12 +65,12 @@ def circle_medians(
     if without is not None:
         without = without.select(*keys, *item, "price")
 
-    crowded = circles.crowded_centres(centres, prices)
+    crowded, pairs = circles.crowded_centres(centres, prices)
     if crowded is None:
-        return circles.by_pairs(centres, prices, without)
+        return circles.by_pairs(centres, prices, without, pairs)
     dense, sparse = crowded.split(centres)
     dense_without = None if without is None else crowded.split(without)[0]
-    return circles.by_pairs(sparse, prices, without).unionByName(
+    return circles.by_pairs(sparse, prices, without, pairs).unionByName(
         circles.by_spots(materialize(dense), prices, dense_without)
     )
 
@@ -91,8 +92,13 @@ class _Circles:
     def centre_columns(self) -> list[str]:
         return list(dict.fromkeys([*self.keys, *self.spot]))
 
-    def crowded_centres(self, centres: DataFrame, prices: DataFrame) -> CrowdedKeys | None:
-        """None if counts show that every cube's pairs fit one task and every centre's one group."""
+    def crowded_centres(
+        self, centres: DataFrame, prices: DataFrame
+    ) -> tuple[CrowdedKeys | None, float]:
+        """The crowded centres, and the number of pairs in the cubes that are not busy.
+
+        There are none if every cube's pairs fit one task and every centre's one group.
+        """
         spark, cube = centres.sparkSession, [CUBE, *self.on]
         centres = centres.withColumnRenamed("_copies", "weight")
         placed = self.grid.place(centres, "point")
@@ -103,8 +109,10 @@ class _Circles:
 
         rows, has_many_rows = F.sum("weight").alias("size"), size > _ROWS_PER_CENTRE
         oversized = centres.groupBy(*self.keys).agg(rows).where(has_many_rows)
-        if cubes.where(busy).select(size).union(oversized.select(size)).isEmpty():
-            return None
+        loads = cubes.select(busy.alias("busy"), size).union(oversized.select(F.lit(True), size))
+        any_busy, pairs = loads.agg(F.max("busy"), F.sum(F.when(~F.col("busy"), size))).first()
+        if not any_busy:
+            return None, pairs or 0
         # Once the extra passes have to run, they are the cheaper way for middling cubes too.
         dense = materialize(cubes.where(busy | (candidates > CIRCLE_ROWS.of(spark))))
         sizes = (
@@ -112,14 +120,16 @@ class _Circles:
             .groupBy(*self.keys)
             .agg(rows, (F.count(candidates) > 0).alias("dense"))
         )
-        return CrowdedKeys(sizes.where(has_many_rows | F.col("dense")).drop("dense"), self.keys)
+        crowded = sizes.where(has_many_rows | F.col("dense")).drop("dense")
+        return CrowdedKeys(crowded, self.keys), pairs or 0
 
     def by_pairs(
-        self, centres: DataFrame, prices: DataFrame, without: DataFrame | None
+        self, centres: DataFrame, prices: DataFrame, without: DataFrame | None, pairs: float
     ) -> DataFrame:
         """Medians of centres that are known to have few pairs."""
         placed, spread = self.grid.place(centres, "point"), self._spread(prices)
-        found = self._in_range(placed.join(spread.hint("merge"), [CUBE, *self.on]))
+        joined = join_by_work(placed, spread, [CUBE, *self.on], pairs)
+        found = self._counting(joined.where(self.grid.in_range("point", "other")))
         if without is not None:
             found = found.join(without, [*self.keys, "_item"], "left_anti")
         if self.once_per_item:
@@ -162,11 +172,19 @@ class _Circles:
 
     def _tally(self, centres: DataFrame, prices: DataFrame, wanted: DataFrame | None) -> DataFrame:
         """The prices in range by band, as :func:`medians_by_bands` asks for them."""
-        equal = [CUBE, *self.on]
+        equal = self.on
         if wanted is not None:
             centres, equal = centres.join(wanted, self.keys), [*equal, WIDE_BAND]
-        placed, spread = self.grid.place(centres, "point"), self._spread(prices)
-        found = self._in_range(block_join(placed, spread, equal))
+        found = weights_in_range(
+            centres,
+            prices,
+            self.grid,
+            equal,
+            BAND,
+            single_centre=~F.col("several") & F.lit(self.own_radius is None),
+            single_point=~F.col("_item_several") if self.once_per_item else F.lit(True),
+        )
+        found = self._counting(found)
         if not self.once_per_item:
             return found
         # A price can be found twice only if it or the centre has several rows.
@@ -176,11 +194,11 @@ class _Circles:
         return found.groupBy(*self.keys, BAND, "_item").agg(weight.alias("weight"))
 
     def _spread(self, prices: DataFrame) -> DataFrame:
-        return self.grid.spread(prices.withColumnRenamed("point", "price_point"), "price_point")
+        return self.grid.spread(prices.withColumnRenamed("point", "other"), "other")
 
-    def _in_range(self, joined: DataFrame) -> DataFrame:
-        found = joined.where(self.grid.in_range("point", "price_point"))
+    def _counting(self, found: DataFrame) -> DataFrame:
+        """Apply a centre's own radius and its copies to the rows within the grid's radius."""
         if self.own_radius:
-            distance = haversine_km(F.col("point"), F.col("price_point"))
+            distance = haversine_km(F.col("point"), F.col("other"))
             found = found.where(distance <= F.col(self.own_radius))
         return found.withColumn("weight", F.col("weight") * F.col("_copies"))

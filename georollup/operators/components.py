@@ -11,7 +11,7 @@ from georollup.functions import geo
 from georollup.operators.ordering import top_k
 from georollup.operators.skew import block_join
 from georollup.operators.spatial import SLACK_KM, pairs_within
-from georollup.scratch import materialize
+from georollup.scratch import iterate, materialize
 
 # Each cube is cut into patches, this many along an edge, of which a few points scout for links.
 _PATCHES_PER_EDGE = 4
@@ -27,10 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node, other = F.col("node"), F.col("other")
     downward = [F.greatest(node, other).alias("node"), F.least(node, other).alias("other")]
-    edges = materialize(edges.where(node != other).select(*downward).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.withColumnRenamed("other", "component")
+    stars = iterate(
+        edges.where(node != other).select(*downward).distinct(),
+        step=lambda links: _small_star(materialize(_large_star(links))),
+        done=_only_stars,
+    )
+    return stars.withColumnRenamed("other", "component")
 
 
 def _with_least_neighbour(edges: DataFrame, of: str) -> DataFrame:

@@ -17,6 +17,7 @@ from georollup.operators.quantiles import (
     Fractions,
     gathered_quantiles,
     large_group_quantiles,
+    weight_of,
 )
 from georollup.operators.skew import CrowdedKeys
 from georollup.scratch import materialize
@@ -92,9 +93,13 @@ def subtree_quantiles(
     countries, receive counts per price, which are ranked in slices.
 
     The ``by`` columns divide each subtree further. ``keep_empty`` keeps ancestors without prices.
+    A ``weight`` column says how many prices a row stands for.
     """
-    prices = prices.select("place_id", *by, "price").dropna(subset=["place_id", "price"])
-    own = materialize(prices.groupBy("place_id").agg(F.count("*").alias("size")))
+    repeated = F.flatten(F.collect_list(F.array_repeat("price", F.col("weight").cast("int"))))
+    listed = repeated if "weight" in prices.columns else F.collect_list("price")
+    prices = prices.select("place_id", *by, "price", weight_of(prices))
+    prices = prices.dropna(subset=["place_id", "price"])
+    own = materialize(prices.groupBy("place_id").agg(F.sum("weight").alias("size")))
     # A place without prices matters only for its ancestors' ids, so its links collapse.
     links = materialize(
         members.join(own, "place_id", "left" if keep_empty else "inner")
@@ -106,11 +111,11 @@ def subtree_quantiles(
     large_links, small_links = large_subtrees.split(links) if large_subtrees else (None, links)
 
     keys = ["place_id", *by]
-    packed = small_prices.groupBy(*keys).agg(F.collect_list("price").alias("prices"))
+    packed = small_prices.groupBy(*keys).agg(listed.alias("prices"))
     pooled = F.flatten(F.collect_list("prices"))
     found = gathered_quantiles(under_ancestors(packed, small_links), keys, pooled, fractions)
     if large_links is not None:
-        counted = prices.groupBy(*keys, "price").agg(F.count("*").alias("weight"))
+        counted = prices.groupBy(*keys, "price").agg(F.sum("weight").alias("weight"))
         ranked = large_group_quantiles(under_ancestors(counted, large_links), keys, fractions)
         found = found.unionByName(ranked.drop("row_count"))
     if keep_empty:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from georollup.functions import geo
 from georollup.operators.ordering import top_k
-from georollup.operators.skew import block_join
+from georollup.operators.skew import block_join, spread_join
 from georollup.operators.spatial import (
     CUBE,
     SLACK_KM,
@@ -118,8 +118,7 @@ def _narrowed(
     closest = [F.coalesce(F.min(F.when(hand == number, chord)), endless) for number in range(hands)]
     bound = F.sqrt(F.get(F.sort_array(F.array(*closest)), k - 1)) + SLACK_KM
     return materialize(
-        grids.place(searches, "point")
-        .join(landmarks, _GRID_CUBE, "left")
+        spread_join(grids.place(searches, "point"), landmarks, *_GRID_CUBE)
         .withColumn("_squared_chord", squared_chord("point", "target"))
         .groupBy(*searches.drop("point").columns, "point.latitude", "point.longitude")
         .agg(bound.alias("_bound"))

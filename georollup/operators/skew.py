@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from georollup.session import BLOCK_ROWS, BROADCAST_ROWS, GROUP_ROWS
 Transform = Callable[[DataFrame], DataFrame]
 
 _BLOCKS = ["_left_block", "_right_block"]
+#: How many pairs of blocks, or as much other work, may be coalesced into one task.
+_BLOCK_PAIRS_PER_TASK = 4
 
 
 class CrowdedKeys:
@@ -62,6 +65,39 @@ def by_group_size(
     return small(small_groups).unionByName(large(large_groups))
 
 
+def spread_join(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Left join to a table with few rows for a key, where one key or null may hold most ``rows``.
+
+    The rows of a crowded key are dealt into pieces, and each piece meets a copy of its entries.
+    ``rows`` is read more than once, so it should be stored or cheap to compute.
+    """
+    keys, limit, piece = list(keys), GROUP_ROWS.of(rows.sparkSession), F.col("_piece")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    sizes = sizes.withColumn("_piece", F.ceil(F.col("size") / limit))
+    crowded = CrowdedKeys.among(sizes, keys, limit)
+    if crowded is None:
+        return rows.join(table, keys, "left")
+    keyless = reduce(or_, map(F.isnull, keys))
+    many, few = crowded.split(rows.where(~keyless))
+    pieces = many.withColumn("_piece", F.pmod(F.xxhash64(*rows.columns), piece))
+    each_piece = F.explode(F.sequence(F.lit(0), piece - 1))
+    copies = crowded.split(table)[0].withColumn("_piece", each_piece)
+    return (
+        few.join(table, keys, "left")
+        .unionByName(pieces.join(copies, [*keys, "_piece"], "left").drop("_piece"))
+        .unionByName(rows.where(keyless), allowMissingColumns=True)
+    )
+
+
+def join_by_work(left: DataFrame, right: DataFrame, keys: list[str], pairs: float) -> DataFrame:
+    """Inner join of about this many pairs. Many pairs get all tasks, however few their bytes."""
+    spark = left.sparkSession
+    if pairs > _BLOCK_PAIRS_PER_TASK * BLOCK_ROWS.of(spark) ** 2:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right.hint("merge"), keys)
+
+
 def join_sizes(
     left: DataFrame, right: DataFrame, keys: Sequence[str], weight: str | None = None
 ) -> DataFrame:
@@ -97,16 +133,18 @@ def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         (F.floor(F.col("left_rows") / block_rows) + 1).alias("_left_block"),
         (F.floor(F.col("right_rows") / block_rows) + 1).alias("_right_block"),
     )
-    crowded = CrowdedKeys.among(sizes, keys, block_rows**2)
-    if crowded is None:
-        return left.join(right.hint("merge"), keys)
+    large = F.col("size") > block_rows**2
+    crowds, pairs = sizes.agg(F.count_if(large), F.sum(F.when(~large, F.col("size")))).first()
+    if not crowds:
+        return join_by_work(left, right, keys, pairs or 0)
 
+    crowded = CrowdedKeys(sizes.where(large), keys)
     crowded_left, left = crowded.split(left)
     crowded_right, right = crowded.split(right)
     left_blocks = _into_blocks(crowded_left, keys, own="_left_block", other="_right_block")
     right_blocks = _into_blocks(crowded_right, keys, own="_right_block", other="_left_block")
     blocked = left_blocks.join(right_blocks.hint("merge"), keys + _BLOCKS).drop(*_BLOCKS)
-    return left.join(right.hint("merge"), keys).unionByName(blocked)
+    return join_by_work(left, right, keys, pairs or 0).unionByName(blocked)
 
 
 def _into_blocks(rows: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:

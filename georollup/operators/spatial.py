@@ -17,6 +17,9 @@ from georollup.operators.skew import block_join
 from georollup.scratch import materialize
 
 CUBE = "_cube"
+#: The column by which stored points are found: a cube whose side depends on no radius.
+REGION = "region"
+REGION_KM = 100.0
 
 #: Far above the floating-point error of a position, and far below anything measurable.
 SLACK_KM = 1e-6
@@ -63,22 +66,38 @@ class RadiusGrid:
         self.radius_km = radius_km
         self._chord_km = geo.chord_km(radius_km)
         self._reach_km = self._chord_km + SLACK_KM
-        self._side_km = max(_SIDE_IN_RADII * self._reach_km, geo.MIN_CUBE_KM)
+        self.side_km = max(_SIDE_IN_RADII * self._reach_km, geo.MIN_CUBE_KM)
 
     def place(self, rows: DataFrame, point: str) -> DataFrame:
         """Key each row by the cube that holds its point."""
-        return with_position(rows, point).withColumn(CUBE, geo.cube_of(axes(point), self._side_km))
+        return with_position(rows, point).withColumn(CUBE, geo.cube_of(axes(point), self.side_km))
 
     def spread(self, rows: DataFrame, point: str) -> DataFrame:
         """Repeat each row for every cube that may hold a point within the radius."""
-        return into_cubes_around(with_position(rows, point), point, self._reach_km, self._side_km)
+        return into_cubes_around(with_position(rows, point), point, self._reach_km, self.side_km)
 
     def in_range(self, point: str, other: str) -> Column:
         """Whether a joined pair is within the radius. The chord decides all but close calls."""
         chord = squared_chord(point, other)
-        surely = chord < max(self._chord_km - SLACK_KM, 0.0) ** 2
         exactly = geo.haversine_km(F.col(point), F.col(other)) <= self.radius_km
-        return (chord <= self._reach_km**2) & (surely | exactly)
+        return self.maybe_in_range(chord) & (self.surely_in_range(chord) | exactly)
+
+    def surely_in_range(self, squared_chord_km: Column) -> Column:
+        return squared_chord_km < max(self._chord_km - SLACK_KM, 0.0) ** 2
+
+    def maybe_in_range(self, squared_chord_km: Column) -> Column:
+        return squared_chord_km <= self._reach_km**2
+
+
+def with_region(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(REGION, geo.cube_of(geo.position_km(F.col("point")), REGION_KM))
+
+
+def regions_around(rows: DataFrame, radius_km: float) -> DataFrame:
+    """Every region that may hold a point within the radius of a row's, with repeats."""
+    points, reach_km = with_position(rows, "point"), geo.chord_km(radius_km) + SLACK_KM
+    cubes = into_cubes_around(points, "point", reach_km, REGION_KM)
+    return cubes.select(F.col(CUBE).alias(REGION))
 
 
 def pairs_within(

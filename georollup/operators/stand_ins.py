@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from georollup.scratch import materialize
 
 
+def with_several(rows: DataFrame, key: str) -> DataFrame:
+    """Add whether the row's key has ``several`` rows."""
+    repeated = rows.groupBy(key).agg((F.count("*") > 1).alias("several")).where("several")
+    return rows.join(materialize(repeated), key, "left").fillna({"several": False})
+
+
 def with_stand_in(
     rows: DataFrame, keys: Sequence[str], spot: Sequence[str], apart: DataFrame | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from georollup.operators.skew import spread_join
 from georollup.scratch import materialize
 
 
@@ -45,7 +46,7 @@ def _extend(walks: DataFrame, above: DataFrame) -> DataFrame:
     onward = above.select(
         F.col("place_id").alias("next_id"), F.struct("trail", "detached", "next_id").alias("onward")
     )
-    return walks.join(onward, "next_id", "left").select(
+    return spread_join(walks, onward, "next_id").select(
         "place_id",
         F.concat(F.coalesce("onward.trail", F.array("next_id")), "trail").alias("trail"),
         F.coalesce("onward.detached", F.lit(True)).alias("detached"),

@@ -13,7 +13,7 @@ from georollup.functions.paths import format_path, parent_of, try_path_ids
 from georollup.operators.hierarchy import ancestor_pairs, parent_claims, parsed_paths, place_chains
 from georollup.operators.pricing import PRICE, place_points
 from georollup.operators.quantiles import exact_quantiles
-from georollup.operators.skew import block_join
+from georollup.operators.skew import block_join, spread_join
 from georollup.operators.spatial import pairs_within
 from georollup.plans.inputs import (
     read_coordinates,
@@ -109,13 +109,15 @@ def distance_to_parent(spark: SparkSession, source: Source) -> DataFrame:
 def distance_to_place(spark: SparkSession, source: Source) -> DataFrame:
     """Distance from each hotel row to the place it is filed under; null if either has no point.
 
-    Of a place's points, the least by latitude and then longitude stands for it.
+    Of a place's points, the closest counts.
     """
     hotels = read_table(spark, source, "hotels", "hotel_id", "place_id", "latitude", "longitude")
-    places = read_coordinates(spark, source).dropna()
-    centres = materialize(places.groupBy("place_id").agg(F.min(point()).alias("centre")))
-    distance = haversine_km(point(), F.col("centre")).alias("distance_km")
-    return hotels.join(centres, "place_id", "left").select("hotel_id", "place_id", distance)
+    hotels = hotels.select("hotel_id", F.struct("place_id", point()).alias("spot"))
+    spots = materialize(hotels.select("spot", "spot.place_id").distinct())
+    points = materialize(place_points(read_coordinates(spark, source)))
+    distance = F.min(haversine_km(F.col("spot.point"), F.col("point"))).alias("distance_km")
+    closest = block_join(spots, points, ["place_id"]).groupBy("spot").agg(distance)
+    return spread_join(hotels, closest, "spot").select("hotel_id", "spot.place_id", "distance_km")
 
 
 def uncounted_hotels(spark: SparkSession, source: Source) -> DataFrame:

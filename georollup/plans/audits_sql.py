@@ -45,13 +45,10 @@ measured AS (
 SELECT * FROM links LEFT JOIN measured USING (place_id, parent_id)"""
 
 HOTEL_DISTANCES = f"""
-WITH {POINTS},
-centres AS (
-    SELECT * FROM points
-    QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY latitude, longitude) = 1)
-SELECT hotel_id, place_id,
-    CASE WHEN a.latitude + a.longitude + b.latitude IS NOT NULL THEN {DISTANCE} END AS distance_km
-FROM hotels a LEFT JOIN centres b USING (place_id)"""
+WITH {POINTS}
+SELECT hotel_id, place_id, CASE WHEN a.latitude + a.longitude IS NOT NULL
+    THEN (SELECT min({DISTANCE}) FROM points b WHERE b.place_id = a.place_id) END AS distance_km
+FROM hotels a"""
 
 UNCOUNTED_HOTELS = f"""
 WITH {CLOSURE},

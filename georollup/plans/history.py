@@ -68,7 +68,7 @@ def weekly_price_backfill(
 
     week = F.col("week_start")
     standing = (
-        _price_spans(read_hotels(spark, source, "hotel_id"), weekly)
+        materialize(_price_spans(read_hotels(spark, source, "hotel_id"), weekly))
         .select("*", each_week)
         .where(F.col("since").isNull() | (F.col("since") <= week))
         .where(F.col("until").isNull() | (week < F.col("until")))
@@ -85,12 +85,15 @@ def weekly_price_backfill(
 
 
 def _price_spans(hotels: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Each price with the weeks ``since`` and ``until`` which it stands; null is unbounded."""
+    """How often a place has a price from the week ``since`` to ``until``; null is unbounded."""
     first_changes = materialize(weekly.groupBy("hotel_id").agg(F.min("since").alias("until")))
     original = hotels.join(first_changes, "hotel_id", "left")
     # However often a hotel changes, it has one row a week here.
     next_week = F.lead("since").over(Window.partitionBy("hotel_id").orderBy("since"))
     changed = weekly.withColumn("until", next_week).where(~is_delete())
-    return original.unionByName(changed, allowMissingColumns=True).select(
-        "place_id", F.col("nightly_price").alias("price"), "since", "until"
+    return (
+        original.unionByName(changed, allowMissingColumns=True)
+        .dropna(subset=["place_id", "nightly_price"])
+        .groupBy("place_id", F.col("nightly_price").alias("price"), "since", "until")
+        .agg(F.count("*").alias("weight"))
     )

@@ -9,6 +9,7 @@ from georollup.functions.paths import parent_of, root_of
 from georollup.operators.hierarchy import place_chains, subtree_quantiles, under_ancestors
 from georollup.operators.ordering import count_smaller, top_k
 from georollup.operators.pricing import PRICE
+from georollup.operators.skew import spread_join
 from georollup.plans.inputs import read_closure, read_hotels, read_members, read_paths, read_pricing
 from georollup.scratch import materialize
 from georollup.sources.tables import Source, read_table
@@ -63,12 +64,14 @@ def place_breadcrumbs(spark: SparkSession, source: Source) -> DataFrame:
     label = F.coalesce("name", F.concat(F.lit("#"), F.col("ancestor_id").cast("string")))
     # A group is one chain, so the list is no longer than the path it came from.
     trail = F.sort_array(F.collect_list(F.struct("step", "ancestor_id", label.alias("label"))))
-    return (
+    steps = materialize(
         place_chains(places)
         .groupBy("place_id")
         .agg(F.array_distinct(F.min("chain")).alias("chain"))
         .select("place_id", F.posexplode("chain").alias("step", "ancestor_id"))
-        .join(names, "ancestor_id", "left")
+    )
+    return (
+        spread_join(steps, names, "ancestor_id")
         .groupBy("place_id")
         .agg(trail.alias("trail"))
         .select(
@@ -124,7 +127,7 @@ def price_against_parent(spark: SparkSession, source: Source) -> DataFrame:
     for level in ("parent", "root"):
         divisors = prices.where(F.col(PRICE) > 0).toDF(f"{level}_id", "divisor")
         indexed = (
-            indexed.join(divisors, f"{level}_id", "left")
+            spread_join(materialize(indexed), divisors, f"{level}_id")
             .withColumn(f"{level}_ratio", F.col(PRICE) / F.col("divisor"))
             .drop("divisor")
         )

@@ -19,6 +19,7 @@ from georollup.operators.pricing import (
 )
 from georollup.operators.quantiles import exact_quantiles
 from georollup.operators.spatial import pairs_within
+from georollup.operators.stand_ins import with_several
 from georollup.plans.inputs import (
     read_closure,
     read_coordinates,
@@ -100,14 +101,22 @@ def radius_join(
 ) -> DataFrame:
     """Pair each unpriced place with every priced place in range, with their least distance."""
     pricing = read_pricing(spark, source)
-    donors = pricing.donors.select(
-        F.col("place_id").alias("donor_place_id"), F.col(PRICE).alias("donor_price"), "point"
+    located = with_several(pricing.donors.unionByName(pricing.recipients), "place_id")
+    donors, recipients = donors_and_recipients(located)
+    renames = {"place_id": "donor_place_id", PRICE: "donor_price", "several": "donor_several"}
+    pairs = pairs_within(
+        recipients.select("place_id", "point", "several"),
+        donors.select(*renames, "point").withColumnsRenamed(renames),
+        radius_km,
     )
-    return (
-        pairs_within(pricing.recipients.select("place_id", "point"), donors, radius_km)
+    # Only places with several points can meet twice, so the other pairs need no shuffle.
+    repeatable = F.col("several") | F.col("donor_several")
+    closest = (
+        pairs.where(repeatable)
         .groupBy("place_id", "donor_place_id")
         .agg(F.min("distance_km").alias("distance_km"), F.min("donor_price").alias("donor_price"))
     )
+    return closest.unionByName(pairs.where(~repeatable).select(*closest.columns))
 
 
 def neighbour_median(

@@ -7,8 +7,8 @@ loss of executors, and its size on disk lets Spark choose join strategies from f
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -21,29 +21,35 @@ _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused shared path that lasts until the enclosing scope or the application ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+def scratch_path(spark: SparkSession, label: str, under: str | None = None) -> str:
+    """An unused shared path that lasts until the enclosing scope or the application ends.
+
+    ``under`` names another folder to hold it, where the caller must free what it writes.
+    """
+    parent = under or _scope_folder.get() or _application_folder(spark)
+    return f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as a scan, in their own session or ``into``."""
     spark = into or rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(spark, "step"), spark)
 
 
 class Collector:
-    """Stores the results of a loop and returns them as one scan, so that no plan grows with it."""
+    """Stores the results of a loop and returns them as one scan, so that no plan grows with it.
+
+    They last as long as the scope in which the collector was made.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = scratch_path(spark, "parts")
         self._paths: list[str] = []
         self._reader: DataFrameReader | None = None
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`. All rows added must have the same schema."""
-        self._paths.append(scratch_path(rows.sparkSession, "part"))
+        self._paths.append(f"{self._folder}/{len(self._paths)}")
         rows.write.parquet(self._paths[-1])
         self._reader = rows.sparkSession.read.schema(rows.schema)
         return self._reader.parquet(self._paths[-1])
@@ -54,15 +60,41 @@ class Collector:
         return self._reader.parquet(*self._paths)
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until ``done``, storing each result and freeing what the one before took."""
+    spark, earlier = rows.sparkSession, ExitStack()
+    while True:
+        with earlier, ExitStack() as current:
+            folder = current.enter_context(SharedPath(spark, scratch_path(spark, "iteration")))
+            rows = _stored(rows, f"{folder}/rows", spark)
+            earlier = current.pop_all()
+        if done(rows):
+            return rows
+        with _scratch_in(folder):
+            rows = step(rows)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space taken inside the block, so that endless streams do not fill it."""
-    with SharedPath(spark, scratch_path(spark, "scope")) as folder:
-        token = _scope_folder.set(str(folder))
-        try:
-            yield
-        finally:
-            _scope_folder.reset(token)
+    with SharedPath(spark, scratch_path(spark, "scope")) as folder, _scratch_in(folder):
+        yield
+
+
+@contextmanager
+def _scratch_in(folder: SharedPath) -> Iterator[None]:
+    token = _scope_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+
+
+def _stored(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _application_folder(spark: SparkSession) -> str:

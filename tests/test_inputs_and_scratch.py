@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from georollup.scratch import materialize, scratch_path, scratch_scope
+from georollup.scratch import iterate, materialize, scratch_path, scratch_scope
 from georollup.sources.files import SharedPath
 from georollup.sources.tables import conform
 from tests.support import frame, settings
@@ -47,6 +47,19 @@ def test_a_scope_frees_only_its_own_scratch(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_its_last_result(spark):
+    files = []
+
+    def halved(rows):
+        half = materialize(rows.selectExpr("id div 2 AS id").distinct())
+        files.extend(rows.inputFiles() + half.inputFiles())
+        return half
+
+    last = iterate(spark.range(8), halved, done=lambda rows: rows.count() == 1)
+    assert files and not any(SharedPath(spark, file).exists() for file in files)
+    assert last.collect() == [(0,)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

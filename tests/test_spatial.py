@@ -5,12 +5,16 @@ import random
 from collections import defaultdict
 from statistics import median
 
+import numpy as np
 import pytest
 
+from georollup.operators import cells
 from georollup.operators.circles import circle_medians
 from georollup.operators.components import connected_components, linked_clusters
 from georollup.operators.nearest import nearest
+from georollup.operators.skew import block_join
 from georollup.operators.spatial import pairs_within, possibly_within
+from georollup.scratch import materialize
 from georollup.session import BLOCK_ROWS, CIRCLE_ROWS
 from tests.support import POINT, assert_rows, distance_km, frame, settings
 
@@ -161,3 +165,27 @@ def test_linked_clusters_find_a_single_link_between_dense_spots(spark, prices):
     for row in linked_clusters(frame(spark, points, f"id int, {POINT}"), "id", 10).collect():
         clusters[row.cluster].add(row.id)
     assert set(map(frozenset, clusters.values())) == groups_joined_by(dict(points), links)
+
+
+def test_a_dense_city_is_exact_without_testing_all_pairs(spark, monkeypatch):
+    joined = []
+
+    def recorded(*sides):
+        joined.append(block_join(*sides))
+        return joined[-1]
+
+    def pair_tests(size):
+        draw = np.random.default_rng(size)
+        places, hotels = (draw.uniform((48, 2), (48.15, 2.22), (n, 2)) for n in (size // 100, size))
+        amounts = draw.integers(30, 300, size).astype(float)
+        centres = frame(spark, enumerate(map(tuple, places)), f"id int, {POINT}")
+        prices = frame(spark, zip(map(tuple, hotels), amounts), f"{POINT}, price double")
+        joined.clear()
+        found = circle_medians(materialize(centres), materialize(prices), ["id"], 10.0)
+        near = [amounts[[distance_km(p, h) <= 10 for h in hotels.tolist()]] for p in places[:10]]
+        assert_rows(found.where("id < 10"), [(n, len(p), median(p)) for n, p in enumerate(near)])
+        return sum(pairs.count() for pairs in joined)
+
+    monkeypatch.setattr(cells, "block_join", recorded)
+    fewer, more = pair_tests(30_000), pair_tests(60_000)
+    assert more < 3.5 * fewer and more < 0.4 * 600 * 60_000
