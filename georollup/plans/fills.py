@@ -21,12 +21,13 @@ from georollup.operators.pricing import (
     PRICE,
     Pricing,
     donor_medians,
-    donors_and_recipients,
 )
-from georollup.operators.spatial import pairs_within
-from georollup.operators.stand_ins import with_stand_in
+from georollup.operators.skew import spread_join
+from georollup.operators.spatial import REGION, pairs_within, regions_around, with_region
+from georollup.operators.stand_ins import with_several, with_stand_in
 from georollup.plans.inputs import read_pricing
-from georollup.scratch import Collector, materialize
+from georollup.scratch import Collector, materialize, scratch_scope
+from georollup.sources.output import Output
 from georollup.sources.tables import Source
 
 
@@ -106,7 +107,7 @@ def fill_expanding_radius(
 ) -> DataFrame:
     """Fill each gap from the smallest of several circles that holds a priced place."""
     pricing = read_pricing(spark, source)
-    waiting, found = pricing.recipients, Collector()
+    waiting, found = pricing.recipients, Collector(spark)
     for radius_km in sorted(radii_km):
         reached = donor_medians(waiting, pricing.donors, radius_km)
         reached = found.add(reached.withColumn("radius_km", F.lit(radius_km)))
@@ -121,20 +122,30 @@ def fill_until_stable(
     """Repeat the fill, letting filled places give in turn, until no further place is priced.
 
     A place still waiting has no neighbour among the earlier waves, or it would have been priced,
-    so each wave needs only the places of the wave before as donors.
+    so each wave needs only the places of the wave before as donors. It reads only the regions
+    around those, where no place can have been priced earlier than two waves ago.
     """
-    pricing = read_pricing(spark, source)
-    donors, waiting, found = pricing.donors, pricing.recipients, Collector()
+    pricing, found = read_pricing(spark, source), Collector(spark)
+    points = with_region(with_several(pricing.recipients.select("place_id", "point"), "place_id"))
+    unpriced = Output(spark).table_starting_as("unpriced", points, bucket_by=[REGION])
+    # A place that is reached at one of its points gives from all, in whatever region.
+    scattered = materialize(unpriced.read().where("several"))
+    donors, recent = pricing.donors, []
     for wave in count(1):
-        medians = donor_medians(waiting, donors, radius_km)
-        reached = found.add(medians.select("place_id", "median", F.lit(wave).alias("wave")))
+        with scratch_scope(spark):
+            waiting = unpriced.rows_like(regions_around(donors, radius_km))
+            for priced in recent:
+                waiting = waiting.join(priced, "place_id", "left_anti")
+            waiting = materialize(waiting)
+            medians = donor_medians(waiting, donors, radius_km).withColumn("wave", F.lit(wave))
+            all_points = waiting.where(~F.col("several")).unionByName(scattered)
+            reached = found.add(all_points.join(medians, "place_id"))
         if reached.isEmpty():
             break
-        prices = reached.select("place_id", F.col("median").alias(PRICE))
-        located = materialize(waiting.drop(PRICE).join(prices, "place_id", "left"))
-        donors, waiting = donors_and_recipients(located)
+        donors, recent = reached.withColumnRenamed("median", PRICE), [*recent[-1:], reached]
     when_priced = F.when(F.col(PRICE).isNotNull(), 0).otherwise(F.col("wave"))
-    return _filled(pricing, found.rows(), F.col("median"), when_priced.alias("fill_round"))
+    waves = found.rows().select("place_id", "median", "wave").distinct()
+    return _filled(pricing, waves, F.col("median"), when_priced.alias("fill_round"))
 
 
 def fill_from_ancestors(spark: SparkSession, source: Source) -> DataFrame:
@@ -145,10 +156,11 @@ def fill_from_ancestors(spark: SparkSession, source: Source) -> DataFrame:
     offers = pricing.subtree.where(F.col(PRICE).isNotNull()).select(
         F.col("place_id").alias("ancestor_id"), F.col(PRICE).alias("price")
     )
+    upward = F.posexplode(F.reverse("chain")).alias("levels_up", "ancestor_id")
+    ancestors = materialize(place_chains(gaps).select("place_id", upward))
     inherited = (
-        place_chains(gaps)
-        .select("place_id", F.posexplode(F.reverse("chain")).alias("levels_up", "ancestor_id"))
-        .join(offers, "ancestor_id")
+        spread_join(ancestors, offers, "ancestor_id")
+        .where(F.col("price").isNotNull())
         .groupBy("place_id")
         .agg(F.min(F.struct("levels_up", "ancestor_id", "price")).alias("closest"))
     )

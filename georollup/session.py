@@ -46,8 +46,8 @@ CIRCLE_ROWS = Limit("spark.georollup.circleRows", 300)
 BLOCK_ROWS = Limit("spark.georollup.blockRows", 2_000)
 #: Crowded keys that may be broadcast.
 BROADCAST_ROWS = Limit("spark.georollup.broadcastRows", 500_000)
-#: A price refresh traces its changes if there is at most one for this many places.
-PLACES_PER_CHANGE = Limit("spark.georollup.placesPerChange", 500)
+#: Parts into which a new stored table is divided if it is searched by key.
+TABLE_BUCKETS = Limit("spark.georollup.tableBuckets", 16)
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

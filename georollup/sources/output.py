@@ -22,8 +22,10 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), partition_by)
+    def table(
+        self, name: str, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ) -> StoredTable:
+        return StoredTable(self.spark, self.path(name), partition_by, bucket_by)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the contents of a table and return them as read back."""
@@ -31,14 +33,20 @@ class Output:
         table.replace(rows)
         return table.read()
 
-    def table_starting_as(self, name: str, rows: DataFrame) -> StoredTable:
-        """A table that later runs keep changing, created from the rows on the first run."""
+    def publish_by_key(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Like :meth:`publish`, as an upsert that also deletes the keys that the rows lack."""
         table = self.table(name)
+        table.merge(rows, keys, delete=table.read() if table.exists() else None)
+        return table.read()
+
+    def table_starting_as(self, name: str, rows: DataFrame, **layout: Sequence[str]) -> StoredTable:
+        """A table that later runs keep changing, created from the rows on the first run."""
+        table = self.table(name, **layout)
         if not table.exists():
             table.replace(rows)
         return table
 
-    def table_starting_empty(self, name: str, schema: str) -> StoredTable:
+    def table_starting_empty(self, name: str, schema: str, **layout: Sequence[str]) -> StoredTable:
         """A table that later runs keep changing, created without rows on the first run."""
         nulls = [F.lit(None).cast(c.dataType).alias(c.name) for c in StructType.fromDDL(schema)]
-        return self.table_starting_as(name, self.spark.range(0).select(*nulls))
+        return self.table_starting_as(name, self.spark.range(0).select(*nulls), **layout)

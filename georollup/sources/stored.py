@@ -5,7 +5,8 @@ each write goes to a new folder under ``data/``, and renaming one small file fro
 into ``log/`` makes it visible. That file lists the folders that make up the table. An upsert
 stores its rows and a delete marker for each key, and reading hides the older rows of those keys.
 
-A table has one writer at a time. Nothing is deleted, so earlier readers are never disturbed.
+A table has one writer at a time. A write that is stopped before its rename never takes effect, so
+it can simply be run again. Nothing is deleted, so earlier readers are never disturbed.
 """
 
 from __future__ import annotations
@@ -18,16 +19,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from georollup.operators.upsert import check_columns, check_keys
+from georollup.session import TABLE_BUCKETS
 from georollup.sources.files import SharedPath
 from georollup.sources.targets import MissingTableError, TableExistsError
 
-#: Batches that may pile up on a table's first folder before they are merged.
-MAX_BATCHES = 8
-#: The batches are folded into the first folder once they reach this share of its size.
-REWRITE_SHARE = 0.25
+#: How many folders of similar size are merged into one.
+MERGE_FACTOR = 4
+
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
@@ -39,102 +41,132 @@ class _Version:
     number: int
     folders: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    #: If positive, files are divided by a hash of ``partition_by`` rather than by its values.
+    buckets: int = 0
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.schema_json).toNullable()
 
-    @property
-    def key_schema(self) -> StructType:
-        return StructType([self.schema[key] for key in self.keys])
+    def schema_of(self, columns: Sequence[str]) -> StructType:
+        return StructType([self.schema[name] for name in columns])
 
+    def dividers(self, columns: Sequence[str]) -> list[str]:
+        """What divides files with these columns. They must decide it, and not all be used up."""
+        if self.buckets:
+            return [_BUCKET] if set(self.partition_by) <= set(columns) else []
+        return self.partition_by if set(self.partition_by) < set(columns) else []
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        if self.dividers(rows.columns) != [_BUCKET]:
+            return rows
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.partition_by), self.buckets))
 
-class StoredTable:
-    """A table under ``path``. If it is created here, its files are divided by ``partition_by``."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+class StoredTable:
+    """A table under ``path``.
+
+    If it is created here, its files are divided by the values of ``partition_by``, which should be
+    few, or by a hash of ``bucket_by``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+    ):
+        if partition_by and bucket_by:
+            raise ValueError("a table is divided by values or by a hash, not by both")
         self._spark = spark
         self._root = SharedPath(spark, path)
-        self._partition_by = list(partition_by)
+        self._partition_by = list(partition_by or bucket_by)
+        self._buckets = TABLE_BUCKETS.of(spark) if bucket_by else 0
 
     def __str__(self) -> str:
         return f"table {self._root}"
 
     def exists(self) -> bool:
-        return self._entry("log", 1).exists()
+        return self._entry(1).exists()
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change them."""
         version = self._current()
-        return self._live_rows(version, version.folders)
+        return self._live_rows(version, version.folders).select(*version.schema.names)
+
+    def rows_like(self, batch: DataFrame) -> DataFrame:
+        """The rows that agree with one of ``batch`` in the columns that divide the table.
+
+        Only their partitions are read. Nulls agree with nothing.
+        """
+        version = self._current()
+        columns, dividers = version.partition_by, version.dividers(version.schema.names)
+        if not columns:
+            raise ValueError(f"{self} is not divided")
+        wanted = batch.select(*columns).to(version.schema_of(columns)).dropna()
+        touched = version.with_bucket(wanted).agg(*map(F.collect_set, dividers)).first()
+        rows = self._live_rows(version, version.folders)
+        for name, values in zip(dividers, touched):
+            rows = rows.where(F.col(name).isin(values))
+        if version.buckets:
+            rows = rows.join(wanted.distinct(), columns, "left_semi")
+        return rows.select(*version.schema.names)
 
     def create(self, rows: DataFrame) -> None:
-        self.commit_staged()
         if self.exists():
             raise TableExistsError(f"{self} already exists")
         self.replace(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole contents, creating it if need be."""
-        self.commit_staged()
-        empty = _Version(rows.schema.jsonValue(), self._partition_by, self._last_number())
-        self._stage(self._write(rows, empty), after=empty)
-        self.commit_staged()
+        empty = _Version(
+            rows.schema.jsonValue(), self._partition_by, self._last_number(), buckets=self._buckets
+        )
+        self._publish(self._write(rows, empty), after=empty)
 
     def append(self, rows: DataFrame) -> None:
-        self.commit_staged()
         if not self.exists():
             self.replace(rows)
             return
         version = self._current()
         check_columns(version.schema.names, rows.columns)
         version = self._compacted(version, version.keys)
-        self._stage(self._write(rows.to(version.schema), version), after=version)
-        self.commit_staged()
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> None:
-        """Delete the stored rows whose key is in ``rows`` or in ``delete``, and insert ``rows``."""
-        self.stage_upsert(rows, keys, delete)
-        self.commit_staged()
+        self._publish(self._write(rows, version), after=version)
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> None:
-        """Upsert, or create the table from the rows if this is its first batch."""
-        self.commit_staged()
+    def append_new(self, rows: DataFrame, key: str) -> None:
+        """Append the rows whose key is not stored yet. Rows of one key must share a partition."""
         if self.exists():
-            self.upsert(rows, keys, delete)
-        else:
-            self.replace(rows)
+            rows = rows.join(self.rows_like(rows).select(key), key, "left_anti")
+        self.append(rows)
 
-    def stage_upsert(
-        self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None
-    ) -> None:
-        """Do all the work of an upsert, but leave it invisible until it is committed."""
-        self.commit_staged()
+    def upsert(self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> None:
+        """Delete the stored rows whose key is in ``rows`` or in ``delete``, and insert ``rows``."""
         version = self._current()
         check_keys(keys, target=version.schema.names, batch=rows.columns)
         check_columns(version.schema.names, rows.columns)
         version = replace(self._compacted(version, list(keys)), keys=list(keys))
-        folder = self._write(rows.to(version.schema), version)
+        folder = self._write(rows, version)
         # Taking the keys from the written files spares computing the batch a second time.
         markers = self._rows(version, folder).select(*keys)
         if delete is not None:
-            markers = markers.unionByName(delete.select(*keys).to(version.key_schema))
-        self._write_markers(markers, folder)
-        self._stage(folder, after=version)
+            markers = markers.unionByName(delete.select(*keys).to(version.schema_of(keys)))
+        self._write_markers(markers, version, folder)
+        self._publish(folder, after=version)
 
-    def has_staged(self) -> bool:
-        return self._entry("staging", self._last_number() + 1).exists()
+    def merge(self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> None:
+        """Upsert, or create the table from the rows if this is its first batch."""
+        if self.exists():
+            self.upsert(rows, keys, delete)
+        else:
+            self.replace(rows)
 
-    def commit_staged(self) -> None:
-        """Make a staged write visible. Every write starts with this, to finish a stopped run."""
-        number = self._last_number() + 1
-        staged = self._entry("staging", number)
-        if staged.exists():
-            staged.rename(self._entry("log", number))
+    def has_staged(self) -> bool:
+        """Whether a write was stopped just before its commit, and none has come since."""
+        return bool((self._root / "staging").names())
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, for a retention job to remove between runs."""
-        self.commit_staged()
+        """Folders of replaced or stopped writes, for a retention job to remove between runs."""
         data, live = self._root / "data", self._current().folders
         return [str(data / name) for name in data.names() if name not in live]
 
@@ -143,73 +175,96 @@ class StoredTable:
             return _union([self._rows(version, folder) for folder in folders])
         rows = _numbered([self._rows(version, folder) for folder in folders], start=0)
         markers = _numbered([self._markers(version, folder) for folder in folders[1:]], start=1)
-        replaced = [rows[key] == markers[key] for key in version.keys]
+        # Joining on the dividers too lets a filter on the rows prune the markers.
+        equal = dict.fromkeys([*version.keys, *version.dividers(version.keys)])
+        replaced = [rows[name] == markers[name] for name in equal]
         replaced.append(rows["_batch"] < markers["_batch"])
         return rows.join(markers, replaced, "left_anti").drop("_batch")
 
     def _compacted(self, version: _Version, keys: list[str]) -> _Version:
         """Merge piled-up batches, so that reading stays cheap and all markers share one key."""
-        first, *batches = version.folders
-        other_key = version.keys not in ([], keys)
-        if len(batches) < MAX_BATCHES and not other_key:
+        start = 0 if version.keys not in ([], keys) else self._first_outgrown(version.folders)
+        older, newer = version.folders[:start], version.folders[start:]
+        if not newer:
             return version
-        sizes = [(self._root / f"data/{folder}").size() for folder in version.folders]
-        if other_key or sum(sizes[1:]) >= REWRITE_SHARE * sizes[0]:
-            whole = self._write(self._live_rows(version, version.folders), version)
-            return replace(version, folders=[whole], keys=[])
-        merged = self._write(self._live_rows(version, batches), version)
-        if version.keys:
-            self._write_markers(_union([self._markers(version, name) for name in batches]), merged)
-        return replace(version, folders=[first, merged])
+        merged = self._write(self._live_rows(version, newer).hint("rebalance"), version)
+        if older and version.keys:
+            markers = _union([self._markers(version, folder) for folder in newer])
+            self._write_markers(markers, version, merged)
+        return replace(version, folders=[*older, merged], keys=version.keys if older else [])
+
+    def _first_outgrown(self, folders: Sequence[str]) -> int:
+        """The oldest folder that is small beside those after it, so that rows are rarely copied."""
+        if len(folders) >= MERGE_FACTOR:
+            sizes = [(self._root / f"data/{folder}").size() for folder in folders]
+            for start in range(len(folders) - MERGE_FACTOR + 1):
+                if sum(sizes[start:]) >= (MERGE_FACTOR - 1) * sizes[start]:
+                    return start
+        return len(folders)
 
     def _rows(self, version: _Version, folder: str) -> DataFrame:
-        rows = self._spark.read.schema(version.schema).parquet(f"{self._root}/data/{folder}/rows")
-        return rows.select(*version.schema.names) if version.partition_by else rows
+        return self._read_files(version, version.schema.names, f"{folder}/rows")
 
     def _markers(self, version: _Version, folder: str) -> DataFrame:
-        path = self._root / f"data/{folder}/deleted"
-        paths = [str(path)] if path.exists() else []
-        return self._spark.read.schema(version.key_schema).parquet(*paths)
+        is_upsert = (self._root / f"data/{folder}/deleted").exists()
+        return self._read_files(version, version.keys, *[f"{folder}/deleted"] * is_upsert)
+
+    def _read_files(self, version: _Version, columns: Sequence[str], *folders: str) -> DataFrame:
+        schema = version.schema_of(columns)
+        if version.dividers(columns) == [_BUCKET]:
+            schema.add(StructField(_BUCKET, LongType()))
+        paths = [f"{self._root}/data/{folder}" for folder in folders]
+        return self._spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, version: _Version) -> str:
         folder = uuid4().hex
-        if version.partition_by:
-            rows = rows.hint("rebalance", *version.partition_by)
-        rows.write.partitionBy(version.partition_by).parquet(f"{self._root}/data/{folder}/rows")
+        self._write_files(rows.to(version.schema), version, f"{folder}/rows")
         return folder
 
-    def _write_markers(self, keys: DataFrame, folder: str) -> None:
-        keys.dropna().distinct().write.parquet(f"{self._root}/data/{folder}/deleted")
+    def _write_markers(self, keys: DataFrame, version: _Version, folder: str) -> None:
+        self._write_files(keys.dropna().distinct(), version, f"{folder}/deleted")
+
+    def _write_files(self, rows: DataFrame, version: _Version, folder: str) -> None:
+        dividers = version.dividers(rows.columns)
+        if dividers:
+            rows = version.with_bucket(rows).hint("rebalance", *dividers)
+        rows.write.partitionBy(dividers).parquet(f"{self._root}/data/{folder}")
 
-    def _stage(self, folder: str, after: _Version) -> None:
+    def _publish(self, folder: str, after: _Version) -> None:
         version = replace(after, number=after.number + 1, folders=[*after.folders, folder])
-        draft = self._root / f"data/{folder}/version.json"
-        draft.write_text(json.dumps(asdict(version)))
-        if self._entry("log", version.number).exists():
+        staging = self._root / "staging"
+        # What a stopped run has staged goes back to its rows, where nothing will commit it.
+        for stopped in staging.names():
+            (staging / stopped).rename(self._root / f"data/{stopped}/superseded.json")
+        (staging / folder).write_text(json.dumps(asdict(version)))
+        self._commit(staging / folder, version.number)
+
+    def _commit(self, staged: SharedPath, number: int) -> None:
+        if self._entry(number).exists():
             raise RuntimeError(f"{self} was changed by another writer")
-        draft.rename(self._entry("staging", version.number))
+        staged.rename(self._entry(number))
 
     def _current(self) -> _Version:
         number = self._last_number()
         if not number:
             raise MissingTableError(f"{self} does not exist")
-        return _Version(**json.loads(self._entry("log", number).read_text()))
+        return _Version(**json.loads(self._entry(number).read_text()))
 
     def _last_number(self) -> int:
         """The newest version, found by doubling and halving so that a long log is not listed."""
         known, missing = 0, 1
-        while self._entry("log", missing).exists():
+        while self._entry(missing).exists():
             known, missing = missing, 2 * missing
         while missing - known > 1:
             middle = (known + missing) // 2
-            if self._entry("log", middle).exists():
+            if self._entry(middle).exists():
                 known = middle
             else:
                 missing = middle
         return known
 
-    def _entry(self, area: str, number: int) -> SharedPath:
-        return self._root / f"{area}/{number:010d}.json"
+    def _entry(self, number: int) -> SharedPath:
+        return self._root / f"log/{number:010d}.json"
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:

@@ -9,11 +9,12 @@ from georollup.functions.geo import has_coordinates, point
 from georollup.functions.prices import without_placeholder
 from georollup.operators.changes import is_accepted, is_delete
 from georollup.operators.pricing import FILL_RADIUS_KM, PRICE, donor_medians
-from georollup.operators.spatial import pairs_within
+from georollup.operators.spatial import REGION, pairs_within, regions_around, with_region
 from georollup.plans.inputs import read_pricing
 from georollup.plans.merges import check_place_changes
 from georollup.scratch import materialize
 from georollup.sources.output import Output
+from georollup.sources.stored import StoredTable
 from georollup.sources.tables import Source
 from georollup.streaming.runner import for_each_batch
 
@@ -30,12 +31,12 @@ def price_new_places(
 
     The prices go to ``provisional_prices``, which is returned, and bad edits to
     ``rejected_place_changes``. The priced places are stored in ``donors`` on the first start, so
-    that an edit gets the same price whenever it is handled.
+    that an edit gets the same price whenever it is handled. A batch reads only nearby regions.
     """
     folder = Output(edits.sparkSession, output)
-    donors = folder.table("donors")
+    donors = folder.table("donors", bucket_by=[REGION])
     if not donors.exists():
-        donors.replace(read_pricing(folder.spark, source).donors)
+        donors.replace(with_region(read_pricing(folder.spark, source).donors))
     priced = folder.table_starting_empty(
         "provisional_prices",
         "change_id bigint, place_id bigint, donor_count bigint, provisional_price double",
@@ -43,14 +44,15 @@ def price_new_places(
 
     def price(batch: DataFrame) -> None:
         accepted = check_place_changes(batch, folder).where(is_accepted() & ~is_delete())
-        priced.upsert(_provisional_prices(accepted, donors.read(), radius_km), ["change_id"])
+        priced.upsert(_provisional_prices(accepted, donors, radius_km), ["change_id"])
 
     for_each_batch(edits, folder, price, every)
     return priced.read()
 
 
-def _provisional_prices(edits: DataFrame, donors: DataFrame, radius_km: float) -> DataFrame:
+def _provisional_prices(edits: DataFrame, stored: StoredTable, radius_km: float) -> DataFrame:
     centres = edits.where(has_coordinates()).select("change_id", "place_id", point())
+    donors = materialize(stored.rows_like(regions_around(centres, radius_km)))
     own_prices = materialize(
         pairs_within(donors, centres, radius_km, on=["place_id"])
         .select("change_id", F.col("place_id").alias("donor_id"), F.col(PRICE).alias("price"))

@@ -20,14 +20,15 @@ _PLACE_DAY = ["place_id", "quote_day"]
 def ingest_quotes(quotes: DataFrame, output: str, *, every: str | None = None) -> DataFrame:
     """Land each usable quote once in ``clean_quotes``, and the others in ``rejected_quotes``.
 
-    Quotes are added by ``quote_id``, so a copy adds no row however much later it comes, and the
-    stream keeps no state.
+    The clean quotes are divided by day. A batch is checked against the ids of its own days, so a
+    copy adds no row however much later it comes, and the stream keeps no state.
     """
     folder = Output(quotes.sparkSession, output)
     clean = folder.table_starting_empty(
         "clean_quotes",
         "quote_id bigint, hotel_id bigint, place_id bigint, stay_date date, price double,"
         " quote_day date",
+        partition_by=["quote_day"],
     )
     columns = clean.read().columns
     reason = (
@@ -40,7 +41,7 @@ def ingest_quotes(quotes: DataFrame, output: str, *, every: str | None = None) -
         arrived = _priced_once(batch)
         rejected = arrived.where(reason.isNotNull()).select(*batch.columns, reason.alias("reason"))
         folder.table("rejected_quotes").merge(rejected, ["quote_id"])
-        clean.upsert(arrived.where(reason.isNull()).select(*columns), ["quote_id"])
+        clean.append_new(arrived.where(reason.isNull()).select(*columns), "quote_id")
 
     for_each_batch(quotes, folder, land, every)
     return clean.read()
@@ -58,10 +59,12 @@ def follow_daily_medians(
 
     A quote is late by its own two timestamps, not by what arrived before it, so batch boundaries
     cannot change the result. Late quotes go to ``late_quotes``. The others are kept in
-    ``counted_quotes``, from which each batch recomputes the places and days it touches.
+    ``counted_quotes``, by day and once for each ancestor, from which a batch recomputes the places
+    and days it touches.
     """
     folder = Output(quotes.sparkSession, output)
-    closure = folder.table_starting_as("closure", read_closure(folder.spark, source)).read()
+    pairs = read_closure(folder.spark, source)
+    closure = folder.table_starting_as("closure", pairs, bucket_by=["place_id"])
     counted = folder.table("counted_quotes", partition_by=["quote_day"])
     medians = folder.table_starting_empty(
         "daily_medians", "place_id bigint, quote_day date, quote_count bigint, median_price double"
@@ -72,8 +75,9 @@ def follow_daily_medians(
         arrived = _priced_once(batch)
         folder.table("late_quotes").merge(arrived.where(late).select(*batch.columns), ["quote_id"])
         counting = arrived.where(~late).select("quote_id", *_PLACE_DAY, "price").dropna()
-        counted.merge(counting, ["quote_id"])
-        medians.upsert(_medians_touched_by(counting, counted.read(), closure), _PLACE_DAY)
+        pooled = materialize(under_ancestors(counting, closure.rows_like(counting)))
+        counted.append_new(pooled, "quote_id")
+        medians.upsert(_medians_touched_by(pooled, counted.rows_like(pooled)), _PLACE_DAY)
 
     for_each_batch(quotes, folder, update, every)
     return medians.read()
@@ -84,17 +88,10 @@ def _priced_once(batch: DataFrame) -> DataFrame:
     return materialize(batch.distinct().withColumns(derived))
 
 
-def _medians_touched_by(arrived: DataFrame, stored: DataFrame, closure: DataFrame) -> DataFrame:
-    # The calendar bounds this list, and as a literal it prunes the other days from the scan.
-    days = [row.quote_day for row in arrived.select("quote_day").distinct().collect()]
-    touched = under_ancestors(arrived.select(*_PLACE_DAY).distinct(), closure).distinct()
-    prices = (
-        stored.where(F.col("quote_day").isin(days))
-        .groupBy(*_PLACE_DAY, "price")
-        .agg(F.count("*").alias("weight"))
-    )
-    pooled = under_ancestors(prices, closure).join(materialize(touched), _PLACE_DAY, "left_semi")
-    return exact_quantiles(pooled, _PLACE_DAY).select(
+def _medians_touched_by(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    touched = arrived.select(*_PLACE_DAY).distinct()
+    prices = stored.groupBy(*_PLACE_DAY, "price").agg(F.count("*").alias("weight"))
+    return exact_quantiles(prices.join(touched, _PLACE_DAY), _PLACE_DAY).select(
         *_PLACE_DAY,
         F.col("priced_count").alias("quote_count"),
         without_placeholder("median").alias("median_price"),

@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from georollup.session import BLOCK_ROWS, BROADCAST_ROWS, CIRCLE_ROWS, GROUP_ROWS, PLACES_PER_CHANGE
+from georollup.session import BLOCK_ROWS, BROADCAST_ROWS, CIRCLE_ROWS, GROUP_ROWS
 from georollup.sources.tables import SCHEMAS
 
 POINT = "point struct<latitude: double, longitude: double>"
@@ -27,8 +28,6 @@ TIGHT_LIMITS = {
     BROADCAST_ROWS.setting: "2",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
-#: Makes a price refresh trace its changes although the sample has many.
-TRACED_CHANGES = {PLACES_PER_CHANGE.setting: "1"}
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
@@ -105,6 +104,22 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds the rows that each stage of the block has read from files."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    counts += [store.lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
 def _sort_key(row: Sequence) -> list[tuple]:
     return [() if v is None else (float(f"{v:.8g}") if isinstance(v, float) else v,) for v in row]
 

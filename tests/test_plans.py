@@ -2,11 +2,14 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from georollup.operators.hierarchy import ancestor_pairs, under_ancestors
 from georollup.operators.ordering import top_k
+from georollup.operators.skew import spread_join
 from georollup.plans.reports import cheapest_hotels_per_place
+from georollup.session import GROUP_ROWS
 from georollup.sources.database_table import DatabaseTable
 from georollup.sources.stored import StoredTable
 from tests.support import settings
@@ -61,3 +64,31 @@ def test_an_upsert_writes_only_its_batch(spark, tmp_path):
     written = set(tmp_path.rglob("*.parquet")) ^ before
     assert spark.read.parquet(*map(str, written)).distinct().count() == 5
     assert table.read().count() == 10_000
+
+
+def test_the_rows_of_one_root_are_dealt_over_the_tasks(spark):
+    root = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS root_id"
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("id", root)
+    roots = spark.range(1, 30_000, 2).selectExpr("id AS root_id", "-id AS value")
+    without_help = {
+        GROUP_ROWS.setting: "100",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, without_help):
+        right = F.count_if(F.expr("value <=> if(root_id % 2 = 1, -root_id, null)"))
+        joined = spread_join(rows, roots, "root_id")
+        counts = [count for _, count in joined.groupBy(F.spark_partition_id()).agg(right).collect()]
+    assert sum(counts) == 30_000 and max(counts) < 5_000
+
+
+@pytest.mark.parametrize("layout", ["partition_by", "bucket_by"])
+def test_a_batch_reads_only_its_partitions_of_the_rows_and_markers(spark, tmp_path, layout):
+    rows = spark.range(100).withColumn("day", F.col("id") % 10)
+    table = StoredTable(spark, tmp_path, **{layout: ["day"]})
+    table.create(rows)
+    table.upsert(rows.where("id < 50"), ["id", "day"], delete=rows.where("id >= 90"))
+    found = table.rows_like(rows.where("id = 3"))
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", final_plan(found))
+    assert len(filters) >= 3 and all(" = " in each for each in filters)
+    assert sorted(row.id for row in found.collect()) == list(range(3, 90, 10))

@@ -2,15 +2,16 @@
 
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from georollup.operators.upsert import upsert_rows
-from georollup.sources import stored
 from georollup.sources.database_table import DatabaseTable
 from georollup.sources.stored import StoredTable
-from georollup.sources.targets import MissingTableError, TableExistsError, bulk_load
+from georollup.sources.targets import MissingTableError, TableExistsError, bulk_load, write
 from tests.support import assert_rows, frame
 
 PRICES = "id bigint, price double"
@@ -79,27 +80,30 @@ def test_bulk_load_keeps_values_and_refuses_an_existing_table(spark, target):
     assert sorted(map(repr, map(tuple, target.read().collect()))) == sorted(map(repr, rows))
 
 
-def test_a_stopped_upsert_is_invisible_and_the_next_run_finishes_it(spark, tmp_path):
-    table, batch = StoredTable(spark, tmp_path), frame(spark, BATCH[:-1], PRICES)
+@pytest.mark.parametrize("mode, expected", [("upsert", UPSERTED), ("append", OLD + BATCH)])
+def test_a_stop_and_a_retry_equal_one_run(spark, tmp_path, monkeypatch, mode, expected):
+    table, batch = StoredTable(spark, tmp_path), frame(spark, BATCH, PRICES)
     table.create(frame(spark, OLD, PRICES))
-    table.stage_upsert(batch, ["id"])
+    monkeypatch.setattr(table, "_commit", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        write(batch, table, mode, ["id"])
+    assert len(table.obsolete_folders()) == 1 and table.has_staged()
     stopped = table.read()
-    assert table.has_staged()
 
-    StoredTable(spark, tmp_path).upsert(batch, ["id"])
+    write(batch, StoredTable(spark, tmp_path), mode, ["id"])
     assert_rows(stopped, OLD)
-    assert_rows(table.read(), UPSERTED[:-1])
+    assert_rows(table.read(), expected)
     assert not list((tmp_path / "staging").iterdir())
 
 
 def test_an_overtaken_writer_fails_rather_than_losing_rows(spark, tmp_path, monkeypatch):
     slow = StoredTable(spark, tmp_path)
     slow.create(frame(spark, OLD, PRICES))
-    write = slow._write
+    write_files = slow._write
 
     def overtaken(*arguments):
         StoredTable(spark, tmp_path).append(frame(spark, [(7, 7.0)], PRICES))
-        return write(*arguments)
+        return write_files(*arguments)
 
     monkeypatch.setattr(slow, "_write", overtaken)
     with pytest.raises(RuntimeError, match="another writer"):
@@ -107,11 +111,11 @@ def test_an_overtaken_writer_fails_rather_than_losing_rows(spark, tmp_path, monk
     assert_rows(slow.read(), [*OLD, (7, 7.0)])
 
 
-@pytest.mark.parametrize("rewrite_share", [0.0, 1e9], ids=["rewriting", "merging_batches"])
-def test_a_long_series_of_writes(spark, tmp_path, monkeypatch, rewrite_share):
-    monkeypatch.setattr(stored, "MAX_BATCHES", 3)
-    monkeypatch.setattr(stored, "REWRITE_SHARE", rewrite_share)
-    draw, table = random.Random(5), StoredTable(spark, tmp_path)
+@pytest.mark.parametrize("bucket_by", [[], ["id"]], ids=["undivided", "in_buckets"])
+@pytest.mark.parametrize("kept", [0, 1], ids=["rewriting", "merging_batches"])
+def test_a_long_series_of_writes(spark, tmp_path, monkeypatch, kept, bucket_by):
+    draw, table = random.Random(5), StoredTable(spark, tmp_path, bucket_by=bucket_by)
+    monkeypatch.setattr(table, "_first_outgrown", lambda folders: kept if folders[3:] else 3)
     expected = [(key, -1.0) for key in range(20)]
     table.create(frame(spark, expected, PRICES))
     for step in range(8):
@@ -125,9 +129,22 @@ def test_a_long_series_of_writes(spark, tmp_path, monkeypatch, rewrite_share):
             expected = [row for row in expected if row[0] not in replaced]
         expected += rows
     assert_rows(table.read(), expected)
+    if bucket_by:
+        found = table.rows_like(frame(spark, [(3,), (3,), (8,), (None,)], "id int"))
+        assert_rows(found, [row for row in expected if row[0] in (3, 8)])
 
     table.upsert(frame(spark, [(99, -1.0)], PRICES), ["price"])
     assert_rows(table.read(), [row for row in expected if row[1] != -1] + [(99, -1.0)])
     obsolete = {Path(folder).name for folder in table.obsolete_folders()}
     assert obsolete
     assert not any(name in file for name in obsolete for file in table.read().inputFiles())
+
+
+def test_fifty_small_writes_copy_each_row_only_a_few_times(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.create(spark.range(-400_000, 0, 1, 1))
+    for start in range(0, 50_000, 1_000):
+        table.append(spark.range(start, start + 1_000, 1, 1))
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert table.read().distinct().count() == 450_000 and len(table.read().inputFiles()) <= 10
+    assert written - 400_000 <= 4 * 50_000
