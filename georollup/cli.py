@@ -8,6 +8,7 @@ import json
 import logging
 import os
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -86,6 +87,12 @@ def _export(args: argparse.Namespace) -> None:
     StoredTable(_session(), args.table).read().write.parquet(args.result)
 
 
+def _obsolete(args: argparse.Namespace) -> None:
+    """List the folders that a stored table no longer needs, to be removed between runs."""
+    for folder in StoredTable(_session(), args.table).obsolete_folders():
+        print(folder)
+
+
 def _list(_args: argparse.Namespace) -> None:
     """List the jobs."""
     streams = {name: job for name, (job, _) in STREAM_JOBS.items()}
@@ -143,7 +150,10 @@ def _database(args: argparse.Namespace, side: str) -> Database | None:
 
 def _target(args: argparse.Namespace) -> Target:
     database = _database(args, "target")
+    if args.load_folder and not (database and database.engine.load_statement):
+        raise UsageError("--load-folder needs a target that can load files, such as redshift")
     if database:
+        database = replace(database, load_folder=args.load_folder, load_role=args.load_role)
         return DatabaseTable(_session(), database, args.target_table)
     return StoredTable(_session(), args.target)
 
@@ -185,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("table", help="folder of the stored table")
     export.add_argument("result", help="new folder for the Parquet files")
 
+    command(_obsolete).add_argument("table", help="folder of the stored table")
     command(_list)
     return parser
 
@@ -219,4 +230,6 @@ def _add_source_and_target(parser: argparse.ArgumentParser, source_help: str) ->
         )
         group.add_argument(f"--{side}-connections", metavar="COUNT", type=int, default=8)
     parser.add_argument("--target-table", default="place_prices")
+    parser.add_argument("--load-folder", help="folder from which a warehouse loads by itself")
+    parser.add_argument("--load-role", help="role as which the warehouse reads that folder")
     parser.add_argument("--mode", choices=WRITE_MODES, default="create")
