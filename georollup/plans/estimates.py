@@ -6,6 +6,9 @@ shuffle, so even the largest country needs no special care.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,22 +60,45 @@ def approx_quoted_hotels(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_weekly_quote_percentiles(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    replace_days: Sequence[date | str] = (),
 ) -> DataFrame:
     """Weekly price percentiles of every place, merged from stored daily sketches.
 
-    The days in the source replace their rows in the table ``daily_quote_sketches``, so a later
-    run needs only the quotes of new or corrected days.
+    Quotes that are not yet in ``sketched_quotes`` are added there and merged into the table
+    ``daily_quote_sketches``, so a later run may bring any mix of new, late and repeated quotes.
+    Only the ``replace_days`` forget what they had. Both tables number their loads, so a run that
+    is stopped between them is made good by running it again.
     """
-    quotes = distinct_quotes(read_table(spark, source, "rate_quotes"), "place_id", "quoted_at")
-    own = (
-        quotes.where(F.col("price").isNotNull())
-        .groupBy("place_id", F.to_date("quoted_at").alias("quote_day"))
-        .agg(_sketch_of("price"))
+    folder, keys = Output(spark, output), ["place_id", "quote_day"]
+    ledger = folder.table("sketched_quotes", partition_by=["quote_day"])
+    table = folder.table_starting_empty(
+        "daily_quote_sketches",
+        "place_id bigint, quote_day date, sketch binary, load int",
+        partition_by=["quote_day"],
+    )
+    load = F.lit((table.read().agg(F.max("load")).first()[0] or 0) + 1)
+    quotes = materialize(
+        distinct_quotes(read_table(spark, source, "rate_quotes"), "place_id", "quoted_at")
+        .withColumns({"quote_day": F.to_date("quoted_at"), "load": load})
+        .drop("quoted_at")
+        .dropna()
     )
-    daily = under_ancestors(own, read_closure(spark, source)).groupBy("place_id", "quote_day")
-    table = Output(spark, output).table("daily_quote_sketches")
-    table.merge(daily.agg(_merged_sketch()), ["quote_day"])
+    days = F.lit(list(replace_days)).cast("array<date>")
+    replaced = F.array_contains(days, F.col("quote_day"))
+    if replace_days:
+        each_day = spark.range(1).select(F.explode(days).alias("quote_day"))
+        ledger.merge(quotes.where(replaced), ["quote_day"], delete=each_day)
+    ledger.append_new(quotes, "quote_id")
+
+    own = ledger.read().where(F.col("load") == load).groupBy(*keys).agg(_sketch_of("price"))
+    added = materialize(under_ancestors(own, read_closure(spark, source)))
+    earlier = table.rows_like(added).where(~replaced).join(added, keys, "left_semi")
+    merged = added.unionByName(earlier.drop("load")).groupBy(*keys).agg(_merged_sketch())
+    table.upsert(merged.withColumn("load", load), keys, delete=table.read().where(replaced))
     return weekly_percentiles(table.read())
 
 

@@ -27,7 +27,8 @@ def monthly_place_prices(
 ) -> DataFrame:
     """Seasonal prices: the median of the latest quotes under each place, per month of stay.
 
-    Upserts the table ``monthly_place_prices`` by place and month.
+    Upserts the table ``monthly_place_prices`` by place and month, and deletes the rows that no
+    longer have a quote.
     """
     night, order = ["hotel_id", "stay_date"], ["quoted_at", "quote_id"]
     quotes = (
@@ -42,6 +43,5 @@ def monthly_place_prices(
         F.col("priced_count").alias("quote_count"),
         without_placeholder("median").alias("median_price"),
     )
-    table = Output(spark, output).table("monthly_place_prices")
-    table.merge(prices, ["place_id", "stay_month"])
-    return table.read()
+    keys = ["place_id", "stay_month"]
+    return Output(spark, output).publish_by_key("monthly_place_prices", prices, keys)

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -61,12 +62,24 @@ def test_quoted_hotels(spark, source):
     assert_rows(estimates.approx_quoted_hotels(spark, doubled), found)
 
 
-def test_weekly_percentiles(spark, source, tmp_path):
+@pytest.mark.parametrize("in_parts", [False, True], ids=["at_once", "late_repeated_and_stopped"])
+def test_weekly_percentiles(spark, source, tmp_path, monkeypatch, in_parts):
+    tables = {name: read_table(spark, source, name) for name in ("places", "rate_quotes")}
+
+    def load(condition):
+        part = {**tables, "rate_quotes": tables["rate_quotes"].where(condition)}
+        return estimates.approx_weekly_quote_percentiles(spark, part, str(tmp_path))
+
+    if in_parts:
+        load("day(received_at) < 14")
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(StoredTable, "upsert", Mock(side_effect=InterruptedError))
+            load("quote_id % 2 = 0")
+    weekly = load("day(received_at) >= 12" if in_parts else "true")
     pooled = f"""WITH {CLOSURE}, {QUOTES}
         SELECT parent_place_id, CAST(date_trunc('week', quoted_at) AS DATE), list(price)
         FROM closure JOIN quotes USING (place_id) WHERE price IS NOT NULL GROUP BY 1, 2"""
     expected = {(place, week): prices for place, week, prices in sql_rows(source, pooled)}
-    weekly = estimates.approx_weekly_quote_percentiles(spark, source, str(tmp_path))
     for place, week, count, *percentiles in weekly.collect():
         prices = expected.pop((place, week))
         assert count == len(prices) and percentiles == sorted(percentiles)
@@ -77,6 +90,18 @@ def test_weekly_percentiles(spark, source, tmp_path):
     assert sketches.selectExpr("max(length(sketch))").first()[0] < 16_000
 
 
+def test_only_a_named_day_forgets_its_quotes(spark, tmp_path):
+    def load(name, prices, **options):
+        quotes = [(h, 1, 1, NIGHT, price, None, None, at(h), at(99)) for h, price in prices.items()]
+        source = write_tables(tmp_path / name, places=[(1, "/1/")], rate_quotes=quotes)
+        weekly = estimates.approx_weekly_quote_percentiles(spark, source, str(tmp_path), **options)
+        return weekly.select("quote_count", "p10_price", "p90_price")
+
+    assert_rows(load("first", {1: "10", 2: "20", 25: "30"}), [(3, 10.0, 30.0)])
+    corrected = load("corrected", {1: "15", 26: "40"}, replace_days=[at(1).date()])
+    assert_rows(corrected, [(3, 15.0, 40.0)])
+
+
 def test_wide_circles(spark, source):
     around = f"""WITH {POINTS},
         centres AS (FROM points QUALIFY

@@ -5,12 +5,12 @@ from datetime import date
 
 import pytest
 
-from georollup.plans import history, merges, merges_sql, warehouse, warehouse_sql
+from georollup.plans import enrich, history, merges, merges_sql, quotes, warehouse, warehouse_sql
 from georollup.plans.enrich_sql import PLACE_PRICES
 from georollup.plans.shared_sql import MERGED_HOTELS, MERGED_PLACES, on_tables
 from georollup.plans.stages_sql import ANCESTOR_CLOSURE
 from georollup.sources.stored import StoredTable
-from tests.odd_rows import HOTEL_CHANGES, ODD_ROWS, PLACE_CHANGES
+from tests.odd_rows import HOTEL_CHANGES, NIGHT, ODD_ROWS, PLACE_CHANGES, at
 from tests.support import assert_matches_sql, assert_rows, write_tables
 
 
@@ -96,3 +96,21 @@ def test_rerunning_a_week_replaces_only_that_week(spark, source, tmp_path):
     assert_rows(after, [row for row in before if row.week_start != week] + [(week, -4, 1, 100.0)])
     with pytest.raises(ValueError, match="Monday"):
         history.weekly_price_backfill(spark, source, output, weeks=[date(2025, 3, 11)])
+
+
+@pytest.mark.parametrize(
+    "job, remaining",
+    [
+        (enrich.enrich_places_by_stars, (1, 3, 80.0, False)),
+        (quotes.monthly_place_prices, (1, NIGHT.replace(day=1), 1, 80.0)),
+    ],
+    ids=["by_stars", "monthly"],
+)
+def test_a_second_run_removes_the_prices_that_are_gone(spark, tmp_path, job, remaining):
+    places, hotels = [(1, "/1/"), (2, "/2/")], [(1, 1, 80.0, 3), (2, 2, 500.0, 5)]
+    offers = [(n, n, n, NIGHT, str(price), None, None, at(1), at(1)) for n, _, price, _ in hotels]
+    first = write_tables(tmp_path / "first", places=places, hotels=hotels, rate_quotes=offers)
+    del hotels[1], offers[1]
+    later = write_tables(tmp_path / "later", places=places, hotels=hotels, rate_quotes=offers)
+    assert job(spark, first, str(tmp_path)).count() == 2
+    assert_rows(job(spark, later, str(tmp_path)), [remaining])
