@@ -4,20 +4,23 @@ The logarithm of a price is the sum of two parts. A ridge regression learns what
 as stars are worth. What it leaves unexplained is averaged over areas from the widest to the
 narrowest, and each area's mean is pulled toward the estimate so far. So a city with thousands of
 prices speaks for itself, while a hamlet with one mostly follows its region.
+
+The model is a table with a row for each attribute value and each area, of which there may be any
+number.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import math
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from georollup.operators.quantiles import exact_quantiles
+from georollup.operators.skew import spread_join
 from georollup.scratch import materialize
 from georollup.sources.files import SharedPath
 
@@ -25,10 +28,12 @@ log = logging.getLogger(__name__)
 
 #: How many prices an area needs to count as much as the wider areas around it.
 PRIOR_WEIGHT = 3.0
+#: A price this many times above or below the median of its peers is taken for a slip.
+OUTLIER_FACTOR = 20.0
+MIN_PEERS = 3
 
 _RIDGE_PENALTY = 5.0
-_MAX_ATTRIBUTE_VALUES = 1_024
-_CLIP_DEVIATIONS = 3.0
+_SWEEPS = 2
 
 
 def shrunk_mean(total: Column, count: Column, prior: Column) -> Column:
@@ -36,12 +41,30 @@ def shrunk_mean(total: Column, count: Column, prior: Column) -> Column:
     return F.coalesce((total + PRIOR_WEIGHT * prior) / (count + PRIOR_WEIGHT), prior)
 
 
-def with_clipped_log(rows: DataFrame, price: str) -> DataFrame:
-    """Add ``log_price``, clipped so that amounts entered in cents cannot drag a mean along."""
-    logarithm = F.log(price)
-    mean, deviation = rows.agg(F.avg(logarithm), F.stddev_pop(logarithm)).fillna(0.0).first()
-    low, high = mean - _CLIP_DEVIATIONS * deviation, mean + _CLIP_DEVIATIONS * deviation
-    return rows.withColumn("log_price", F.least(F.greatest(logarithm, F.lit(low)), F.lit(high)))
+def with_log_price(rows: DataFrame, price: str, groups: Sequence[Column | str]) -> DataFrame:
+    """Add ``log_price``, in which an amount entered in cents gives way to its peers' median.
+
+    ``groups`` are nullable ids, widest first. A row's peers are the narrowest of its groups with
+    enough prices, so a resort is judged by itself however cheap its country is.
+    """
+    rows = materialize(rows.withColumn("_groups", F.array(*groups).cast("array<bigint>")))
+    counted = rows.groupBy("_groups", F.col(price).alias("price")).agg(F.count("*").alias("weight"))
+    group = F.explode(F.transform("_groups", _numbered)).alias("_group")
+    members = counted.select(group, "price", "weight").where(F.col("_group.value").isNotNull())
+    medians = exact_quantiles(members, ["_group"]).where(F.col("priced_count") >= MIN_PEERS)
+    candidates = materialize(rows.select("_groups").distinct().select("*", group))
+    usual = (
+        spread_join(candidates, medians.select("_group", "median"), "_group")
+        .where(F.col("median").isNotNull())
+        .groupBy("_groups")
+        .agg(F.log(F.max_by("median", "_group.level")).alias("_usual"))
+    )
+    slip = F.abs(F.log(price) - F.col("_usual")) > math.log(OUTLIER_FACTOR)
+    return (
+        spread_join(rows, materialize(usual), "_groups")
+        .withColumn("log_price", F.when(slip, F.col("_usual")).otherwise(F.log(price)))
+        .drop("_groups", "_usual")
+    )
 
 
 def train_price_model(
@@ -53,64 +76,87 @@ def train_price_model(
         attributes: categorical columns; null is a value of its own.
         areas: id columns of the areas that an example lies in, widest first; null if unknown.
     """
-    examples = with_clipped_log(examples, "label_price").withColumn("tokens", _tokens(attributes))
-    regression = _fit_attributes(examples)
-    regression.save(f"{path}/attributes")
-    if areas:
-        residual = (F.col("log_price") - F.col("prediction")).alias("residual")
-        sums = (
-            regression.transform(examples)
-            .select(residual, F.array(*areas).cast("array<bigint>").alias("areas"))
-            .select("residual", F.posexplode("areas").alias("level", "area"))
-            .where(F.col("area").isNotNull())
-            .groupBy("level", "area")
-            .agg(F.sum("residual").alias("total"), F.count("*").alias("count"))
-        )
-        sums.write.partitionBy("level").parquet(f"{path}/areas")
-    columns = json.dumps({"attributes": list(attributes), "areas": list(areas)})
-    SharedPath(examples.sparkSession, f"{path}/columns.json").write_text(columns)
+    examples = examples.select(
+        "label_price", _terms(attributes).alias("kind"), _terms(areas).alias("where"), *areas
+    )
+    examples = materialize(with_log_price(examples, "label_price", [F.xxhash64("kind"), *areas]))
+    mean = examples.agg(F.avg("log_price")).first()[0]
+    if mean is None:
+        log.warning("there is no price to learn from; every prediction will be 1")
+    examples = examples.withColumn("log_price", F.col("log_price") - (mean or 0.0))
+
+    kinds = _fit_attributes(examples, len(attributes))
+    effects = kinds.select(F.inline(F.arrays_zip("kind", "effects"))).toDF("term", "effect")
+    explained = kinds.select("kind", _sum_of(F.col("effects")).alias("explained"))
+    known = [F.when(F.col(area).isNotNull(), F.col("where")[n]) for n, area in enumerate(areas)]
+    each_area = F.explode(F.array_compact(F.array(*known).cast("array<string>")))
+    sums = (
+        spread_join(examples, explained, "kind")
+        .withColumn("term", each_area)
+        .groupBy("term")
+        .agg(F.sum(F.col("log_price") - F.col("explained")).alias("total"), F.count("*").alias("n"))
+    )
+    effects.distinct().unionByName(sums, allowMissingColumns=True).write.parquet(f"{path}/terms")
+    summary = {"attributes": list(attributes), "areas": list(areas), "mean": mean or 0.0}
+    SharedPath(examples.sparkSession, f"{path}/model.json").write_text(json.dumps(summary))
 
 
 def predict_prices(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    """Add the ``predicted_price`` of the saved model, which is positive for any input."""
-    columns = json.loads(SharedPath(spark, f"{path}/columns.json").read_text())
-    regression = PipelineModel.load(f"{path}/attributes")
-    scored = regression.transform(rows.withColumn("tokens", _tokens(columns["attributes"])))
-    scored = scored.withColumn("effect", F.lit(0.0))
-    for level, area in enumerate(columns["areas"]):
-        sums = (
-            spark.read.schema("area bigint, total double, count bigint, level int")
-            .parquet(f"{path}/areas")
-            .where(F.col("level") == level)
-            .select(F.col("area").alias(area), "total", "count")
-        )
-        scored = (
-            scored.join(sums, area, "left")
-            .withColumn("effect", shrunk_mean(F.col("total"), F.col("count"), F.col("effect")))
-            .drop("total", "count")
-        )
+    """Add the ``predicted_price`` of the saved model, which is positive for any input.
+
+    ``rows`` is read more than once, so it should be stored or cheap to compute.
+    """
+    model = json.loads(SharedPath(spark, f"{path}/model.json").read_text())
+    cases = rows.withColumn("_terms", _terms([*model["attributes"], *model["areas"]]))
+    each_term = F.posexplode("_terms").alias("at", "term")
+    terms = materialize(cases.select("_terms").distinct().select("*", each_term))
+    found = spread_join(terms, spark.read.parquet(f"{path}/terms"), "term")
+    # A case has one term for each attribute and area, which bounds the list.
+    steps = F.sort_array(F.collect_list(F.struct("at", "effect", "total", "n")))
+    local = F.aggregate(steps, F.lit(0.0), lambda prior, s: shrunk_mean(s["total"], s["n"], prior))
     # Sums differ in their last digits with the order of the rows; predictions should not.
-    log_price = F.rint((F.col("prediction") + F.col("effect")) * 1e6) / 1e6
-    return scored.select(*rows.columns, F.exp(log_price).alias("predicted_price"))
+    log_price = F.rint((model["mean"] + _sum_of(steps["effect"]) + local) * 1e6) / 1e6
+    predicted = found.groupBy("_terms").agg(F.exp(log_price).alias("predicted_price"))
+    return spread_join(cases, predicted, "_terms").select(*rows.columns, "predicted_price")
 
 
-def _tokens(attributes: Sequence[str]) -> Column:
-    """One token per attribute: ``name=value``, or the bare name for null."""
-    return F.array(*[F.concat_ws("=", F.lit(n), F.col(n).cast("string")) for n in attributes])
+def _numbered(value: Column, level: Column) -> Column:
+    return F.struct(level.alias("level"), value.alias("value"))
 
 
-def _fit_attributes(examples: DataFrame) -> PipelineModel:
-    # Least squares needs only the mean and the count of each combination of attributes.
-    summary = [F.avg("log_price").alias("label"), F.count("*").alias("count")]
-    groups = materialize(examples.groupBy("tokens").agg(*summary))
-    size = groups.agg(F.sum("count")).first()[0]
-    if not size:
-        log.warning("there is no price to learn from; every prediction will be 1")
-        groups, size = examples.sparkSession.createDataFrame([([""], 0.0, 1)], groups.schema), 1
-    encoder = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=_MAX_ATTRIBUTE_VALUES
+def _terms(columns: Sequence[str]) -> Column:
+    """One term for each column: ``name=value``, or the bare name for null."""
+    terms = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in columns]
+    return F.array(*terms).cast("array<string>")
+
+
+def _sum_of(numbers: Column) -> Column:
+    return F.aggregate(F.array_compact(numbers), F.lit(0.0), lambda total, each: total + each)
+
+
+def _fit_attributes(examples: DataFrame, attributes: int) -> DataFrame:
+    """Each ``kind``, a combination of attribute values, with the ``effects`` of those values.
+
+    This is backfitting: each attribute in turn takes what the others leave unexplained. Those with
+    few values go first, so that a new type inherits the effect of its category.
+    """
+    kinds = materialize(
+        examples.groupBy("kind")
+        .agg(F.sum("log_price").alias("total"), F.count("*").alias("n"))
+        .withColumn("effects", F.array_repeat(F.lit(0.0), attributes))
     )
-    ridge = LinearRegression(
-        weightCol="count", regParam=_RIDGE_PENALTY / size, standardization=False, solver="normal"
+    values = kinds.select(F.posexplode("kind")).distinct().groupBy("pos").count().collect()
+    for place, _ in sorted(values, key=lambda row: row[::-1]) * _SWEEPS:
+        kinds = materialize(_refitted(kinds, place))
+    return kinds
+
+
+def _refitted(kinds: DataFrame, place: int) -> DataFrame:
+    effects = F.col("effects")
+    left_over = F.col("total") - F.col("n") * (_sum_of(effects) - effects[place])
+    by_value = kinds.withColumn("term", F.col("kind")[place])
+    fitted = by_value.groupBy("term").agg(
+        (F.sum(left_over) / (F.sum("n") + _RIDGE_PENALTY)).alias("effect")
     )
-    return Pipeline(stages=[encoder, ridge]).fit(groups)
+    new = F.transform(effects, lambda old, n: F.when(n == place, F.col("effect")).otherwise(old))
+    return spread_join(by_value, fitted, "term").withColumn("effects", new).select(*kinds.columns)

@@ -12,7 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georollup.functions import geo
-from georollup.learning.price_model import shrunk_mean, with_clipped_log
+from georollup.learning.predictions import HELD_OUT_EVERY
+from georollup.learning.price_model import shrunk_mean, with_log_price
+from georollup.operators.circles import circle_medians
+from georollup.operators.pricing import FILL_RADIUS_KM
+from georollup.operators.skew import spread_join
 from georollup.plans.inputs import read_coordinates, read_hotels
 from georollup.scratch import materialize
 from georollup.sources.output import Output
@@ -25,6 +29,10 @@ MIN_VARIANCE_RATIO = 6.0
 
 _CELL = ["level", "cell_row", "cell_column"]
 _WORLD_DEGREES = 360.0
+#: The map has 4^8 cells of this level, and each of them as many of the finest.
+_MIDDLE_LEVEL = 8
+#: The cells, from 2,500 km down to 600 m, whose hotels are a price's peers.
+_PEER_LEVELS = (4, 8, 12, 14, FINEST_LEVEL)
 
 
 def learn_price_zones(
@@ -34,6 +42,8 @@ def learn_price_zones(
 
     A hotel without usable coordinates counts at its place's. A place without them has no zone.
     The model goes to the table ``price_zones``, and :func:`assign_zones` applies it to any point.
+    A trial without a fifth of the hotels adds their error, and that of the median of a 10 km
+    circle, to the table ``model_errors``.
     """
     places = materialize(
         read_coordinates(spark, source)
@@ -41,17 +51,36 @@ def learn_price_zones(
         .groupBy("place_id")
         .agg(F.min(geo.usable_point()).alias("point"))
     )
+    hotels = read_hotels(spark, source, "hotel_id", "latitude", "longitude")
     hotels = materialize(
-        read_hotels(spark, source, "latitude", "longitude")
+        spread_join(hotels, places, "place_id")
         .where(F.col("nightly_price") > 0)
-        .join(places, "place_id", "left")
-        .select("nightly_price", F.coalesce(geo.usable_point(), "point").alias("point"))
+        .select("hotel_id", "nightly_price", F.coalesce(geo.usable_point(), "point").alias("point"))
         .where(F.col("point").isNotNull())
     )
-    model = Output(spark, output).publish("price_zones", fit_zones(hotels, min_hotels))
+    folder = Output(spark, output)
+    folder.table("model_errors").append(held_out_errors(hotels, min_hotels))
+    model = folder.publish("price_zones", fit_zones(hotels, min_hotels))
     return assign_zones(places, "place_id", model)
 
 
+def held_out_errors(hotels: DataFrame, min_hotels: int) -> DataFrame:
+    """The mean absolute log errors of zones and circles, on the held-out hotels that both price."""
+    held_out = (F.col("hotel_id") % HELD_OUT_EVERY).eqNullSafe(0)
+    train, cheapest = hotels.where(~held_out), F.min(F.struct("nightly_price", "point"))
+    test = hotels.where(held_out).groupBy("hotel_id").agg(cheapest.alias("row"))
+    test = materialize(test.select("hotel_id", "row.*"))
+    zones = assign_zones(test, "hotel_id", materialize(fit_zones(train, min_hotels)))
+    prices = train.select("point", F.col("nightly_price").alias("price"))
+    circles = circle_medians(test, prices, ["hotel_id"], FILL_RADIUS_KM)
+    errors = [
+        F.avg(F.abs(F.log(F.col(guess) / F.col("nightly_price")))).alias(name)
+        for name, guess in (("error", "zone_price"), ("circle_error", "median"))
+    ]
+    both = test.join(zones, "hotel_id").join(circles, "hotel_id")
+    return both.agg(F.count("*").alias("test_count"), *errors)
+
+
 def fit_zones(hotels: DataFrame, min_hotels: int) -> DataFrame:
     """The cells of the tree that hold hotels, with their sums and whether they are ``divided``.
 
@@ -60,8 +89,13 @@ def fit_zones(hotels: DataFrame, min_hotels: int) -> DataFrame:
     """
     value, count, total = F.col("log_price"), F.col("hotel_count"), F.col("log_total")
     sums = [F.sum(name).alias(name) for name in ("hotel_count", "log_total", "log_squares")]
+    _, row, column = _finest_cell()
+    peers = [
+        _coarser(row, FINEST_LEVEL - level) * 2**level + _coarser(column, FINEST_LEVEL - level)
+        for level in _PEER_LEVELS
+    ]
     finest = (
-        with_clipped_log(hotels, "nightly_price")
+        with_log_price(hotels, "nightly_price", peers)
         .select(
             *_finest_cell(),
             F.lit(1).alias("hotel_count"),
@@ -98,14 +132,17 @@ def assign_zones(rows: DataFrame, key: str, model: DataFrame) -> DataFrame:
 
     The price is a geometric mean, pulled toward the enclosing cells where the zone has few hotels.
     """
-    located = rows.where(F.col("point").isNotNull()).select(key, *_finest_cell())
-    # A point lies in one cell per level, which bounds the list.
-    cell = F.struct("level", "divided", "hotel_count", "log_total")
-    descents = (
-        _with_enclosing_cells(located)
-        .join(model, _CELL)
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(cell)).alias("descent"))
+    rows = rows.withColumn("finest", F.when(F.col("point").isNotNull(), F.struct(*_finest_cell())))
+    # Wide cells are looked up for each middle cell, and narrow ones for each finest cell. So no
+    # cell of the model meets more than 4^8 rows, and at most as many are broadcast.
+    above = _cell_above(FINEST_LEVEL - _MIDDLE_LEVEL)
+    middle = F.struct(*[index.alias(name) for name, index in above.items()]).alias("middle")
+    cells = rows.select("finest").dropna().distinct().select("finest", "finest.*")
+    cells = materialize(cells.select("finest", middle))
+    wide = _steps_down(cells.select("middle").distinct(), "middle", 0, model)
+    narrow = _steps_down(cells, "finest", _MIDDLE_LEVEL + 1, model)
+    descents = narrow.join(F.broadcast(wide.withColumnRenamed("steps", "wide")), "middle").select(
+        "finest", F.concat("wide", "steps").alias("descent")
     )
     world, last = F.get("descent", 0), F.try_element_at("descent", F.lit(-1))
     log_price = F.aggregate(
@@ -117,7 +154,7 @@ def assign_zones(rows: DataFrame, key: str, model: DataFrame) -> DataFrame:
     level = last["level"] + last["divided"].cast("int")
     _, row, column = _finest_cell()
     parts = [level, _coarser(row, FINEST_LEVEL - level), _coarser(column, FINEST_LEVEL - level)]
-    return rows.join(descents, key, "left").select(
+    return spread_join(rows, descents, "finest").select(
         key,
         F.when(level.isNotNull(), F.format_string("%d/%d/%d", *parts)).alias("zone_id"),
         (geo.EARTH_RADIUS_KM * F.radians(_WORLD_DEGREES / 2**level)).alias("zone_height_km"),
@@ -126,6 +163,18 @@ def assign_zones(rows: DataFrame, key: str, model: DataFrame) -> DataFrame:
     )
 
 
+def _steps_down(cells: DataFrame, cell: str, top_level: int, model: DataFrame) -> DataFrame:
+    """Add as ``steps`` the model's cells from ``top_level`` down to ``cell``, one a level."""
+    step = F.struct("level", "divided", "hotel_count", "log_total")
+    steps = F.sort_array(F.collect_list(F.when(F.col("divided").isNotNull(), step)))
+    return (
+        _with_enclosing_cells(cells.select("*", f"{cell}.*"), top_level)
+        .join(model, _CELL, "left")
+        .groupBy(*cells.columns)
+        .agg(steps.alias("steps"))
+    )
+
+
 def _finest_cell() -> list[Column]:
     steps = 2**FINEST_LEVEL
 
@@ -151,7 +200,7 @@ def _cell_above(levels: Column | int) -> dict[str, Column]:
     }
 
 
-def _with_enclosing_cells(cells: DataFrame) -> DataFrame:
-    """Repeat each row for its own cell and for every cell above it."""
-    climbs = cells.withColumn("_up", F.explode(F.sequence(F.lit(0), "level")))
+def _with_enclosing_cells(cells: DataFrame, top_level: int = 0) -> DataFrame:
+    """Repeat each row for its own cell and for every cell above it, up to ``top_level``."""
+    climbs = cells.withColumn("_up", F.explode(F.sequence(F.lit(0), F.col("level") - top_level)))
     return climbs.withColumns(_cell_above(F.col("_up"))).drop("_up")

@@ -74,6 +74,37 @@ def test_next_to_nothing_to_learn_from(spark, tmp_path, hotels, price):
     assert rows and all(row.predicted_price == pytest.approx(price, rel=1e-5) for row in rows)
 
 
+@pytest.mark.parametrize(
+    "job", [predictions.learn_price_from_attributes, predictions.learn_price_from_location]
+)
+def test_any_number_of_types_is_told_apart_without_the_held_out_labels(spark, tmp_path, job):
+    # Each of 1,500 types has eight training places, and two held-out ones with the other price.
+    places = [(n, f"/{n}/", None, None, f"type {n // 10}") for n in range(15_000)]
+    hotels = [(n, n, 300.0 if (n // 10 % 2 == 0) == (n % 5 > 0) else 30.0) for n in range(15_000)]
+    rows = job(spark, write_tables(tmp_path, places=places, hotels=hotels)).collect()
+    if job is predictions.learn_price_from_location:
+        rows = [row for row in rows if row.role == "test"]
+    predicted = {(row.place_id // 10 % 2, row.predicted_price) for row in rows}
+    (_, dear), (_, cheap) = sorted(predicted)
+    assert cheap < 50 and dear > 180
+
+
+def test_a_resort_keeps_its_price_and_an_amount_in_cents_counts_for_nothing(spark, tmp_path):
+    draw = random.Random(9)
+    places = [(1, "/1/", 10.0, 10.0), (2, "/2/", 10.5, 10.5)]
+    hotels = [(n, 1, 100 * draw.lognormvariate(0, 0.1)) for n in range(10_000)]
+    hotels += [(n, 2, 2_000.0 if n % 9 else 200_000.0) for n in range(10_000, 10_100)]
+    source = write_tables(tmp_path, places=places, hotels=hotels)
+
+    zones = learn_price_zones(spark, source, str(tmp_path)).select("place_id", "zone_price")
+    assert dict(zones.collect()) == pytest.approx({1: 100, 2: 2_000}, rel=0.1)
+    report = StoredTable(spark, tmp_path / "model_errors").read().first()
+    assert report.test_count == 2_020
+    assert report.error == pytest.approx(report.circle_error, rel=0.05)
+    resort = predictions.learn_missing_hotel_prices(spark, source).where("hotel_id = 10000").first()
+    assert resort.predicted_price == pytest.approx(2_000, rel=0.02)
+
+
 def spread_of(groups):
     return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
