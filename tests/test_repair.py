@@ -1,3 +1,6 @@
+from collections import defaultdict
+from itertools import accumulate, islice
+
 from georollup.operators.walks import walk_to_top
 from georollup.plans.repair import repair_hierarchy
 from georollup.plans.shared_sql import CLOSURE
@@ -71,5 +74,16 @@ def test_no_place_is_lost_and_sound_paths_stay(spark, sample):
     ids = f"""WITH {CLOSURE} SELECT parent_place_id FROM closure
         UNION SELECT place_id FROM places WHERE place_id IS NOT NULL"""
     assert {row[0] for row in sql_rows(sample, ids)} <= paths.keys()
-    listed = sql_rows(sample, "SELECT place_id, navigation_path FROM places WHERE place_id >= 0")
-    assert sum(paths[place] == path for place, path in listed) > 0.9 * len(listed)
+    listed = defaultdict(set)
+    for place, path in sql_rows(sample, "SELECT place_id, navigation_path FROM places"):
+        listed[place].add(path)
+
+    def is_sound(place, path):
+        """Whether it ends in the place, and each of its ids has that much of it as only path."""
+        ids = [int(part) for part in path.split("/") if part]
+        starts = accumulate(ids, lambda start, step: f"{start}{step}/", initial="/")
+        own_paths = zip(ids, islice(starts, 1, None))
+        return ids[-1:] == [place] and all(listed.get(step) == {own} for step, own in own_paths)
+
+    sound = {place: path for place, own in listed.items() for path in own if is_sound(place, path)}
+    assert len(sound) > 0.8 * len(listed) and sound.items() <= paths.items()
