@@ -36,6 +36,7 @@ def plan_mix(
     budget_share: float = 1.0,
     max_repeats: float = MAX_REPEATS,
     seed: int = 0,
+    attempts: int = 32,
 ) -> DataFrame:
     """Add ``size``, the ``source_size`` and ``target`` of the source, and the ``copies`` to emit.
 
@@ -45,29 +46,29 @@ def plan_mix(
 
     With a rate of target over source size, a document gets the whole part as copies, and one more
     with the probability of the fraction. Rows of equal id, source and size get the same draw.
+    Chance can leave a small source far from its target, so each source takes the best of
+    ``attempts`` seeds. With 1, a document's draw does not depend on any other document.
+
     The null source is a source like any other and sorts last. A source without weight or without
     size has the target 0 and no copies.
     """
-    if budget_share < 0 or max_repeats < 0:
-        raise ValueError("the budget and the repeats cannot be negative")
+    if budget_share < 0 or max_repeats < 0 or attempts < 1:
+        raise ValueError("the budget and the repeats cannot be negative, nor the attempts zero")
     size = word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
     rows = pack(docs, key=F.struct("source"), size=size)
-    sources = rows.groupBy("key").agg(
+    rows = rows.withColumn("hashed", F.xxhash64(F.lit(seed), "doc.doc_id", "key", "size"))
+    sizes = materialize(rows.drop("doc"))
+    sources = sizes.groupBy("key").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("occurrences")
     )
     targets = _with_targets(_weighted(materialize(sources), weights), budget_share, max_repeats)
-    table = targets.select("key", "occurrences", F.struct("source_size", "target").alias("value"))
-
-    hashed = F.xxhash64(F.lit(seed), "doc.doc_id", "key", "size")
-    draw = F.shiftrightunsigned(hashed, 11) / float(1 << 53)
-    source_size, target = F.col("value.source_size"), F.col("value.target")
-    rate = F.coalesce(F.try_divide(target, source_size), F.lit(0.0))
+    chosen = targets.join(_best_attempts(_with_source(sizes, targets), attempts), "key")
     return unpack(
-        look_up(rows, table, salt=hashed),
+        _with_source(rows, chosen),
         size=F.col("size"),
-        source_size=source_size,
-        target=target,
-        copies=F.floor(rate) + (draw < rate - F.floor(rate)).cast("long"),
+        source_size=F.col("value.source_size"),
+        target=F.col("value.target"),
+        copies=_copies(F.col("value.attempt")),
     )
 
 
@@ -77,6 +78,29 @@ def emit_copies(planned: DataFrame) -> DataFrame:
     return unpack(rows.select("doc", F.explode("copies")))
 
 
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    value = F.struct(*sources.drop("key", "occurrences").columns).alias("value")
+    return look_up(rows, sources.select("key", "occurrences", value), salt=F.col("hashed"))
+
+
+def _copies(attempt: Column) -> Column:
+    rate = F.coalesce(F.try_divide("value.target", "value.source_size"), F.lit(0.0))
+    draw = F.shiftrightunsigned(F.xxhash64("hashed", attempt), 11) / float(1 << 53)
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
+def _best_attempts(rows: DataFrame, attempts: int) -> DataFrame:
+    """For each source, the first ``attempt`` whose copies come nearest to the target."""
+    miss = F.abs(F.sum(F.col("size") * _copies(F.col("attempt"))) - F.max("value.target"))
+    return (
+        rows.withColumn("attempt", F.explode(F.sequence(F.lit(1), F.lit(attempts))))
+        .groupBy("key", "attempt")
+        .agg(miss.alias("miss"))
+        .groupBy("key")
+        .agg(F.min_by("attempt", F.struct("miss", "attempt")).alias("attempt"))
+    )
+
+
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not all(0 <= value < math.inf for value in values):

@@ -53,7 +53,7 @@ def test_the_mix_comes_near_its_targets_and_depends_only_on_the_seed(spark):
     docs = spark.range(12_000).selectExpr("id AS doc_id", "string(id % 3) AS source")
 
     def copies(rows, seed):
-        mix = emit_copies(plan_mix(rows, size=F.lit(1), budget_share=0.8, seed=seed))
+        mix = emit_copies(plan_mix(rows, size=F.lit(1), budget_share=0.8, seed=seed, attempts=1))
         return Counter((row.source, row.doc_id) for row in mix.collect())
 
     first = copies(docs, seed=0)
@@ -62,6 +62,13 @@ def test_the_mix_comes_near_its_targets_and_depends_only_on_the_seed(spark):
     assert first == copies(docs.repartition(5), seed=0) != copies(docs, seed=1)
 
 
+def test_small_sources_of_unequal_documents_come_near_their_targets_too(spark, data_dir):
+    mix = source_mix(spark, str(data_dir / "sf0.01"))
+    shares = mix.groupBy("source").agg(F.sum("taken") / F.max("target")).collect()
+    assert all(0.9 < share < 1.1 for _, share in shares)
+    assert_rows(source_mix(spark, str(data_dir / "sf0.01")), mix.collect())
+
+
 @pytest.mark.parametrize("weights", [[], [1, -1], {"a": math.nan}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weights"):
