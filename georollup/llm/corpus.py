@@ -22,7 +22,7 @@ def read_labels(spark: SparkSession, source: str) -> DataFrame:
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def words_of(text: Column, pattern: str = WORD) -> Column:

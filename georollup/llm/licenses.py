@@ -1,6 +1,6 @@
-"""Finding license notices by an exact set-similarity join of sentences and templates.
+"""Finding license notices by an exact set-similarity join of text blocks and templates.
 
-A sentence matches a template if it holds at least a given share of the template's distinct words.
+A block, by default a sentence, matches a template if it holds a given share of its distinct words.
 The join follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008),
 with words ordered by their frequency in the whole corpus. Its filters lose no match.
 """
@@ -32,13 +32,17 @@ _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def find_notices(
-    docs: DataFrame, templates: Wordings = TEMPLATES, min_containment: float = MIN_CONTAINMENT
+    docs: DataFrame,
+    templates: Wordings = TEMPLATES,
+    min_containment: float = MIN_CONTAINMENT,
+    block_end: str = SENTENCE_END,
 ) -> DataFrame:
-    """One row for each match: ``doc_id``, ``sentence``, ``template``, ``label``, ``containment``.
+    """One row for each match: ``doc_id``, ``block``, ``template``, ``label``, ``containment``.
 
-    Sentences and templates are numbered from 0. A sentence may match several templates.
+    Blocks and templates are numbered from 0. A block may match several templates. For templates of
+    several sentences, let the pattern ``block_end`` cut longer blocks, such as paragraphs.
     """
-    return _matches(_scan(docs, templates, ()), templates, min_containment).drop("row")
+    return _matches(_scan(docs, templates, (), block_end), templates, min_containment).drop("row")
 
 
 def scan_licenses(
@@ -46,6 +50,7 @@ def scan_licenses(
     phrases: Wordings = PHRASES,
     templates: Wordings = TEMPLATES,
     min_containment: float = MIN_CONTAINMENT,
+    block_end: str = SENTENCE_END,
 ) -> DataFrame:
     """The licenses that each document names, by its ``doc_id``.
 
@@ -55,7 +60,7 @@ def scan_licenses(
     template matches; both are sorted and joined by commas. ``score`` is 1 with a phrase, else the
     best containment of a match. Without either, as in a null text, labels are empty and it is 0.
     """
-    scanned = _scan(docs, templates, phrases)
+    scanned = _scan(docs, templates, phrases, block_end)
     matched = _matches(scanned, templates, min_containment).groupBy("row").agg(
         F.collect_set("label").alias("found"),
         F.max("containment").alias("best"),
@@ -86,26 +91,26 @@ def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
 
-def _scan(docs: DataFrame, templates: Wordings, phrases: Wordings) -> DataFrame:
-    """Read the texts once, and store of each sentence only the words that some template has."""
+def _scan(docs: DataFrame, templates: Wordings, phrases: Wordings, block_end: str) -> DataFrame:
+    """Read the texts once, and store of each block only the words that some template has."""
     vocabulary = sorted({token for _, wording in templates for token in _tokens(wording)})
 
     def known(words: Column) -> Column:
         return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
 
-    def describe(sentences: Column) -> Column:
+    def describe(blocks: Column) -> Column:
         return once(
-            F.flatten(sentences),
+            F.flatten(blocks),
             lambda words: F.struct(
                 F.size(words).cast("long").alias("n_words"),
                 _phrase_places(words, phrases).alias("places"),
-                F.transform(sentences, known).alias("sentences"),
+                F.transform(blocks, known).alias("blocks"),
             ),
         )
 
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    sentences = F.transform(F.split(lowered, SENTENCE_END), lambda part: words_of(part, TOKEN))
-    scanned = docs.select("doc_id", once(sentences, describe).alias("scan"))
+    blocks = F.transform(F.split(lowered, block_end), lambda part: words_of(part, TOKEN))
+    scanned = docs.select("doc_id", once(blocks, describe).alias("scan"))
     # Row numbers are safe to join on once they are stored.
     return materialize(
         scanned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scan.*")
@@ -133,14 +138,14 @@ def _matches(scanned: DataFrame, templates: Wordings, min_containment: float) ->
     index = scanned.sparkSession.createDataFrame(
         prefixes, "token int, template int, label string, wanted array<int>, needed int"
     )
-    # The length and prefix filters in their weakest form drop most sentences before any sorting.
+    # The length and prefix filters in their weakest form drop most blocks before any sorting.
     shortest = min((needed for *_, needed in prefixes), default=1)
     telling = sorted({order[token] for token, *_ in prefixes})
     ranks = F.transform("words", lambda word: F.array_position(F.lit(order), word).cast("int") - 1)
-    sentences = (
-        scanned.select("row", "doc_id", F.posexplode("sentences").alias("sentence", "words"))
+    blocks = (
+        scanned.select("row", "doc_id", F.posexplode("blocks").alias("block", "words"))
         .where((F.size("words") >= shortest) & F.exists("words", lambda word: word.isin(telling)))
-        .select("row", "doc_id", "sentence", F.sort_array(ranks).alias("tokens"))
+        .select("row", "doc_id", "block", F.sort_array(ranks).alias("tokens"))
     )
     needed, shared = F.col("needed"), F.array_intersect("tokens", "wanted")
     long_enough = F.size("tokens") >= needed
@@ -149,23 +154,23 @@ def _matches(scanned: DataFrame, templates: Wordings, min_containment: float) ->
     verified = (F.size(shared) >= needed) & (F.array_min(shared) == F.col("token"))
     containment = (F.size(shared) / F.size("wanted")).alias("containment")
     return (
-        sentences.select("*", F.posexplode("tokens").alias("position", "token"))
+        blocks.select("*", F.posexplode("tokens").alias("position", "token"))
         .join(F.broadcast(index), "token")
         .where(long_enough & early_enough & verified)
-        .select("row", "doc_id", "sentence", "template", "label", containment)
+        .select("row", "doc_id", "block", "template", "label", containment)
     )
 
 
 def _rarest_first(scanned: DataFrame, templates: Wordings) -> list[str]:
-    """The templates' words by the number of sentences that have them, then by their spelling."""
-    words = scanned.select(F.explode(F.flatten("sentences")).alias("word"))
+    """The templates' words by the number of blocks that have them, then by their spelling."""
+    words = scanned.select(F.explode(F.flatten("blocks")).alias("word"))
     counts = dict(words.groupBy("word").count().collect())
     vocabulary = {token for _, wording in templates for token in _tokens(wording)}
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
 def _prefix_index(templates: Wordings, order: Sequence[str], min_containment: float) -> list[tuple]:
-    """A template's rarest words, one more than a matching sentence can lack."""
+    """A template's rarest words, one more than a matching block can lack."""
     ranks = {word: rank for rank, word in enumerate(order)}
     entries = []
     for number, (label, wording) in enumerate(templates):

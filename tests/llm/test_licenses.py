@@ -73,3 +73,10 @@ def test_notices_are_found_when_wrapped_or_reworded(spark):
     docs = numbered(spark, labels)
     assert by_id(scan_licenses(docs), "labels") == list(labels.values())
     assert by_id(scan_licenses(docs, templates=[]), "labels") == ["", "", "cc-by,reserved", ""]
+
+
+def test_a_template_of_several_sentences_matches_a_paragraph(spark):
+    terms = "You may copy this. You may not sell it."
+    docs = numbered(spark, [f"A heading\n\n{terms} Thank you."])
+    assert find_notices(docs, [("own", terms)]).isEmpty()
+    assert_rows(find_notices(docs, [("own", terms)], block_end="\n\n"), [(0, 1, 0, "own", 1.0)])
