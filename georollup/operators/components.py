@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from georollup.functions import geo
 from georollup.operators.ordering import top_k
-from georollup.operators.skew import block_join
+from georollup.operators.skew import block_join, spread_join
 from georollup.operators.spatial import SLACK_KM, pairs_within
 from georollup.scratch import iterate, materialize
 
@@ -35,14 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.withColumnRenamed("other", "component")
 
 
-def _with_least_neighbour(edges: DataFrame, of: str) -> DataFrame:
-    least = edges.groupBy(F.col("node").alias(of)).agg(F.min("other").alias("least"))
-    return edges.join(materialize(least), of, "left")
+def _least_neighbours(edges: DataFrame, of: str) -> DataFrame:
+    return materialize(edges.groupBy(F.col("node").alias(of)).agg(F.min("other").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that end's least neighbour."""
-    moved = _with_least_neighbour(edges, of="other")
+    moved = spread_join(edges, _least_neighbours(edges, of="other"), "other")
     return moved.select("node", F.coalesce("least", "other").alias("other")).distinct()
 
 
@@ -50,7 +49,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its lower neighbours on the least of them."""
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     hung = F.when(other == least, node).otherwise(other).alias("node")
-    return _with_least_neighbour(edges, of="node").select(hung, least.alias("other")).distinct()
+    with_least = edges.join(_least_neighbours(edges, of="node"), "node")
+    return with_least.select(hung, least.alias("other")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
