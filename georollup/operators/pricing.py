@@ -108,15 +108,20 @@ class Pricing:
         """One row per ancestor, with its subtree price."""
         return materialize(subtree_prices(chain_members(self.places), self.hotels))
 
+    @cached_property
+    def located(self) -> DataFrame:
+        """One row per point of an ancestor, with its subtree price."""
+        return materialize(with_points(self.subtree.select("place_id", PRICE), self.places))
+
     @property
     def donors(self) -> DataFrame:
         """One row per point of a place with a subtree price."""
-        return self._located[0]
+        return donors_and_recipients(self.located)[0]
 
     @property
     def recipients(self) -> DataFrame:
         """One row per point of a place without a subtree price."""
-        return self._located[1]
+        return donors_and_recipients(self.located)[1]
 
     @cached_property
     def neighbours(self) -> DataFrame:
@@ -128,11 +133,6 @@ class Pricing:
         """One row per ancestor, with its representative price."""
         return fill_gaps(self.subtree, self.neighbours)
 
-    @cached_property
-    def _located(self) -> tuple[DataFrame, DataFrame]:
-        prices = self.subtree.select("place_id", PRICE)
-        return donors_and_recipients(materialize(with_points(prices, self.places)))
-
 
 def _as_prices(medians: DataFrame, by: Sequence[str]) -> DataFrame:
     return medians.select(

@@ -7,6 +7,7 @@ counts once, so repeated place rows change nothing here.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,29 +123,36 @@ def fill_until_stable(
     """Repeat the fill, letting filled places give in turn, until no further place is priced.
 
     A place still waiting has no neighbour among the earlier waves, or it would have been priced,
-    so each wave needs only the places of the wave before as donors. It reads only the regions
-    around those, where no place can have been priced earlier than two waves ago.
+    so each wave needs only the places of the wave before as donors. What the first wave leaves is
+    stored once. A later wave reads of it only the regions around its donors, in whose range no
+    place can have been priced earlier than two waves ago.
     """
     pricing, found = read_pricing(spark, source), Collector(spark)
-    points = with_region(with_several(pricing.recipients.select("place_id", "point"), "place_id"))
-    unpriced = Output(spark).table_starting_as("unpriced", points, bucket_by=[REGION])
+
+    def fill(waiting: DataFrame, donors: DataFrame, points: DataFrame, wave: int) -> DataFrame:
+        reached = points.join(donor_medians(waiting, donors, radius_km), "place_id")
+        price, number = F.col("median").alias(PRICE), F.lit(wave).alias("wave")
+        return found.add(reached.select("place_id", "point", price, number))
+
+    donors = fill(pricing.recipients, pricing.donors, pricing.recipients, 1)
+    left = materialize(pricing.recipients.join(donors, "place_id", "left_anti"))
+    left = with_region(with_several(left, "place_id"))
+    unpriced = Output(spark).table_starting_as("unpriced", left, bucket_by=[REGION])
     # A place that is reached at one of its points gives from all, in whatever region.
-    scattered = materialize(unpriced.read().where("several"))
-    donors, recent = pricing.donors, []
-    for wave in count(1):
+    scattered, recent = materialize(left.where("several")), []
+    for wave in count(2):
+        if donors.isEmpty():
+            break
         with scratch_scope(spark):
             waiting = unpriced.rows_like(regions_around(donors, radius_km))
-            for priced in recent:
-                waiting = waiting.join(priced, "place_id", "left_anti")
+            if recent:
+                waiting = waiting.join(reduce(DataFrame.union, recent), "place_id", "left_anti")
             waiting = materialize(waiting)
-            medians = donor_medians(waiting, donors, radius_km).withColumn("wave", F.lit(wave))
-            all_points = waiting.where(~F.col("several")).unionByName(scattered)
-            reached = found.add(all_points.join(medians, "place_id"))
-        if reached.isEmpty():
-            break
-        donors, recent = reached.withColumnRenamed("median", PRICE), [*recent[-1:], reached]
+            points = waiting.where(~F.col("several")).unionByName(scattered)
+            donors = fill(waiting, donors, points, wave)
+        recent = [*recent[-1:], donors]
     when_priced = F.when(F.col(PRICE).isNotNull(), 0).otherwise(F.col("wave"))
-    waves = found.rows().select("place_id", "median", "wave").distinct()
+    waves = found.rows().select("place_id", F.col(PRICE).alias("median"), "wave").distinct()
     return _filled(pricing, waves, F.col("median"), when_priced.alias("fill_round"))
 
 

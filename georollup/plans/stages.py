@@ -101,8 +101,7 @@ def radius_join(
 ) -> DataFrame:
     """Pair each unpriced place with every priced place in range, with their least distance."""
     pricing = read_pricing(spark, source)
-    located = with_several(pricing.donors.unionByName(pricing.recipients), "place_id")
-    donors, recipients = donors_and_recipients(located)
+    donors, recipients = donors_and_recipients(with_several(pricing.located, "place_id"))
     renames = {"place_id": "donor_place_id", PRICE: "donor_price", "several": "donor_several"}
     pairs = pairs_within(
         recipients.select("place_id", "point", "several"),
