@@ -67,6 +67,8 @@ def remove_boilerplate(
     Lines end at line feeds and are compared without the white space around them. Blank lines
     always stay, and the others keep their order and spelling. A text of nothing but boilerplate
     becomes empty; a null text stays null and has no lines. All null sites count as one site.
+    Rows with null or repeated ids are cleaned like any other, other columns pass through unless
+    they have a result's name, and an empty table stays empty.
     """
     verdicts = line_spread(docs, min_sites, site).select(
         F.col("line_hash").alias("key"), "occurrences", (F.col("sites") >= min_sites).alias("value")

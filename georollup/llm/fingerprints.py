@@ -21,6 +21,8 @@ from georollup.llm.lookup import look_up
 TERM = r"[\p{L}\p{M}\p{N}]+"
 #: Terms found in between one tenth and one ten-thousandth of the documents.
 IDF_BAND = (math.log(10), math.log(10_000))
+#: Unrelated texts would share a first signature too easily with fewer terms in the band.
+MIN_TERMS = 3
 
 _SEPARATOR = "-"
 
@@ -67,8 +69,11 @@ def fingerprint_documents(
     """The ``keys`` and the ``fingerprint`` of each row: its signatures in hex, joined by dashes.
 
     The lexicon is that of ``docs`` unless given; fingerprints compare only under the same one.
-    A subset without a term of the text has an empty signature. A text without any term in the band
-    takes the hash of its characters as first signature, so it is like its exact copies only.
+    A subset without a term of the text has an empty signature. A text with fewer than
+    ``MIN_TERMS`` in the band takes the hash of its characters as first signature. So a text without
+    any, such as a null or empty one, is like its exact copies only. Repeated rows stay repeated,
+    null keys are kept, other columns are ignored, and an empty table gives no rows.
+
     If ``docs`` is partitioned by some of the keys and the lexicon is small, nothing is shuffled.
     """
     lexicon = build_lexicon(docs) if lexicon is None else lexicon
@@ -143,5 +148,5 @@ def _signatures(terms: Column, text_hash: Column, subsets: Subsets) -> Column:
     # A term's highest set bit chooses the size of its subset, and a remainder one of that size.
     seed = F.lit(subsets.seed)
     drawn = F.transform(terms, lambda term: F.shiftrightunsigned(F.xxhash64(term, seed), 1))
-    whole = F.when(F.size(terms) > 0, F.xxhash64(terms)).otherwise(text_hash)
+    whole = F.when(F.size(terms) >= MIN_TERMS, F.xxhash64(terms)).otherwise(text_hash)
     return F.concat_ws(_SEPARATOR, to_hex(whole, 16), F.flatten(once(drawn, of_all_sizes)))

@@ -157,7 +157,8 @@ def grade_documents(
     """Add ``expected_grade``, the ``tail_probability`` of ``min_grade`` or better, and ``kept``.
 
     A document is kept if that probability is ``min_probability`` or more. Only the text counts.
-    One that is null or has no word has the lowest grade for certain.
+    One that is null or has no word has the lowest grade for certain. Every row gives a row, other
+    columns pass through unless they have a result's name, and an empty table stays empty.
     """
 
     def grade(texts: pa.Array) -> pa.Array:

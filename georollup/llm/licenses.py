@@ -59,6 +59,7 @@ def scan_licenses(
     ``base_labels`` are the labels of those phrases, and ``labels`` adds those of the ``n_matches``
     template matches; both are sorted and joined by commas. ``score`` is 1 with a phrase, else the
     best containment of a match. Without either, as in a null text, labels are empty and it is 0.
+    Every row gives a row, whatever its id. Other columns are ignored; an empty table stays empty.
     """
     scanned = _scan(docs, templates, phrases, block_end)
     matched = _matches(scanned, templates, min_containment).groupBy("row").agg(

@@ -50,7 +50,8 @@ def plan_mix(
     ``attempts`` seeds. With 1, a document's draw does not depend on any other document.
 
     The null source is a source like any other and sorts last. A source without weight or without
-    size has the target 0 and no copies.
+    size has the target 0 and no copies. Null ids are welcome, other columns pass through unless
+    they have a result's name, and an empty table stays empty.
     """
     if budget_share < 0 or max_repeats < 0 or attempts < 1:
         raise ValueError("the budget and the repeats cannot be negative, nor the attempts zero")

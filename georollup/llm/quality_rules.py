@@ -105,7 +105,8 @@ def apply_rules(
     """Add ``kept``, and as ``rejected_by`` the first rule of the cascade that a document fails.
 
     Of the default rules, a null or empty text fails only ``too_short``; no text is too long.
-    About ``sample_rows`` documents choose the order, and all documents are judged.
+    About ``sample_rows`` documents choose the order, and all documents are judged, repeats too.
+    Other columns pass through unless they have a result's name, and an empty table stays empty.
     """
     return run_cascade(docs, [step.rule for step in plan_cascade(docs, rules, sample_rows)])
 

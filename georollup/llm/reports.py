@@ -16,6 +16,7 @@ from georollup.llm.corpus import (
     whole_text,
     words_of,
 )
+from georollup.llm.fingerprints import fingerprint_documents
 from georollup.llm.grading import fit_grades, grade_documents
 from georollup.llm.language import fit_languages, identify_languages
 from georollup.llm.licenses import scan_licenses
@@ -29,6 +30,11 @@ from georollup.scratch import materialize
 JUNK, TOXIC_PROSE, CLEAN_PROSE = range(3)
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Each text's I-Match fingerprint under the lexicon of the whole corpus."""
+    return fingerprint_documents(read_documents(spark, source))
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each text's counts, whether they fail a base rule, and whether all rules keep it.
 
@@ -129,5 +135,5 @@ def quality_grades(spark: SparkSession, source: str) -> DataFrame:
     ratings = read_labels(spark, source).where(~held_out).select("doc_id", grade.alias("grade"))
     graded = grade_documents(docs, fit_grades(docs, ratings), min_grade=TOXIC_PROSE)
     return graded.select(
-        "doc_id", held_out.alias("held_out"), "expected_grade", "tail_probability", "kept"
+        "doc_id", "expected_grade", "tail_probability", "kept", held_out.alias("held_out")
     )

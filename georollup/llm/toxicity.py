@@ -31,6 +31,8 @@ def flag_toxic(
     """``doc_id``, ``lang``, ``score``, the language's ``threshold``, and whether it is ``flagged``.
 
     This is :func:`fit_toxicity`, :func:`score_toxicity` and :func:`calibrate_thresholds` in turn.
+    A score equal to the threshold is flagged. Every row gives a row, whatever its id or the length
+    of its text. Other columns are ignored, and an empty table stays empty.
     """
     net = fit_toxicity(docs, labels, bound, settings)
     scored = materialize(score_toxicity(docs, net).select("doc_id", "lang", "score"))

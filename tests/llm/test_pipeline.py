@@ -5,7 +5,8 @@ from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from georollup.llm import bpe
-from tests.llm.corpora import DOCUMENTS, documents, prose
+from georollup.llm.__main__ import main
+from tests.llm.corpora import DOCUMENTS, documents, prose, stored_rows
 from tests.support import arrow_table
 
 
@@ -30,3 +31,8 @@ def test_all_stages_but_the_last_return_documents(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, "unused")
         assert result.dtypes == docs.dtypes and result.collect() == docs.collect()
+
+
+def test_a_job_from_the_command_line(spark, corpus, tmp_path):
+    main(["document_fingerprints", corpus, f"{tmp_path}/prints.parquet"])
+    assert len(stored_rows(tmp_path, "prints")) == len(stored_rows(corpus))
