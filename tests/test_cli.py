@@ -5,6 +5,7 @@ import pytest
 from georollup.catalog import BATCH_JOBS, STREAM_JOBS
 from georollup.cli import main
 from georollup.sources.database_table import DatabaseTable
+from georollup.sources.stored import StoredTable
 from tests.odd_rows import at
 from tests.support import assert_rows, write_tables
 
@@ -72,3 +73,12 @@ def test_wrong_arguments_are_explained(capsys, command, message):
     with pytest.raises(SystemExit):
         run(command)
     assert message in capsys.readouterr().err
+
+
+def test_obsolete_folders_are_listed_and_left_in_place(spark, tmp_path, capsys):
+    table = StoredTable(spark, tmp_path)
+    table.create(spark.range(3))
+    [first] = (tmp_path / "data").iterdir()
+    table.replace(spark.range(5))
+    run(f"obsolete {tmp_path}")
+    assert capsys.readouterr().out == f"{first}\n" and first.exists()
