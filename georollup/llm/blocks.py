@@ -25,8 +25,12 @@ def map_texts(
     """The value that ``function`` gives for each ``text``. It never sees null or broken UTF-8."""
 
     @F.arrow_udf(returns)
-    def by_block(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(block) for block in text_blocks(texts, block_bytes)])
+    def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for block in text_blocks(texts, block_bytes):
+                yield function(block)
+                # Workers outlive their tasks, and Arrow would keep what it once took.
+                pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from repeating the work for a filter on its result.
     return by_block.asNondeterministic()(F.make_valid_utf8(whole_text()))

@@ -25,7 +25,7 @@ from georollup.llm.vocabulary import read_ranks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of text that share one replay. More take more memory and less time, and change no id.
-REPLAY_BYTES = 8 << 20
+REPLAY_BYTES = 4 << 20
 
 _TOKENS_PER_DECODING = 1 << 18
 

@@ -31,7 +31,7 @@ _LETTERS = r"\p{L}\p{M}"
 _PSEUDO_COUNT = 0.01
 #: Bytes of distinct words times languages in one lattice, and bytes of text in one block.
 _LATTICE_CELLS = 1 << 20
-_BLOCK_CELLS = 40 << 20
+_BLOCK_CELLS = 20 << 20
 
 
 @dataclass(frozen=True)
