@@ -83,18 +83,21 @@ def fingerprint_documents(
         F.col("document_count").alias("occurrences"),
     )
     names = {f"key_{number}": key for number, key in enumerate(keys)}
+    # Repeated rows are merged only within a partition, so that no task gets all of them.
+    row = [*names, "text_hash", "partition"]
     texts = docs.select(
         *[F.col(key).alias(name) for name, key in names.items()],
         F.xxhash64(whole_text()).alias("text_hash"),
+        F.spark_partition_id().alias("partition"),
         _terms().alias("terms"),
     )
-    terms = texts.select(*names, "text_hash", F.posexplode_outer("terms").alias("place", "key"))
+    terms = texts.select(*row, F.posexplode_outer("terms").alias("place", "key"))
     # The first term of a row stays in any case, so that every row is counted.
     first, in_band = F.coalesce("place", F.lit(0)) == 0, F.col("value")
     gathered = (
-        look_up(terms, table, salt=F.struct(*names, "text_hash"))
+        look_up(terms, table, salt=F.struct(*row))
         .where(first | in_band)
-        .groupBy(*names, "text_hash")
+        .groupBy(*row)
         .agg(
             F.collect_set(F.when(in_band, F.col("key"))).alias("terms"),
             F.count_if(first).alias("rows"),

@@ -40,7 +40,8 @@ def find_notices(
     """One row for each match: ``doc_id``, ``block``, ``template``, ``label``, ``containment``.
 
     Blocks and templates are numbered from 0. A block may match several templates. For templates of
-    several sentences, let the pattern ``block_end`` cut longer blocks, such as paragraphs.
+    several sentences, let the pattern ``block_end`` cut longer blocks, such as paragraphs. It must
+    match only between words.
     """
     return _matches(_scan(docs, templates, (), block_end), templates, min_containment).drop("row")
 

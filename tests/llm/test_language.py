@@ -60,7 +60,8 @@ def test_whole_texts_decide_and_strange_ones_are_rejected(spark):
     rows = [(n, prose(n, 60, parts), lang) for lang, parts in SYLLABLES.items() for n in range(40)]
     model = fit_languages(documents(spark, rows), documents_per_language=20)
     first, second = (prose(99, 30, parts) for parts in SYLLABLES.values())
-    texts = [first.upper(), second, f"{first} " * 200 + f"{second} " * 900, None, "", "12 + 3 \u0301"]
+    mostly_second = f"{first} " * 200 + f"{second} " * 900
+    texts = [first.upper(), second, mostly_second, None, "", "12 + 3 \u0301"]
     found = identify_languages(numbered(spark, [*texts, "совсем другой язык " * 3]), model)
     assert by_id(found, "lang_pred")[:-1] == ["xa", "xb", "xb", "und", "und", "und"]
     assert by_id(found, "lang_pred")[-1] in SYLLABLES
