@@ -5,7 +5,6 @@ Copies are folded into one fingerprint before the search, so a group of any size
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations, islice, repeat
 
@@ -142,9 +141,10 @@ def drop_near_duplicates(
     the row. The documents are shuffled once, each task sending only one of any repeated rows.
     """
     leaders = _with_leaders(docs, shingle_words, max_distance).where("document = leader")
-    rows = pack(docs, document=document_key())
+    # With keys that differ in nullability, the join would cast them and shuffle the texts again.
+    rows = pack(docs, document=document_key().cast(leaders.schema["document"].dataType))
     single = top_k(rows, ["document"], [F.xxhash64(F.col("doc").cast("string"))], 1)
-    return unpack(single.join(leaders.select("document").distinct(), "document", "left_semi"))
+    return unpack(single.join(leaders.select("document").distinct(), "document"))
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

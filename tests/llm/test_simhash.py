@@ -6,8 +6,8 @@ import xxhash
 
 from georollup.llm.reports import near_duplicates
 from georollup.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpora import documents, numbered, prose, split_words, stored_rows
-from tests.support import assert_rows, frame
+from tests.llm.corpora import documents, numbered, physical_plan, prose, split_words, stored_rows
+from tests.support import assert_rows, frame, settings
 
 
 def plain_simhash(text, width=3):
@@ -70,3 +70,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     rows += [(None, four), (None, four), (9, None), (8, " "), (8, "")]
     kept = drop_near_duplicates(documents(spark, rows)).selectExpr("doc_id", "trim(text)")
     assert_rows(kept, [(3, one.upper()), (7, two), (7, three), (None, four), (8, "")])
+
+
+def test_the_texts_are_shuffled_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(drop_near_duplicates(numbered(spark, ["one text", "another text"])))
+    # The other exchange is that of the keys which stay.
+    assert plan.count("Exchange hashpartitioning") == 2 and "1, Partial" in plan
