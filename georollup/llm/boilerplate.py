@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from georollup.llm.corpus import document_key, once, pack, unpack
+from georollup.llm.corpus import WORD, document_key, once, pack, unpack, words_of
 from georollup.llm.lookup import look_up
+from georollup.operators.ordering import top_k
 from georollup.scratch import materialize
 
 MIN_SITES = 10
+#: A text of this many words is content, however many sites carry it.
+ARTICLE_WORDS = 50
 
 #: Sketches have up to 2^12 registers, and a standard error of 1.6%.
 _SKETCH_BITS = 12
@@ -102,6 +105,31 @@ def remove_boilerplate(
     )
 
 
+def drop_boilerplate(
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: str = "source",
+    article_words: int = ARTICLE_WORDS,
+) -> DataFrame:
+    """The documents after :func:`remove_boilerplate`, without those that lose all their words.
+
+    An article that many sites reprint consists of widely spread lines, and would vanish from the
+    corpus. So of each emptied text of ``article_words`` words or more, one row stays with the text
+    as it was: that with the least id, a null id coming last and ties going to the least hash of
+    the row. Texts that never had a word stay. Only ``text`` and ``n_chars`` change.
+    """
+    text = F.col("text")
+    rows = pack(docs, doc_id=F.col("doc_id"), text=text, site=F.col(site))
+    cleaned = remove_boilerplate(rows, min_sites, "site")
+    emptied = (F.col("n_removed_lines") > 0) & ~text.rlike(WORD)
+    reprints = cleaned.where(emptied).select("doc", F.xxhash64("doc.text").alias("text_hash"))
+    first = [F.col("doc.doc_id").asc_nulls_last(), F.xxhash64(F.col("doc").cast("string"))]
+    originals = top_k(reprints, ["text_hash"], first, 1).select("doc", "doc.text")
+    articles = originals.where(F.size(words_of(text)) >= article_words)
+    kept = cleaned.where(~emptied).select("doc", "text").unionByName(articles)
+    return unpack(kept, text=text, n_chars=F.length(text).cast("long"))
+
+
 def _hashed_lines(docs: DataFrame, *columns: Column) -> DataFrame:
     """The ``document``, the number as ``line`` and the hash as ``key`` of each line with a word."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))

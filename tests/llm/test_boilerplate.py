@@ -1,9 +1,9 @@
 import re
 
-from georollup.llm.boilerplate import line_spread, remove_boilerplate
+from georollup.llm.boilerplate import drop_boilerplate, line_spread, remove_boilerplate
 from georollup.llm.reports import texts_without_boilerplate
 from georollup.llm.reports_sql import TEXTS_WITHOUT_BOILERPLATE
-from tests.llm.corpora import assert_matches_sql, documents, physical_plan
+from tests.llm.corpora import assert_matches_sql, documents, physical_plan, prose
 from tests.support import assert_rows
 
 
@@ -38,6 +38,30 @@ def test_only_lines_on_enough_sites_go(spark, any_lookup):
     )
 
 
+def test_one_copy_of_a_reprinted_article_stays(spark, any_lookup):
+    article, notice = f"{prose(1, 25)}\n{prose(2, 25)}", prose(3, 49)
+    rows = [
+        (None, article, "en", "a"),
+        *[(7, article, "en", "b")] * 2,
+        (8, article, "en", "c"),
+        *[(number, notice, "en", site) for number, site in enumerate("abc")],
+        (9, f"{notice}\nown words", "en", "a"),
+        (10, None, None, "a"),
+        (11, " ", None, "a"),
+    ]
+    kept = drop_boilerplate(documents(spark, rows), min_sites=3)
+    assert not re.search("Python|Arrow", physical_plan(kept))
+    assert_rows(
+        kept,
+        [
+            (7, article, "en", "b", len(article)),
+            (9, "own words", "en", "a", 9),
+            (10, None, None, "a", None),
+            (11, " ", None, "a", 1),
+        ],
+    )
+
+
 def test_counts_near_the_threshold_are_exact_where_sketches_err(spark):
     spreads = [1000, *range(2990, 3010), 6000]
     lines = spark.createDataFrame([(n,) for n in spreads], "n int")
