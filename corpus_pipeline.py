@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georollup.llm import bpe
-from georollup.llm.boilerplate import remove_boilerplate
-from georollup.llm.corpus import WORD, read_documents, whole_text
+from georollup.llm.boilerplate import drop_boilerplate
+from georollup.llm.corpus import read_documents, whole_text
 from georollup.llm.language import fit_languages, identify_languages
 from georollup.llm.mixing import emit_copies, plan_mix
 from georollup.llm.simhash import drop_near_duplicates
@@ -35,10 +35,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that lose all their words."""
-    cleaned = remove_boilerplate(docs.select(*COLUMNS))
-    emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(WORD)
-    return cleaned.where(~emptied).select(*COLUMNS)
+    """Remove the lines that many sources share, and the documents that lose all their words.
+
+    Of an article that many sources carry whole, one copy stays.
+    """
+    return drop_boilerplate(docs.select(*COLUMNS))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
