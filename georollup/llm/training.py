@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from georollup.llm.corpus import whole_text
 from georollup.operators.ordering import top_k
+from georollup.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -31,27 +32,30 @@ def labelled_sample(
     """Texts and their labels, in an order that depends only on the data.
 
     ``labels`` has one ``label`` for each ``doc_id``. The ids with the least hashes are chosen
-    before any text is read. An id that several documents share gives one text, and copies of a
-    text count once.
+    before any text is read, and their sizes are added up before any text is gathered. An id that
+    several documents share gives one text, and copies of a text count once.
     """
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     present = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = present.orderBy(*order).limit(bound.rows)
-    size = F.octet_length("text")
     texts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .withColumn("text", F.make_valid_utf8(whole_text()))
     )
-    sample = (
+    candidates = materialize(
         top_k(texts, ["doc_id"], [F.xxhash64("text")], 1)
-        .where(size <= bound.text_bytes // 10)
-        .withColumn("so_far", F.sum(size).over(Window.orderBy(*order)))
-        .where(F.col("so_far") <= bound.text_bytes)
-        .sortWithinPartitions(*order)
-        .select("text", "label")
-        .toArrow()
+        .withColumn("size", F.octet_length("text"))
+        .where(F.col("size") <= bound.text_bytes // 10)
     )
+    in_turn = Window.orderBy(*order)
+    turns = candidates.select(
+        "doc_id",
+        F.row_number().over(in_turn).alias("turn"),
+        (F.sum("size").over(in_turn) <= bound.text_bytes).alias("fits"),
+    )
+    fitting = candidates.join(F.broadcast(turns.where("fits")), "doc_id")
+    sample = fitting.select("turn", "text", "label").toArrow().sort_by("turn")
     encoded = sample["text"].combine_chunks().dictionary_encode()
     firsts = np.unique(encoded.indices.to_numpy(), return_index=True)[1]
     return encoded.dictionary, sample["label"].to_numpy()[firsts]
