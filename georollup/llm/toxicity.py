@@ -1,17 +1,22 @@
 """Scoring documents for toxicity, and flagging them by a threshold for their language.
 
 The net is fitted on a bounded sample. Scoring is one pass without a shuffle, and the thresholds
-come from the scores of all labelled documents.
+come from the scores of all labelled documents, each by a net that was not fitted on it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from georollup.llm.blocks import map_texts
+from georollup.llm.blocks import map_texts, text_blocks
 from georollup.llm.convnet import ConvNet, NetSettings, fit_convnet
+from georollup.llm.corpus import whole_text
 from georollup.llm.lookup import look_up
 from georollup.llm.training import SampleBound, labelled_sample
 from georollup.scratch import materialize
@@ -20,6 +25,7 @@ DEFAULT_THRESHOLD = 0.3
 
 #: Thresholds are multiples of one over this.
 _LEVELS = 100
+_SCORED_TEXTS = "text string, score double"
 
 
 def flag_toxic(
@@ -27,16 +33,26 @@ def flag_toxic(
     labels: DataFrame,
     bound: SampleBound = SampleBound(),
     settings: NetSettings = NetSettings(),
+    folds: int = 5,
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``score``, the language's ``threshold``, and whether it is ``flagged``.
 
     This is :func:`fit_toxicity`, :func:`score_toxicity` and :func:`calibrate_thresholds` in turn.
+    A net is too sure of the texts that it was fitted on, so these and their copies calibrate with
+    their :func:`out_of_fold_scores`.
+
     A score equal to the threshold is flagged. Every row gives a row, whatever its id or the length
     of its text. Other columns are ignored, and an empty table stays empty.
     """
-    net = fit_toxicity(docs, labels, bound, settings)
-    scored = materialize(score_toxicity(docs, net).select("doc_id", "lang", "score"))
-    table = calibrate_thresholds(scored, labels).select(
+    texts, marks = labelled_sample(docs, _one_label_each(labels), bound)
+    text_hash = F.xxhash64(F.make_valid_utf8(whole_text())).alias("text_hash")
+    unseen = out_of_fold_scores(docs.sparkSession, texts, marks, settings, folds)
+    unseen = materialize(unseen.select(text_hash, F.col("score").alias("unseen")))
+    scored = score_toxicity(docs, fit_convnet(texts, marks, settings))
+    scored = materialize(scored.select("doc_id", "lang", "score", text_hash))
+    fair = scored.join(F.broadcast(unseen), "text_hash", "left")
+    fair = fair.withColumn("score", F.coalesce("unseen", "score"))
+    table = calibrate_thresholds(fair, labels).select(
         F.struct("lang").alias("key"),
         F.col("threshold").alias("value"),
         F.col("documents").alias("occurrences"),
@@ -62,11 +78,29 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, net: ConvNet) -> DataFrame:
     """Add ``score``, from 0 to 1. It depends on the text alone; a null one scores as empty."""
+    return docs.withColumn("score", map_texts(partial(_scores, net), "double"))
 
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(net.probabilities(net.embedding_rows(texts)), pa.float64())
 
-    return docs.withColumn("score", map_texts(score, "double"))
+def out_of_fold_scores(
+    spark: SparkSession, texts: pa.Array, labels: np.ndarray, settings: NetSettings, folds: int
+) -> DataFrame:
+    """Each ``text`` of a bounded sample, and its ``score`` by a net fitted on the other folds.
+
+    The texts are dealt to the folds in turn, and each fold's net is fitted in a task of its own.
+    """
+    if folds < 2:
+        raise ValueError("there must be at least two folds")
+    fold_of = np.arange(len(texts)) % folds
+
+    def score_folds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fold in batch["id"].to_pylist():
+                own = fold_of == fold
+                net = fit_convnet(texts.filter(~own), labels[~own], settings)
+                for block in text_blocks(texts.filter(own)):
+                    yield pa.record_batch({"text": block, "score": _scores(net, block)})
+
+    return spark.range(folds, numPartitions=folds).mapInArrow(score_folds, _SCORED_TEXTS)
 
 
 def calibrate_thresholds(
@@ -109,6 +143,10 @@ def calibrate_thresholds(
     )
 
 
+def _scores(net: ConvNet, texts: pa.Array) -> pa.Array:
+    return pa.array(net.probabilities(net.embedding_rows(texts)), pa.float64())
+
+
 def _one_label_each(labels: DataFrame) -> DataFrame:
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     return known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
