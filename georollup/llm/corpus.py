@@ -7,13 +7,30 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from georollup.scratch import materialize
+from georollup.sources.files import SharedPath
+
 #: Anything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Less stored text than this is not worth a task of its own.
+_TASK_BYTES = 2 << 20
+
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
-    """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars`` of the corpus in a folder."""
-    return spark.read.parquet(f"{source}/documents.parquet")
+    """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars`` of the corpus in a folder.
+
+    Spark cannot split a row group, and working on a text costs far more than copying it. So a
+    corpus whose row groups would leave most cores idle is stored once more, in even parts.
+    """
+    path, cores = f"{source}/documents.parquet", spark.sparkContext.defaultParallelism
+    docs = spark.read.parquet(path)
+    if 2 * len(docs.inputFiles()) >= cores:
+        return docs
+    tasks = min(cores, SharedPath(spark, path).size() // _TASK_BYTES)
+    if tasks <= 2 or 2 * docs.select(F.spark_partition_id()).distinct().count() >= tasks:
+        return docs
+    return materialize(docs.repartition(tasks))
 
 
 def read_labels(spark: SparkSession, source: str) -> DataFrame:
