@@ -16,7 +16,7 @@ from georollup.learning.predictions import HELD_OUT_EVERY
 from georollup.learning.price_model import shrunk_mean, with_log_price
 from georollup.operators.circles import circle_medians
 from georollup.operators.pricing import FILL_RADIUS_KM
-from georollup.operators.skew import spread_join
+from georollup.operators.skew import possibly_matching, spread_join
 from georollup.plans.inputs import read_coordinates, read_hotels
 from georollup.scratch import materialize
 from georollup.sources.output import Output
@@ -105,7 +105,14 @@ def fit_zones(hotels: DataFrame, min_hotels: int) -> DataFrame:
         .groupBy(*_CELL)
         .agg(*sums)
     )
-    cells = materialize(_with_enclosing_cells(finest).groupBy(*_CELL).agg(*sums))
+    # The cells inside a middle cell are added up in its task, so only middle cells climb further.
+    middle = F.xxhash64(*_cell_above(FINEST_LEVEL - _MIDDLE_LEVEL).values())
+    parts = finest.withColumn("part", middle).repartition("part")
+    inner = _with_enclosing_cells(parts, _MIDDLE_LEVEL)
+    inner = materialize(inner.groupBy("part", *_CELL).agg(*sums).drop("part"))
+    outer = _with_enclosing_cells(inner.where(F.col("level") == _MIDDLE_LEVEL))
+    outer = materialize(outer.groupBy(*_CELL).agg(*sums))
+    cells = inner.where(F.col("level") > _MIDDLE_LEVEL).unionByName(outer)
 
     # One-way analysis of variance over each cell's quarters.
     explained, quarters = F.sum(total * total / count), F.count("*")
@@ -167,8 +174,11 @@ def _steps_down(cells: DataFrame, cell: str, top_level: int, model: DataFrame) -
     """Add as ``steps`` the model's cells from ``top_level`` down to ``cell``, one a level."""
     step = F.struct("level", "divided", "hotel_count", "log_total")
     steps = F.sort_array(F.collect_list(F.when(F.col("divided").isNotNull(), step)))
+    enclosing = _with_enclosing_cells(cells.select("*", f"{cell}.*"), top_level)
+    # Most narrow cells are not in the model. The top one stays, so that every row gets a list.
     return (
-        _with_enclosing_cells(cells.select("*", f"{cell}.*"), top_level)
+        possibly_matching(enclosing.where(F.col("level") > top_level), model, _CELL)
+        .union(enclosing.where(F.col("level") == top_level))
         .join(model, _CELL, "left")
         .groupBy(*cells.columns)
         .agg(steps.alias("steps"))

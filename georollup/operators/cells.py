@@ -3,23 +3,34 @@
 A crowded cube is cut into cells. A cell that lies wholly inside a circle gives its sums, and one
 wholly outside is passed over, so only the cells on the rim are tested point by point. For n points
 around a centre, that takes tests in proportion to n to the power 2/3.
+
+Neighbouring centres have nearly the same rim, so they can be put into tiles that share it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from georollup.functions import geo
 from georollup.operators.skew import CrowdedKeys, block_join
-from georollup.operators.spatial import CUBE, RadiusGrid, axes
+from georollup.operators.spatial import CUBE, SLACK_KM, RadiusGrid, axes
 from georollup.scratch import materialize
-from georollup.session import BLOCK_ROWS
+from georollup.session import BLOCK_ROWS, GROUP_ROWS
+
+TILE = "_tile"
+#: A tile holds at most this many blocks of centres.
+BLOCKS_PER_TILE = 4
 
 #: Cells along a cube's edge, per cube root of its points. It balances whole cells and rim.
 _CELLS_PER_ROOT = 0.7
+#: How often a cube's side may be halved to make tiles.
+_TILE_LEVELS = 9
+_PRICE_BANDS = 16
+_POINT_COLUMNS = ("latitude", "longitude", "_item")
 
 
 def weights_in_range(
@@ -60,7 +71,7 @@ def weights_in_range(
     sums = members.groupBy(*cube, "_cell", by).agg(F.sum("weight").alias("weight"))
     sums, reaching = materialize(sums.join(boxes, [*cube, "_cell"])), materialize(reaching)
 
-    nearest, farthest = _squared_chords_to_box()
+    nearest, farthest = _squared_chords_to_box(axes("point"), axes("point"))
     inside = single_centre & F.col("_cell.single") & grid.surely_in_range(farthest)
     whole = block_join(reaching, sums, cube).where(inside)
     rim = block_join(reaching, boxes, cube).where(grid.maybe_in_range(nearest) & ~inside)
@@ -68,9 +79,121 @@ def weights_in_range(
     return tested.unionByName(whole.drop("_low", "_high"), allowMissingColumns=True)
 
 
-def _squared_chords_to_box() -> tuple[Column, Column]:
-    """From a centre to the nearest and the farthest spot of the box around a cell's points."""
-    gaps = [(F.col("_low")[n] - at, at - F.col("_high")[n]) for n, at in enumerate(axes("point"))]
+def in_tiles(centres: DataFrame, grid: RadiusGrid, cube: Sequence[str]) -> DataFrame:
+    """Add ``TILE``: the largest part of the cube that has few centres and a narrow enough rim.
+
+    The centres are placed in the grid, and have a ``_key`` and their cube's ``_candidates``.
+    """
+    spark, level, size = centres.sparkSession, F.col("_level"), F.col("size")
+    most, finest_km = BLOCKS_PER_TILE * BLOCK_ROWS.of(spark), grid.side_km / 2**_TILE_LEVELS
+    spot = {f"_spot_{n}": F.floor(axis / finest_km) for n, axis in enumerate(axes("point"))}
+    part = F.xxhash64(level, *[F.floor(F.col(at) / 2 ** (_TILE_LEVELS - level)) for at in spot])
+    narrow = F.col("_candidates") <= GROUP_ROWS.of(spark) * 2 ** (level + 1)
+    centres = centres.withColumns(spot)
+    parts = (
+        centres.groupBy(*cube, *spot, "_candidates")
+        .count()
+        .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_TILE_LEVELS))))
+        .withColumn("part", part)
+        .withColumn("size", F.sum("count").over(Window.partitionBy(*cube, "part")))
+        .where(((size <= most) & narrow) | (level == _TILE_LEVELS))
+        .groupBy(*cube, *spot)
+        .agg(F.min_by("part", level).alias("_part"), F.ceil(F.max(size) / most).alias("_pieces"))
+    )
+    tile = F.xxhash64("_part", F.pmod(F.xxhash64("_key"), F.col("_pieces")))
+    tiled = centres.join(parts, [*cube, *spot]).withColumn(TILE, tile)
+    return tiled.drop(*spot, "_part", "_pieces")
+
+
+def prices_for_tiles(
+    centres: DataFrame, prices: DataFrame, grid: RadiusGrid, cube: Sequence[str], most: int
+) -> tuple[DataFrame, DataFrame]:
+    """Arrays of the prices that decide each tile's medians, and their number as its ``size``.
+
+    Prices inside all of a tile's circles come without their points, and those that no centre can
+    have in the middle only as two sums. A tile that needs more than ``most`` prices gets none.
+    """
+    tile, packs = [*cube, TILE], materialize(_packed(prices, grid, cube))
+    boxes = materialize(
+        centres.groupBy(*tile).agg(
+            F.array(*map(F.min, axes("point"))).alias("_from"),
+            F.array(*map(F.max, axes("point"))).alias("_to"),
+            F.min("_radius").alias("_shortest"),
+            F.max("_radius").alias("_longest"),
+            F.max(F.coalesce(F.array_size("_without"), F.lit(0))).alias("_left_out"),
+        )
+    )
+    corners = ([F.col(corner)[n] for n in range(3)] for corner in ("_from", "_to"))
+    nearest, farthest = map(F.sqrt, _squared_chords_to_box(*corners))
+    angle = F.least(F.col("_shortest") / geo.EARTH_RADIUS_KM, F.lit(math.pi))
+    inside = ~F.col("several") & (farthest < 2 * geo.EARTH_RADIUS_KM * F.sin(angle / 2) - SLACK_KM)
+    reached = nearest <= F.col("_longest") + SLACK_KM
+
+    met = block_join(boxes, packs.drop("price", "weight", *_POINT_COLUMNS), cube).where(reached)
+    middles = _middle_bands(met.withColumn("_band", F.when(inside, F.col("_band"))), tile)
+    tiles = materialize(boxes.join(middles, tile))
+    fitting = tiles.where(F.col("size") <= most).drop("size")
+    needed = reached & (~inside | F.col("_band").between(F.col("_first"), F.col("_last")))
+    on_rim = [F.when(~inside, F.col(name)).alias(name) for name in _POINT_COLUMNS]
+    arrays = block_join(fitting, packs, cube).where(needed)
+    arrays = arrays.select(*tile, "price", "weight", *on_rim)
+    # No price sorts below the first of these or above the second.
+    ends = F.array(F.lit(-math.inf), F.lit(math.nan)).alias("price")
+    sums = fitting.select(*tile, ends, F.array("_below", "_above").alias("weight"))
+    return arrays.unionByName(sums, allowMissingColumns=True), tiles.select(*tile, "size")
+
+
+def _packed(prices: DataFrame, grid: RadiusGrid, cube: Sequence[str]) -> DataFrame:
+    """One row of arrays for the prices of each cell and price band, with the box around them."""
+    cuts = [band / _PRICE_BANDS for band in range(1, _PRICE_BANDS)]
+    edges, candidates = prices.approxQuantile("price", cuts, 0.005), F.col("_candidates")
+    band = sum(((F.col("price") > edge).cast("int") for edge in edges), F.lit(0))
+    side_km = grid.side_km / (_CELLS_PER_ROOT * F.cbrt(candidates))
+    # Pieces bound the arrays even if a whole cube's prices lie in one cell and band.
+    pieces = F.ceil(candidates / (4 * GROUP_ROWS.of(prices.sparkSession)))
+    names = ["price", "weight", *_POINT_COLUMNS]
+    piece = F.pmod(F.xxhash64(*names), pieces)
+    cell = F.xxhash64(*[F.floor(axis / side_km) for axis in axes("point")], piece)
+    return (
+        prices.select("*", "point.*")
+        .groupBy(*cube, cell.alias("_cell"), band.alias("_band"), "several")
+        .agg(
+            F.array(*map(F.min, axes("point"))).alias("_low"),
+            F.array(*map(F.max, axes("point"))).alias("_high"),
+            F.count("*").alias("_rows"),
+            F.sum("weight").alias("_sum"),
+            *[F.collect_list(F.struct(*names))[name].alias(name) for name in names],
+        )
+    )
+
+
+def _middle_bands(met: DataFrame, tile: list[str]) -> DataFrame:
+    """The bands in which a tile's medians can lie, and the weights beyond. The rim has no band."""
+    band, weight, side = F.col("_band"), F.col("_sum"), F.col("_side")
+    rising = Window.partitionBy(*tile).orderBy(band)
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = F.sum(F.when(band.isNotNull(), weight))
+    through, total = shared.over(rising), shared.over(whole)
+    spare = (total - (F.sum(weight).over(whole) - total) - F.col("_left_out")) / 2
+    beyond = F.when(through < spare, -1).when(total - through + weight < spare, 1).otherwise(0)
+    return (
+        met.groupBy(*tile, "_left_out", "_band")
+        .agg(F.sum(weight).alias("_sum"), F.sum("_rows").alias("_rows"))
+        .withColumn("_side", beyond)
+        .groupBy(*tile)
+        .agg(
+            F.min(F.when(side == 0, band)).alias("_first"),
+            F.max(F.when(side == 0, band)).alias("_last"),
+            F.sum(F.when(side < 0, weight).otherwise(0)).alias("_below"),
+            F.sum(F.when(side > 0, weight).otherwise(0)).alias("_above"),
+            F.sum(F.when(side == 0, F.col("_rows"))).alias("size"),
+        )
+    )
+
+
+def _squared_chords_to_box(start: Sequence[Column], end: Sequence[Column]) -> tuple[Column, Column]:
+    """From a box of centres to the nearest and the farthest spot of the box around a cell."""
+    gaps = [(F.col("_low")[n] - end[n], start[n] - F.col("_high")[n]) for n in range(3)]
     return (
         geo.squared_length([F.greatest(*pair, F.lit(0.0)) for pair in gaps]),
         geo.squared_length([F.least(*pair) for pair in gaps]),

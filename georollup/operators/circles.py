@@ -1,31 +1,52 @@
 """The exact median of the prices within a radius of each centre.
 
-Where few prices lie near a centre, its pairs are simply grouped. In a dense city that would
-shuffle centres times prices rows, so crowded centres take another way. Those that share a spot
-are computed once, and their pairs are only counted, by price band, whole cells at a time.
+Centres and prices meet by cube, and one task works out a cube's medians, so pairs are not
+shuffled. A dense city is cut into tiles, each of which receives only the prices that can decide
+its medians. What fits neither way, such as a centre with many points, is counted by price band
+in several passes, whole cells at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from georollup.functions.geo import haversine_km
 from georollup.operators.bands import BAND, WIDE_BAND, medians_by_bands
-from georollup.operators.cells import weights_in_range
-from georollup.operators.quantiles import gathered_quantiles, weight_of
-from georollup.operators.skew import CrowdedKeys, join_by_work, join_sizes
-from georollup.operators.spatial import CUBE, RadiusGrid, possibly_within
+from georollup.operators.cells import (
+    BLOCKS_PER_TILE,
+    TILE,
+    in_tiles,
+    prices_for_tiles,
+    weights_in_range,
+)
+from georollup.operators.local.medians import medians_in_cubes, medians_in_tile
+from georollup.operators.quantiles import weight_of
+from georollup.operators.skew import CrowdedKeys, in_batches
+from georollup.operators.spatial import (
+    CUBE,
+    WIDE_SIDE_IN_RADII,
+    RadiusGrid,
+    is_on_globe,
+    possibly_within,
+    with_position,
+)
 from georollup.operators.stand_ins import with_stand_in
 from georollup.scratch import materialize
-from georollup.session import BLOCK_ROWS, CIRCLE_ROWS, GROUP_ROWS
+from georollup.session import BLOCK_ROWS, GROUP_ROWS
 
 # A centre with more rows than this is crowded wherever they lie.
 _ROWS_PER_CENTRE = 32
+# Prices reach a tile as arrays of numbers, so a task holds as many as this many groups have rows.
+_GROUPS_PER_TILE = 8
+
+_KEY = "_key"
+_CENTRE_COLUMNS = (_KEY, "point.*", "_radius", "_copies", "several", "_without")
 
 
 def circle_medians(
@@ -54,31 +75,28 @@ def circle_medians(
         without: the keys, ``once_per`` and ``price`` of each price that is in a centre's range
             but must not count for it.
     """
-    circles = _Circles(RadiusGrid(radius_km), list(keys), list(on), bool(once_per), own_radius)
-    item = [F.col(once_per).alias("_item")] if once_per else []
+    circles = _Circles(RadiusGrid(radius_km), list(on), bool(once_per), own_radius)
+    item = (F.col(once_per) if once_per else F.lit(None).cast("byte")).alias("_item")
     if once_per:
         centres, prices = centres.drop("weight"), prices.drop("weight")
     elif without is not None:
         raise ValueError("leaving prices out needs once_per to identify them")
-    centres = centres.select(*circles.centre_columns, weight_of(centres).alias("_copies"))
-    prices = prices.select(*on, "point", "price", weight_of(prices), *item)
+    # Unlike its fields, a struct equals itself even where they are null.
+    key = F.struct(*keys).alias(_KEY)
+    centres = centres.select(key, *circles.spot, weight_of(centres).alias("_copies"))
+    prices = prices.select(*on, "point", F.col("price").cast("double"), weight_of(prices), item)
+    usable = reduce(lambda known, name: known & F.isnotnull(name), on, is_on_globe("point"))
+    if own_radius:
+        centres = centres.where(F.col(own_radius) >= 0)
     if without is not None:
-        without = without.select(*keys, *item, "price")
-
-    crowded, pairs = circles.crowded_centres(centres, prices)
-    if crowded is None:
-        return circles.by_pairs(centres, prices, without, pairs)
-    dense, sparse = crowded.split(centres)
-    dense_without = None if without is None else crowded.split(without)[0]
-    return circles.by_pairs(sparse, prices, without, pairs).unionByName(
-        circles.by_spots(materialize(dense), prices, dense_without)
-    )
+        without = without.select(key, item, "price")
+    medians = circles.medians(centres.where(usable), prices.where(usable), without)
+    return medians.select(f"{_KEY}.*", "priced_count", "median")
 
 
 @dataclass(frozen=True)
 class _Circles:
     grid: RadiusGrid
-    keys: list[str]
     on: list[str]
     once_per_item: bool
     own_radius: str | None
@@ -89,78 +107,158 @@ class _Circles:
         return ["point", *self.on, *([self.own_radius] if self.own_radius else [])]
 
     @property
-    def centre_columns(self) -> list[str]:
-        return list(dict.fromkeys([*self.keys, *self.spot]))
-
-    def crowded_centres(
-        self, centres: DataFrame, prices: DataFrame
-    ) -> tuple[CrowdedKeys | None, float]:
-        """The crowded centres, and the number of pairs in the cubes that are not busy.
-
-        There are none if every cube's pairs fit one task and every centre's one group.
-        """
-        spark, cube = centres.sparkSession, [CUBE, *self.on]
-        centres = centres.withColumnRenamed("_copies", "weight")
-        placed = self.grid.place(centres, "point")
-        cubes = join_sizes(placed, self._spread(prices), cube, "weight").where("left_rows > 0")
-        size, candidates = F.col("size"), F.col("right_rows")
-        too_many_pairs = size > BLOCK_ROWS.of(spark) ** 2
-        busy = too_many_pairs | (candidates > GROUP_ROWS.of(spark) / _ROWS_PER_CENTRE)
-
-        rows, has_many_rows = F.sum("weight").alias("size"), size > _ROWS_PER_CENTRE
-        oversized = centres.groupBy(*self.keys).agg(rows).where(has_many_rows)
-        loads = cubes.select(busy.alias("busy"), size).union(oversized.select(F.lit(True), size))
-        any_busy, pairs = loads.agg(F.max("busy"), F.sum(F.when(~F.col("busy"), size))).first()
-        if not any_busy:
-            return None, pairs or 0
-        # Once the extra passes have to run, they are the cheaper way for middling cubes too.
-        dense = materialize(cubes.where(busy | (candidates > CIRCLE_ROWS.of(spark))))
-        sizes = (
-            placed.join(dense, cube, "left")
-            .groupBy(*self.keys)
-            .agg(rows, (F.count(candidates) > 0).alias("dense"))
-        )
-        crowded = sizes.where(has_many_rows | F.col("dense")).drop("dense")
-        return CrowdedKeys(crowded, self.keys), pairs or 0
+    def cube(self) -> list[str]:
+        return [CUBE, *self.on]
 
-    def by_pairs(
-        self, centres: DataFrame, prices: DataFrame, without: DataFrame | None, pairs: float
+    @property
+    def wide_grid(self) -> RadiusGrid:
+        return RadiusGrid(self.grid.radius_km, WIDE_SIDE_IN_RADII)
+
+    def medians(
+        self, centres: DataFrame, prices: DataFrame, without: DataFrame | None
     ) -> DataFrame:
-        """Medians of centres that are known to have few pairs."""
-        placed, spread = self.grid.place(centres, "point"), self._spread(prices)
-        joined = join_by_work(placed, spread, [CUBE, *self.on], pairs)
-        found = self._counting(joined.where(self.grid.in_range("point", "other")))
-        if without is not None:
-            found = found.join(without, [*self.keys, "_item"], "left_anti")
-        if self.once_per_item:
-            items = F.collect_set(F.struct("_item", "price"))
-            return gathered_quantiles(found, self.keys, items["price"])
-        each_copy = F.explode(F.array_repeat("price", F.col("weight").cast("int")))
-        found = found.withColumn("price", each_copy)
-        return gathered_quantiles(found, self.keys, F.collect_list("price"))
+        """Send each centre the cheapest of the three ways that it fits."""
+        several, large, crowded = F.col("several"), F.col("_large"), F.col("_crowded")
+        placed = self.wide_grid.place(self._described(centres, without), "point")
+        spread = self.wide_grid.spread(prices, "point")
+        cubes = materialize(self._cube_sizes(placed, spread))
+        rows, any_crowded, any_large = cubes.agg(
+            F.sum(F.when(~crowded, F.col("size"))), F.max(crowded), F.max(large)
+        ).first()
+        parts, left_over = [], [placed.where(large)] if any_large else []
+        placed = placed.where(~large)
+        if any_crowded:
+            sizes = cubes.where(crowded).select(*self.cube, "size", "_candidates")
+            cities = CrowdedKeys(sizes, self.cube)
+            (dense, placed), (dense_prices, spread) = cities.split(placed), cities.split(spread)
+            dense = materialize(dense)
+            tiled, overloaded = self.by_tiles(dense.where(~several), dense_prices)
+            parts.append(tiled)
+            left_over += [dense.where(several), overloaded]
+
+        found = self.by_cubes(placed, spread, rows or 0)
+        pairs = found.where(several)
+        if left_over:
+            keys = reduce(DataFrame.union, [each.select(_KEY) for each in left_over])
+            sizes = materialize(keys.groupBy(_KEY).agg(F.count("*").alias("size")))
+            if rest := CrowdedKeys.among(sizes, [_KEY], 0):
+                rest_without = None if without is None else rest.split(without)[0]
+                spots, pairs = materialize(rest.split(centres)[0]), rest.split(pairs)[1]
+                parts.append(self.by_spots(spots, prices, rest_without))
+        parts += [_as_medians(found.where(~several)), self._pooled(pairs, without)]
+        return reduce(DataFrame.unionByName, parts)
+
+    def by_cubes(self, centres: DataFrame, prices: DataFrame, rows: float) -> DataFrame:
+        """The median of each centre with one row, and the pairs of those with ``several``."""
+        centres = centres.select(*self.cube, *_CENTRE_COLUMNS)
+        prices = prices.select(*self.cube, "point.*", "price", "weight", "_item")
+        step, schema = partial(medians_in_cubes, cube=self.cube), _schema(centres, prices, "_item")
+        return materialize(in_batches(centres, prices, self.cube, rows, step, schema))
+
+    def by_tiles(self, centres: DataFrame, prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Medians of centres with one row in crowded cubes, and the centres of too large tiles."""
+        grid, tile, size = self.wide_grid, [*self.cube, TILE], F.col("size")
+        most = _GROUPS_PER_TILE * GROUP_ROWS.of(centres.sparkSession)
+        centres = materialize(in_tiles(centres, grid, self.cube))
+        prices = with_position(self._without_repeats(prices), "point")
+        arrays, sizes = prices_for_tiles(centres, prices, grid, self.cube, most)
+        rows = (sizes.where(size <= most).agg(F.sum(size)).first()[0] or 0) + centres.count()
+        sides, schema = (centres.select(*tile, *_CENTRE_COLUMNS), arrays), _schema(centres, prices)
+        found = in_batches(*sides, tile, rows, medians_in_tile, schema, key_by_key=True)
+        overloaded = centres.join(sizes.where(size > most), tile, "left_semi")
+        return materialize(_as_medians(found)), overloaded
 
     def by_spots(
         self, centres: DataFrame, prices: DataFrame, without: DataFrame | None
     ) -> DataFrame:
         """Medians of crowded centres, computing those that share a spot only once."""
         prices = self._merged(possibly_within(prices, centres, self.grid.radius_km))
-        centres = materialize(with_stand_in(centres, self.keys, self.spot, apart=without))
-        apart, copies, own_key = F.col("apart"), F.col("_copies"), F.struct(*self.keys)
+        centres = materialize(with_stand_in(centres, [_KEY], self.spot, apart=without))
+        apart, copies, own_key = F.col("apart"), F.col("_copies"), F.struct(_KEY)
         stand_ins = centres.where(F.col("stand_in") == own_key).select(
-            *self.centre_columns,
+            _KEY,
+            *self.spot,
             "several",
             F.when(apart, copies).otherwise(1).alias("_copies"),
         )
-        medians = medians_by_bands(prices, self.keys, partial(self._tally, stand_ins), without)
+        medians = medians_by_bands(prices, [_KEY], partial(self._tally, stand_ins), without)
         medians = materialize(medians.select(own_key.alias("stand_in"), "priced_count", "median"))
         # Copies of a centre's only row repeat every price alike, which leaves the median as it is.
         repeats = F.when(apart, 1).otherwise(copies).alias("_copies")
         return (
-            centres.select(*self.keys, "stand_in", repeats)
+            centres.select(_KEY, "stand_in", repeats)
             .distinct()
             .join(medians, "stand_in")
-            .select(*self.keys, (F.col("priced_count") * copies).alias("priced_count"), "median")
+            .select(_KEY, (F.col("priced_count") * copies).alias("priced_count"), "median")
+        )
+
+    def _described(self, centres: DataFrame, without: DataFrame | None) -> DataFrame:
+        """Add the radius, the prices left out, and if a centre has several or too many rows."""
+        rows, exclusions = F.col("_rows"), F.col("size") - F.col("_rows")
+        entries = centres.select(_KEY, F.lit(1).alias("_rows"))
+        if without is not None:
+            entries = entries.union(without.select(_KEY, F.lit(0)))
+        large = (rows > _ROWS_PER_CENTRE) | (exclusions > GROUP_ROWS.of(centres.sparkSession))
+        sizes = entries.groupBy(_KEY).agg(F.count("*").alias("size"), F.sum(rows).alias("_rows"))
+        sizes = sizes.where(large | (rows > 1)).select(_KEY, "size", large.alias("_large"))
+        unusual = CrowdedKeys(sizes, [_KEY])
+        radius = F.lit(float(self.grid.radius_km))
+        described = unusual.attach(centres).withColumns(
+            {
+                "several": F.col("_large").isNotNull(),
+                "_large": F.col("_large").eqNullSafe(True),
+                "_radius": F.least(self.own_radius, radius) if self.own_radius else radius,
+            }
         )
+        if without is None:
+            return described.withColumn("_without", F.lit(None).cast("array<double>"))
+        listed = F.collect_set(F.struct("_item", "price"))["price"].alias("_without")
+        lists = unusual.split(without)[1].groupBy(_KEY).agg(listed)
+        return materialize(described.join(lists, _KEY, "left"))
+
+    def _cube_sizes(self, centres: DataFrame, prices: DataFrame) -> DataFrame:
+        """Each cube's ``_candidates``, the rows its task would hold, and if that is too much."""
+        spark, large = centres.sparkSession, F.col("_large")
+        block, group = BLOCK_ROWS.of(spark), GROUP_ROWS.of(spark)
+        candidates, asking = F.count_if(large.isNull()), F.count_if(~large).cast("double")
+        listed = F.count_if(F.col("several") & ~large).cast("double") * candidates
+        crowded = (
+            (candidates > group / _ROWS_PER_CENTRE)
+            | (asking > group)
+            | (asking * candidates > (BLOCKS_PER_TILE * block) ** 2)
+            | (listed > block**2)
+        )
+        return (
+            centres.select(*self.cube, "several", large)
+            .unionByName(prices.select(*self.cube), allowMissingColumns=True)
+            .groupBy(*self.cube)
+            .agg(
+                candidates.alias("_candidates"),
+                (asking + candidates + listed).alias("size"),
+                crowded.alias("_crowded"),
+                F.max(large).alias("_large"),
+            )
+        )
+
+    def _pooled(self, pairs: DataFrame, without: DataFrame | None) -> DataFrame:
+        """Medians from the pairs of centres that are known to have few."""
+        if without is not None:
+            pairs = pairs.join(without, [_KEY, "_item"], "left_anti")
+        if self.once_per_item:
+            pairs = pairs.repartition(_KEY).distinct()
+        weight = F.col("weight") * F.col("_copies")
+        median = F.percentile("price", 0.5, weight).alias("median")
+        return pairs.groupBy(_KEY).agg(F.sum(weight).alias("priced_count"), median)
+
+    def _without_repeats(self, prices: DataFrame) -> DataFrame:
+        """Equal rows of a cube as one, with whether its item has ``several`` different ones."""
+        weight = (F.max if self.once_per_item else F.sum)("weight").alias("weight")
+        alike = prices.groupBy(*self.cube, "_candidates", "point", "price", "_item")
+        prices, item = materialize(alike.agg(weight)), [*self.cube, "_item"]
+        if not self.once_per_item:
+            return prices.withColumn("several", F.lit(False))
+        sizes = prices.groupBy(*item).agg(F.count("*").alias("size"), F.lit(True).alias("several"))
+        return CrowdedKeys(sizes.where("size > 1"), item).attach(prices).fillna({"several": False})
 
     def _merged(self, prices: DataFrame) -> DataFrame:
         """Equal prices at one spot as one row."""
@@ -174,7 +272,7 @@ class _Circles:
         """The prices in range by band, as :func:`medians_by_bands` asks for them."""
         equal = self.on
         if wanted is not None:
-            centres, equal = centres.join(wanted, self.keys), [*equal, WIDE_BAND]
+            centres, equal = centres.join(wanted, _KEY), [*equal, WIDE_BAND]
         found = weights_in_range(
             centres,
             prices,
@@ -190,8 +288,8 @@ class _Circles:
         # A price can be found twice only if it or the centre has several rows.
         twice = F.when(F.col("several") | F.col("_item_several"), F.col("_item")).alias("_item")
         weight = F.when(F.col("_item").isNull(), F.sum("weight")).otherwise(F.max("weight"))
-        found = found.select(*self.keys, BAND, twice, "weight")
-        return found.groupBy(*self.keys, BAND, "_item").agg(weight.alias("weight"))
+        found = found.select(_KEY, BAND, twice, "weight")
+        return found.groupBy(_KEY, BAND, "_item").agg(weight.alias("weight"))
 
     def _spread(self, prices: DataFrame) -> DataFrame:
         return self.grid.spread(prices.withColumnRenamed("point", "other"), "other")
@@ -202,3 +300,13 @@ class _Circles:
             distance = haversine_km(F.col("point"), F.col("other"))
             found = found.where(distance <= F.col(self.own_radius))
         return found.withColumn("weight", F.col("weight") * F.col("_copies"))
+
+
+def _schema(centres: DataFrame, prices: DataFrame, *further_columns: str) -> StructType:
+    own = centres.select(_KEY, "several", "_copies").schema
+    return StructType([*own, *prices.select("price", "weight", *further_columns).schema])
+
+
+def _as_medians(found: DataFrame) -> DataFrame:
+    count = (F.col("weight") * F.col("_copies")).alias("priced_count")
+    return found.select(_KEY, count, F.col("price").alias("median"))

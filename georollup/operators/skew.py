@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from georollup.scratch import materialize
 from georollup.session import BLOCK_ROWS, BROADCAST_ROWS, GROUP_ROWS
@@ -17,6 +21,8 @@ Transform = Callable[[DataFrame], DataFrame]
 _BLOCKS = ["_left_block", "_right_block"]
 #: How many pairs of blocks, or as much other work, may be coalesced into one task.
 _BLOCK_PAIRS_PER_TASK = 4
+_BATCHES_PER_TASK = 8
+_FEWEST_ROWS_PER_TASK = 5_000
 
 
 class CrowdedKeys:
@@ -51,6 +57,49 @@ class CrowdedKeys:
             rows = rows.join(lookup, self._keys, "left_anti")
         return reduce(DataFrame.unionByName, crowded), rows
 
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """All rows with the further columns of the sizes, which are null for other keys."""
+        crowded, others = self.split(rows)
+        return crowded.unionByName(others, allowMissingColumns=True)
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """Enough tasks for each to hold its share of the rows, and for all cores if that pays."""
+    tasks = max(spark.sparkContext.defaultParallelism, rows / GROUP_ROWS.of(spark))
+    return max(1, math.ceil(min(tasks, rows / _FEWEST_ROWS_PER_TASK)))
+
+
+def in_batches(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rows: float,
+    step: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    *,
+    key_by_key: bool = False,
+) -> DataFrame:
+    """Apply ``step`` to both sides' rows of many keys at a time, of which there are about ``rows``.
+
+    The caller must have checked that every key fits a task.
+    """
+    tasks, schema = tasks_for(left.sparkSession, rows), schema.toNullable()
+    common = left.select(*keys).union(right.select(*keys)).schema
+    alike = {key.name: F.col(key.name).cast(key.dataType) for key in common}
+    sides = [side.withColumns(alike) for side in (left, right)]
+    arrow_schema = to_arrow_schema(schema)
+    if not key_by_key:
+        batch = F.pmod(F.xxhash64(*keys), tasks * _BATCHES_PER_TASK)
+        sides, keys = [side.withColumn("_batch", batch) for side in sides], ["_batch"]
+
+    def applied(one: pa.Table, other: pa.Table) -> pa.Table:
+        if not len(one):
+            return arrow_schema.empty_table()
+        return step(one, other).select(arrow_schema.names).cast(arrow_schema)
+
+    one, other = (side.repartition(tasks, *keys).groupBy(*keys) for side in sides)
+    return one.cogroup(other).applyInArrow(applied, schema)
+
 
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], *, small: Transform, large: Transform
@@ -89,6 +138,19 @@ def spread_join(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def possibly_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A superset of the rows that share a key with ``others``, found without shuffling the rows.
+
+    Each key of ``others`` sets one bit in a table of bounded size, which is broadcast.
+    """
+    code = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    word = F.pmod(F.shiftright(code, 6), BROADCAST_ROWS.of(rows.sparkSession))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, 64).cast("int"))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def join_by_work(left: DataFrame, right: DataFrame, keys: list[str], pairs: float) -> DataFrame:
     """Inner join of about this many pairs. Many pairs get all tasks, however few their bytes."""
     spark = left.sparkSession
@@ -98,14 +160,9 @@ def join_by_work(left: DataFrame, right: DataFrame, keys: list[str], pairs: floa
     return left.join(right.hint("merge"), keys)
 
 
-def join_sizes(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], weight: str | None = None
-) -> DataFrame:
-    """Each key's ``left_rows`` and ``right_rows``, and the work of joining them as ``size``.
-
-    ``weight`` names a column of both sides that says how many rows each row stands for.
-    """
-    rows, none = F.col(weight) if weight else F.lit(1), F.lit(0)
+def join_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's ``left_rows`` and ``right_rows``, and the work of joining them as ``size``."""
+    rows, none = F.lit(1), F.lit(0)
     sides = left.select(*keys, rows.alias("_left"), none.alias("_right")).unionByName(
         right.select(*keys, none.alias("_left"), rows.alias("_right"))
     )

@@ -7,6 +7,7 @@ radius touches. These are at most eight, and three or four on average.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,8 @@ SLACK_KM = 1e-6
 
 # Larger cubes mean fewer copies to shuffle and more pairs to test, and a test costs far less.
 _SIDE_IN_RADII = 4
+#: The side for searches that narrow a cube down inside a task rather than test all its pairs.
+WIDE_SIDE_IN_RADII = 8
 
 
 def axis_names(point: str) -> list[str]:
@@ -42,6 +45,12 @@ def with_position(rows: DataFrame, point: str) -> DataFrame:
     return rows.withColumns(dict(zip(axis_names(point), geo.position_km(F.col(point)))))
 
 
+def is_on_globe(point: str) -> Column:
+    """Whether a point has a position, which takes finite coordinates."""
+    # Spark orders NaN above infinity, so one comparison rules out both.
+    return (F.abs(f"{point}.latitude") < math.inf) & (F.abs(f"{point}.longitude") < math.inf)
+
+
 def squared_chord(point: str, other: str) -> Column:
     return geo.squared_length([a - b for a, b in zip(axes(point), axes(other))])
 
@@ -60,13 +69,13 @@ def into_cubes_around(
 class RadiusGrid:
     """Keys two tables so that points within a radius of each other share exactly one cube."""
 
-    def __init__(self, radius_km: float):
+    def __init__(self, radius_km: float, side_in_radii: float = _SIDE_IN_RADII):
         if not radius_km >= 0:
             raise ValueError(f"the radius must not be negative, got {radius_km}")
         self.radius_km = radius_km
         self._chord_km = geo.chord_km(radius_km)
         self._reach_km = self._chord_km + SLACK_KM
-        self.side_km = max(_SIDE_IN_RADII * self._reach_km, geo.MIN_CUBE_KM)
+        self.side_km = max(side_in_radii * self._reach_km, geo.MIN_CUBE_KM)
 
     def place(self, rows: DataFrame, point: str) -> DataFrame:
         """Key each row by the cube that holds its point."""

@@ -107,17 +107,35 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def rows_read(spark: SparkSession) -> Iterator[list[int]]:
     """A list that afterwards holds the rows that each stage of the block has read from files."""
-    context, group, counts = spark.sparkContext, uuid4().hex, []
+    counts = []
+    with _stages(spark) as stages:
+        yield counts
+    counts += [stage.inputRecords() for stage in stages]
+
+
+@contextmanager
+def shuffled(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """A dict that afterwards holds the ``rows`` and ``bytes`` that the block has shuffled."""
+    totals = {}
+    with _stages(spark) as stages:
+        yield totals
+    totals["rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    totals["bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+@contextmanager
+def _stages(spark: SparkSession) -> Iterator[list]:
+    context, group, attempts = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield counts
+        yield attempts
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    counts += [store.lastStageAttempt(stage).inputRecords() for stage in stages]
+    attempts += [store.lastStageAttempt(stage) for stage in stages]
 
 
 def _sort_key(row: Sequence) -> list[tuple]:
