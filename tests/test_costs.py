@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from georollup.operators.circles import circle_medians
+from georollup.plans import geography
 from georollup.session import BLOCK_ROWS, CIRCLE_ROWS, GROUP_ROWS
-from tests.support import POINT, assert_rows, frame, settings, shuffled
+from tests.support import POINT, assert_rows, frame, settings, shuffled, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -66,3 +67,19 @@ def test_every_way_counts_an_item_once_and_leaves_out_what_it_is_told(spark, lim
             without=frame(spark, left_out, "id int, item int, price double"),
         )
         assert_rows(found, expected)
+
+
+@pytest.fixture(scope="module")
+def busy_town(tmp_path_factory):
+    """1,500 places within a few kilometres, half of which have two hotels."""
+    places = [(n, f"/{n}/", *point) for n, point in enumerate(town(1_500, 0.005))]
+    amounts = np.random.default_rng(3).uniform(30, 300, len(places))
+    hotels = [(n, n // 2, amounts[n], 1 + n % 2, *places[n][2:]) for n in range(len(places))]
+    return write_tables(tmp_path_factory.mktemp("town"), places=places, hotels=hotels)
+
+
+def test_hotel_circles_shuffle_no_pairs(spark, busy_town):
+    with shuffled(spark) as cost:
+        rows = geography.hotel_circle_median(spark, busy_town).collect()
+    assert [row.hotel_count for row in rows] == [1_500] * 1_500
+    assert cost["bytes"] < 1_000_000
