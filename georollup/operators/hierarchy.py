@@ -43,9 +43,13 @@ def chain_members(places: DataFrame) -> DataFrame:
     return parsed_paths(places).select("place_id", F.explode(chain).alias("parent_place_id"))
 
 
-def ancestor_pairs(places: DataFrame) -> DataFrame:
-    """The closure: each ``place_id`` with each of its ancestors (``parent_place_id``), once."""
-    return chain_members(places).distinct()
+def ancestor_pairs(places: DataFrame, among: CrowdedKeys | None = None) -> DataFrame:
+    """The closure: each ``place_id`` with each of its ancestors (``parent_place_id``), once.
+
+    With ``among``, the pairs of all other ancestors are dropped before repeats are looked for.
+    """
+    members = chain_members(places)
+    return (among.split(members)[0] if among else members).distinct()
 
 
 def ancestor_ids(closure: DataFrame) -> DataFrame:

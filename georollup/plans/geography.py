@@ -11,10 +11,16 @@ from georollup.functions import geo
 from georollup.functions.prices import without_placeholder
 from georollup.operators.circles import circle_medians
 from georollup.operators.components import linked_clusters
-from georollup.operators.hierarchy import ancestor_pairs, place_chains, under_ancestors
+from georollup.operators.hierarchy import (
+    ancestor_pairs,
+    chain_members,
+    place_chains,
+    under_ancestors,
+)
 from georollup.operators.nearest import nearest
 from georollup.operators.pricing import FILL_RADIUS_KM, PRICE, place_points, with_points
 from georollup.operators.quantiles import exact_quantiles
+from georollup.operators.skew import CrowdedKeys, tasks_for
 from georollup.plans.inputs import read_coordinates, read_places, read_pricing
 from georollup.scratch import materialize
 from georollup.sources.tables import Source, read_table
@@ -30,8 +36,13 @@ def locate_places_from_descendants(spark: SparkSession, source: Source) -> DataF
     """
     places = read_places(spark, source)
     position = dict(zip("xyz", geo.position_km(F.col("point"))))
+    located = places.where(F.col("place_id").isNotNull() & geo.coordinate_issue().isNull())
+    tasks = tasks_for(spark, places.count())
+    unlocated = _unlocated_ancestors(places, located, tasks)
+    closure = materialize(ancestor_pairs(places, among=unlocated))
+    below = closure.select("place_id").repartition(tasks, "place_id").hint("merge")
     own = materialize(
-        place_points(places.where(geo.coordinate_issue().isNull()))
+        place_points(located.repartition(tasks, "place_id").join(below, "place_id", "left_semi"))
         .groupBy("place_id")
         .agg(F.count("*").alias("points"), *[F.sum(position[a]).alias(a) for a in position])
     )
@@ -39,14 +50,23 @@ def locate_places_from_descendants(spark: SparkSession, source: Source) -> DataF
     shortest = _SHORTEST_MEAN * geo.EARTH_RADIUS_KM * points
     mean = F.when(F.sqrt(geo.squared_length(total)) >= shortest, geo.direction_of(*total))
     return (
-        under_ancestors(own, ancestor_pairs(places), keep_empty=True)
+        under_ancestors(own, closure, keep_empty=True)
         .groupBy("place_id")
         .agg(F.coalesce(points, F.lit(0)).alias("point_count"), mean.alias("mean"))
-        .join(own, "place_id", "left_anti")
         .select("place_id", "point_count", "mean.latitude", "mean.longitude")
     )
 
 
+def _unlocated_ancestors(places: DataFrame, located: DataFrame, tasks: int) -> CrowdedKeys:
+    """The ancestors without a located row, sized by the chains that they stand in."""
+    ancestor = "parent_place_id"
+    sizes = chain_members(places).groupBy(ancestor).agg(F.count("*").alias("size"))
+    known = located.select(F.col("place_id").alias(ancestor))
+    # Ids compress so well that tasks sized by bytes would each get millions of them.
+    sizes, known = (ids.repartition(tasks, ancestor) for ids in (sizes, known))
+    return CrowdedKeys(sizes.join(known.hint("merge"), ancestor, "left_anti"), [ancestor])
+
+
 def hotel_circle_median(
     spark: SparkSession, source: Source, *, radius_km: float = FILL_RADIUS_KM
 ) -> DataFrame:

@@ -83,3 +83,13 @@ def test_hotel_circles_shuffle_no_pairs(spark, busy_town):
         rows = geography.hotel_circle_median(spark, busy_town).collect()
     assert [row.hotel_count for row in rows] == [1_500] * 1_500
     assert cost["bytes"] < 1_000_000
+
+
+def test_only_the_ancestors_without_a_point_gather_their_descendants(spark, tmp_path):
+    trunk = [(n, "/".join(map(str, range(n + 1))), 10.0 if n else None, 20.0) for n in range(20)]
+    leaves = [(n, f"{trunk[-1][1]}/{n}", 10.0, 20.0) for n in range(20, 3_000)]
+    source = write_tables(tmp_path, places=trunk + leaves)
+    with shuffled(spark) as cost:
+        found = geography.locate_places_from_descendants(spark, source)
+        assert_rows(found, [(0, 2_999, 10.0, 20.0)])
+    assert cost["rows"] < 12 * 3_000
