@@ -8,7 +8,7 @@ from functools import reduce
 from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,7 @@ _BLOCKS = ["_left_block", "_right_block"]
 _BLOCK_PAIRS_PER_TASK = 4
 _BATCHES_PER_TASK = 8
 _FEWEST_ROWS_PER_TASK = 5_000
+_COUNTING_BUCKETS = 2_048
 
 
 class CrowdedKeys:
@@ -49,6 +50,18 @@ class CrowdedKeys:
         crowded = sizes.where(F.col("size") > limit)
         return None if crowded.isEmpty() else cls(crowded, keys)
 
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], **details: Column) -> CrowdedKeys | None:
+        """The keys with more rows than one group may have, with ``details`` from their ``size``."""
+        # Counting by bucket first shuffles next to nothing, however many keys there are.
+        bucket = F.pmod(F.xxhash64(*keys), _COUNTING_BUCKETS)
+        limit = GROUP_ROWS.of(rows.sparkSession)
+        counts = rows.groupBy(bucket.alias("bucket")).count().where(F.col("count") > limit)
+        if not (full := [row.bucket for row in counts.collect()]):
+            return None
+        sizes = rows.where(bucket.isin(full)).groupBy(*keys).agg(F.count("*").alias("size"))
+        return cls(sizes.where(F.col("size") > limit).withColumns(details), keys)
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of crowded keys, with any further columns of the sizes, and the other rows."""
         crowded = []
@@ -106,8 +119,7 @@ def by_group_size(
 ) -> DataFrame:
     """Apply ``small`` to the groups that fit one task and ``large`` to the others."""
     rows = materialize(rows)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
-    crowded = CrowdedKeys.among(sizes, keys, GROUP_ROWS.of(rows.sparkSession))
+    crowded = CrowdedKeys.of(rows, keys)
     if crowded is None:
         return small(rows)
     large_groups, small_groups = crowded.split(rows)
@@ -121,9 +133,7 @@ def spread_join(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     ``rows`` is read more than once, so it should be stored or cheap to compute.
     """
     keys, limit, piece = list(keys), GROUP_ROWS.of(rows.sparkSession), F.col("_piece")
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
-    sizes = sizes.withColumn("_piece", F.ceil(F.col("size") / limit))
-    crowded = CrowdedKeys.among(sizes, keys, limit)
+    crowded = CrowdedKeys.of(rows, keys, _piece=F.ceil(F.col("size") / limit))
     if crowded is None:
         return rows.join(table, keys, "left")
     keyless = reduce(or_, map(F.isnull, keys))

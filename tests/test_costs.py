@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from georollup.learning import price_model
 from georollup.operators.circles import circle_medians
 from georollup.plans import geography
 from georollup.session import BLOCK_ROWS, CIRCLE_ROWS, GROUP_ROWS
@@ -93,3 +94,15 @@ def test_only_the_ancestors_without_a_point_gather_their_descendants(spark, tmp_
         found = geography.locate_places_from_descendants(spark, source)
         assert_rows(found, [(0, 2_999, 10.0, 20.0)])
     assert cost["rows"] < 12 * 3_000
+
+
+def test_exact_medians_are_taken_only_around_suspect_prices(spark):
+    amounts = np.random.default_rng(4).uniform(50, 150, 10_000)
+    amounts[0] *= 100
+    rows = frame(spark, enumerate(amounts), "id int, price double")
+    rows = rows.selectExpr("*", "id DIV 1000 AS region", "id DIV 25 AS town")
+    with shuffled(spark) as cost:
+        found = price_model.with_log_price(rows, "price", ["region", "town"])
+        expected = np.log([np.median(amounts[:25]), *amounts[1:]])
+        assert_rows(found.select("id", "log_price"), enumerate(expected))
+    assert cost["rows"] < len(amounts)
