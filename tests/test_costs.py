@@ -106,3 +106,13 @@ def test_exact_medians_are_taken_only_around_suspect_prices(spark):
         expected = np.log([np.median(amounts[:25]), *amounts[1:]])
         assert_rows(found.select("id", "log_price"), enumerate(expected))
     assert cost["rows"] < len(amounts)
+
+
+def test_areas_are_looked_up_once_for_all_kinds_of_places_in_them(spark, tmp_path):
+    places = [(n, f"type {n % 50}", n // 2_500, n // 500, n // 50, 80.0) for n in range(10_000)]
+    rows = frame(spark, places, "id int, type string, a int, b int, c int, label_price double")
+    price_model.train_price_model(rows, ["type"], ["a", "b", "c"], str(tmp_path))
+    with shuffled(spark) as cost:
+        found = price_model.predict_prices(spark, str(tmp_path), rows).collect()
+    assert [row.predicted_price for row in found] == pytest.approx([80] * len(places), rel=1e-5)
+    assert cost["rows"] < 3 * len(places)
