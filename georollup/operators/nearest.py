@@ -1,37 +1,54 @@
 """Exact nearest neighbours on the globe.
 
 Each point searches only as far as it has to: metres in a city, thousands of kilometres at sea.
-Grids of several sizes keep a few targets of every cube as landmarks. The k-th closest landmark
-in the cubes around a point bounds the distance to its k-th nearest target, and the point is then
-joined with all targets within that bound, on the one grid that suits it.
+Most points find their targets in and around their own cube, within one task. For the rest, grids
+of several sizes keep a few targets of every cube as landmarks. The k-th closest landmark in the
+cubes around a point bounds the distance to its k-th nearest target, and the point is then joined
+with all targets within that bound, on the one grid that suits it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from georollup.functions import geo
+from georollup.operators.local.closest import closest_in_cubes
 from georollup.operators.ordering import top_k
-from georollup.operators.skew import block_join, spread_join
+from georollup.operators.skew import (
+    CrowdedKeys,
+    block_join,
+    in_batches,
+    join_sizes,
+    possibly_matching,
+    spread_join,
+)
 from georollup.operators.spatial import (
     CUBE,
     SLACK_KM,
+    WIDE_SIDE_IN_RADII,
+    RadiusGrid,
     axes,
     axis_names,
     into_cubes_around,
+    is_on_globe,
     squared_chord,
     with_position,
 )
 from georollup.scratch import materialize
+from georollup.session import GROUP_ROWS
 
 _GRID_CUBE = [CUBE, "_level"]
 _SPARE_LANDMARKS = 5
 # Most points find their landmarks in cubes up to this size; only the rest look at wider ones.
 _NEARBY_KM = 64.0
+# A cube's halo is this many times the distance to the k-th target, were targets spread evenly.
+_HALO_FACTOR = 5
 
 
 def nearest(
@@ -56,10 +73,61 @@ def nearest(
     targets = top_k(targets, ["latitude", "longitude"], [target_id], k)
     targets = materialize(targets.select(target_id, geo.point("target")))
 
+    origins = origins.select(*dict.fromkeys([*keys, "point"]))
+    pairs, unsettled = _pairs_by_cubes(origins, targets, target_id, k, max_km)
+    if not unsettled.isEmpty():
+        pairs = pairs.unionByName(_pairs_by_landmarks(unsettled, targets, target_id, k, max_km))
+    distance = geo.haversine_km(F.col("point"), F.col("target")).alias("distance_km")
+    found = pairs.select(*keys, target_id, distance)
+    if k > 1:
+        found = found.groupBy(*keys, target_id).agg(F.min("distance_km").alias("distance_km"))
+    return top_k(found, keys, ["distance_km", target_id], k).where(F.col("distance_km") <= max_km)
+
+
+def _pairs_by_cubes(
+    origins: DataFrame, targets: DataFrame, target_id: str, k: int, max_km: float
+) -> tuple[DataFrame, DataFrame]:
+    """Origins with their closest targets, and the origins that are remote or in a crowded cube."""
+    even_km = 2 * geo.EARTH_RADIUS_KM * math.sqrt(k / max(targets.count(), 1))
+    grid = RadiusGrid(_HALO_FACTOR * even_km, WIDE_SIDE_IN_RADII)
+    full_reach = geo.chord_km(max_km) + SLACK_KM
+    halo_km = min(geo.chord_km(grid.radius_km) + SLACK_KM, full_reach)
+    placed = grid.place(origins.where(is_on_globe("point")), "point")
+    spread = with_position(targets.where(is_on_globe("target")), "target")
+    spread = into_cubes_around(spread, "target", halo_km, grid.side_km)
+
+    size, own = F.col("size"), F.struct(*origins.columns).alias("_origin")
+    load = (F.col("left_rows") * k + F.col("right_rows")).alias("size")
+    sizes = materialize(join_sizes(placed, spread, [CUBE]).select(CUBE, load))
+    too_large = size > GROUP_ROWS.of(origins.sparkSession)
+    rows, any_crowded = sizes.agg(F.sum(F.when(~too_large, size)), F.max(too_large)).first()
+    others = origins.where(~is_on_globe("point").eqNullSafe(True))
+    if any_crowded:
+        crowded = CrowdedKeys(sizes.where(too_large), [CUBE])
+        (dense, placed), spread = crowded.split(placed), crowded.split(spread)[1]
+        others = others.union(dense.select(*origins.columns))
+
+    placed = placed.select(CUBE, own, "point.*")
+    spread = spread.select(CUBE, F.col(target_id).alias("_target"), "target.*")
+    details = StructType.fromDDL("_settled boolean, _latitude double, _longitude double")
+    schema = StructType([placed.schema["_origin"], spread.schema["_target"], *details])
+    step = partial(closest_in_cubes, k=k, side_km=grid.side_km, halo_km=halo_km, max_km=full_reach)
+    found = materialize(in_batches(placed, spread, [CUBE], rows or 0, step, schema))
+    target = F.struct(*[F.col(f"_{name}").alias(name) for name in ("latitude", "longitude")])
+    pairs = found.where("_settled").select(
+        "_origin.*", F.col("_target").alias(target_id), target.alias("target")
+    )
+    return pairs, materialize(others.union(found.where("NOT _settled").select("_origin.*")))
+
+
+def _pairs_by_landmarks(
+    origins: DataFrame, targets: DataFrame, target_id: str, k: int, max_km: float
+) -> DataFrame:
+    """Origins with a few targets that include their closest, at any distance and density."""
     reach, full_reach = F.col("_reach"), geo.chord_km(max_km) + SLACK_KM
     widest = max(2 * full_reach, geo.MIN_CUBE_KM)
     nearby = _Grids(min(widest, _NEARBY_KM), geo.MIN_CUBE_KM, step=8)
-    searches = origins.select(*dict.fromkeys([*keys, "point"]), F.lit(full_reach).alias("_reach"))
+    searches = origins.withColumn("_reach", F.lit(full_reach))
     searches = _narrowed(searches, targets, target_id, k, nearby)
     if widest > 2 * _NEARBY_KM:
         remote = _Grids(widest, _NEARBY_KM, step=2)
@@ -68,15 +136,12 @@ def nearest(
 
     grids = _Grids(widest, geo.MIN_CUBE_KM, step=8)
     searches = grids.spread(searches, "point", reach)
-    distance = geo.haversine_km(F.col("point"), F.col("target")).alias("distance_km")
-    found = (
-        block_join(searches, grids.place(targets, "target"), _GRID_CUBE)
+    asked = possibly_matching(grids.place(targets, "target"), searches, _GRID_CUBE)
+    return (
+        block_join(searches, asked, _GRID_CUBE)
         .where(squared_chord("point", "target") <= reach * reach)
-        .select(*keys, target_id, distance)
+        .select(*origins.columns, target_id, "target")
     )
-    if k > 1:
-        found = found.groupBy(*keys, target_id).agg(F.min("distance_km").alias("distance_km"))
-    return top_k(found, keys, ["distance_km", target_id], k).where(F.col("distance_km") <= max_km)
 
 
 class _Grids:
@@ -108,9 +173,9 @@ def _narrowed(
 ) -> DataFrame:
     """Lower each ``_reach`` to the k-th closest landmark in the point's cubes, if there is one."""
     # Targets are dealt into hands by id, so landmarks of different hands are different targets.
-    hands = k + _SPARE_LANDMARKS
+    hands, placed = k + _SPARE_LANDMARKS, grids.place(searches, "point")
     landmarks = materialize(
-        grids.place(targets, "target")
+        possibly_matching(grids.place(targets, "target"), placed, _GRID_CUBE)
         .groupBy(*_GRID_CUBE, F.pmod(F.xxhash64(target_id), hands).alias("_hand"))
         .agg(*[F.first(axis).alias(axis) for axis in axis_names("target")])
     )
@@ -118,7 +183,7 @@ def _narrowed(
     closest = [F.coalesce(F.min(F.when(hand == number, chord)), endless) for number in range(hands)]
     bound = F.sqrt(F.get(F.sort_array(F.array(*closest)), k - 1)) + SLACK_KM
     return materialize(
-        spread_join(grids.place(searches, "point"), landmarks, *_GRID_CUBE)
+        spread_join(placed, landmarks, *_GRID_CUBE)
         .withColumn("_squared_chord", squared_chord("point", "target"))
         .groupBy(*searches.drop("point").columns, "point.latitude", "point.longitude")
         .agg(bound.alias("_bound"))

@@ -5,6 +5,7 @@ import pytest
 
 from georollup.learning import price_model
 from georollup.operators.circles import circle_medians
+from georollup.operators.nearest import nearest
 from georollup.plans import geography
 from georollup.session import BLOCK_ROWS, CIRCLE_ROWS, GROUP_ROWS
 from tests.support import POINT, assert_rows, frame, settings, shuffled, write_tables
@@ -116,3 +117,17 @@ def test_areas_are_looked_up_once_for_all_kinds_of_places_in_them(spark, tmp_pat
         found = price_model.predict_prices(spark, str(tmp_path), rows).collect()
     assert [row.predicted_price for row in found] == pytest.approx([80] * len(places), rel=1e-5)
     assert cost["rows"] < 3 * len(places)
+
+
+def rows_shuffled_by_nearest(spark, origins, targets, k):
+    sides = numbered(spark, origins), numbered(spark, targets, "other")
+    with shuffled(spark) as cost:
+        rows = nearest(*sides, ["id"], "other", k=k).collect()
+    closest = [n for origin in origins for n in np.argsort(distances_km(origin, targets))[:k]]
+    assert [row.other for row in sorted(rows, key=lambda row: (row.id, row.position))] == closest
+    return cost["rows"]
+
+
+def test_a_few_searches_do_not_shuffle_all_targets_for_every_grid(spark):
+    origins = np.vstack([town(20, 1), (-40, -170)])
+    assert rows_shuffled_by_nearest(spark, origins, town(20_000, 1), k=1) < 10 * 20_000
