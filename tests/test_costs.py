@@ -131,3 +131,7 @@ def rows_shuffled_by_nearest(spark, origins, targets, k):
 def test_a_few_searches_do_not_shuffle_all_targets_for_every_grid(spark):
     origins = np.vstack([town(20, 1), (-40, -170)])
     assert rows_shuffled_by_nearest(spark, origins, town(20_000, 1), k=1) < 10 * 20_000
+
+
+def test_many_searches_shuffle_little_more_than_their_results(spark):
+    assert rows_shuffled_by_nearest(spark, town(5_000, 1), town(1_000, 1), k=3) < 12 * 5_000
