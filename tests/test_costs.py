@@ -8,6 +8,7 @@ from georollup.operators.circles import circle_medians
 from georollup.operators.nearest import nearest
 from georollup.plans import geography
 from georollup.session import BLOCK_ROWS, CIRCLE_ROWS, GROUP_ROWS
+from georollup.sources.output import Output
 from tests.support import POINT, assert_rows, frame, settings, shuffled, write_tables
 
 
@@ -135,3 +136,12 @@ def test_a_few_searches_do_not_shuffle_all_targets_for_every_grid(spark):
 
 def test_many_searches_shuffle_little_more_than_their_results(spark):
     assert rows_shuffled_by_nearest(spark, town(5_000, 1), town(1_000, 1), k=3) < 12 * 5_000
+
+
+def test_a_lookup_in_every_bucket_does_not_shuffle_the_table(spark, tmp_path):
+    table = Output(spark, str(tmp_path)).table("prices", bucket_by=["id"])
+    table.create(spark.range(20_000).selectExpr("id", "1 AS price"))
+    table.upsert(spark.range(100).selectExpr("id", "2 AS price"), ["id"])
+    with shuffled(spark) as cost:
+        assert_rows(table.rows_like(spark.range(200)), [(n, 2 - n // 100) for n in range(200)])
+    assert cost["rows"] < 2_000
