@@ -6,7 +6,7 @@ import pytest
 from georollup.learning import price_model
 from georollup.operators.circles import circle_medians
 from georollup.operators.nearest import nearest
-from georollup.plans import geography
+from georollup.plans import geography, merges
 from georollup.session import BLOCK_ROWS, CIRCLE_ROWS, GROUP_ROWS
 from georollup.sources.output import Output
 from tests.support import POINT, assert_rows, frame, settings, shuffled, write_tables
@@ -145,3 +145,9 @@ def test_a_lookup_in_every_bucket_does_not_shuffle_the_table(spark, tmp_path):
     with shuffled(spark) as cost:
         assert_rows(table.rows_like(spark.range(200)), [(n, 2 - n // 100) for n in range(200)])
     assert cost["rows"] < 2_000
+
+
+def test_a_refresh_shuffles_no_pairs(spark, busy_town):
+    with shuffled(spark) as cost:
+        assert_rows(merges.refresh_prices(spark, busy_town), [])
+    assert cost["bytes"] < 1_000_000
