@@ -6,7 +6,7 @@ import pytest
 from georollup.learning import price_model
 from georollup.operators.circles import circle_medians
 from georollup.operators.nearest import nearest
-from georollup.plans import geography, merges
+from georollup.plans import evaluation, geography, merges
 from georollup.session import BLOCK_ROWS, CIRCLE_ROWS, GROUP_ROWS
 from georollup.sources.output import Output
 from tests.support import POINT, assert_rows, frame, settings, shuffled, write_tables
@@ -151,3 +151,10 @@ def test_a_refresh_shuffles_no_pairs(spark, busy_town):
     with shuffled(spark) as cost:
         assert_rows(merges.refresh_prices(spark, busy_town), [])
     assert cost["bytes"] < 1_000_000
+
+
+def test_a_radius_sweep_shuffles_no_pairs(spark, busy_town):
+    with shuffled(spark) as cost:
+        rows = evaluation.radius_sweep(spark, busy_town).collect()
+    assert max(rows)[:4] == (25, 750, 0, 750)
+    assert cost["bytes"] < 2_000_000
