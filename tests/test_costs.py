@@ -6,7 +6,7 @@ import pytest
 from georollup.learning import price_model
 from georollup.operators.circles import circle_medians
 from georollup.operators.nearest import nearest
-from georollup.plans import evaluation, geography, merges
+from georollup.plans import enrich, evaluation, geography, merges
 from georollup.session import BLOCK_ROWS, CIRCLE_ROWS, GROUP_ROWS
 from georollup.sources.output import Output
 from tests.support import POINT, assert_rows, frame, settings, shuffled, write_tables
@@ -158,3 +158,10 @@ def test_a_radius_sweep_shuffles_no_pairs(spark, busy_town):
         rows = evaluation.radius_sweep(spark, busy_town).collect()
     assert max(rows)[:4] == (25, 750, 0, 750)
     assert cost["bytes"] < 2_000_000
+
+
+def test_prices_by_stars_shuffle_no_pairs(spark, busy_town):
+    with shuffled(spark) as cost:
+        rows = enrich.enrich_places_by_stars(spark, busy_town, radius_km=1).collect()
+    assert sum(not row.filled for row in rows) == 1_500 < len(rows)
+    assert cost["bytes"] < 1_000_000
