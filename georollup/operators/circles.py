@@ -8,11 +8,11 @@ in several passes, whole cells at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,7 @@ _GROUPS_PER_TILE = 8
 
 _KEY = "_key"
 _CENTRE_COLUMNS = (_KEY, "point.*", "_radius", "_copies", "several", "_without")
+_CIRCLE_LIST = "array<struct<latitude: double, longitude: double, _radius: double>>"
 
 
 def circle_medians(
@@ -57,6 +58,7 @@ def circle_medians(
     *,
     on: Sequence[str] = (),
     once_per: str | None = None,
+    once_per_row: bool = False,
     own_radius: str | None = None,
     without: DataFrame | None = None,
 ) -> DataFrame:
@@ -71,16 +73,19 @@ def circle_medians(
         once_per: a column that identifies a price, which then counts once for a centre however
             many of their rows are in range. By default every pair of rows counts, as often as
             the optional ``weight`` columns of both tables say.
+        once_per_row: the same where each row is a price of its own, which then needs no id.
         own_radius: a column of ``centres`` with a radius of at most ``radius_km``.
         without: the keys, ``once_per`` and ``price`` of each price that is in a centre's range
             but must not count for it.
     """
-    circles = _Circles(RadiusGrid(radius_km), list(on), bool(once_per), own_radius)
+    if once_per and once_per_row:
+        raise ValueError("a price is identified either by once_per or by its row")
+    if without is not None and not once_per:
+        raise ValueError("leaving prices out needs once_per to identify them")
+    circles = _Circles(RadiusGrid(radius_km), list(on), bool(once_per), once_per_row, own_radius)
     item = (F.col(once_per) if once_per else F.lit(None).cast("byte")).alias("_item")
-    if once_per:
+    if once_per or once_per_row:
         centres, prices = centres.drop("weight"), prices.drop("weight")
-    elif without is not None:
-        raise ValueError("leaving prices out needs once_per to identify them")
     # Unlike its fields, a struct equals itself even where they are null.
     key = F.struct(*keys).alias(_KEY)
     centres = centres.select(key, *circles.spot, weight_of(centres).alias("_copies"))
@@ -99,6 +104,7 @@ class _Circles:
     grid: RadiusGrid
     on: list[str]
     once_per_item: bool
+    once_per_row: bool
     own_radius: str | None
 
     @property
@@ -119,7 +125,8 @@ class _Circles:
     ) -> DataFrame:
         """Send each centre the cheapest of the three ways that it fits."""
         several, large, crowded = F.col("several"), F.col("_large"), F.col("_crowded")
-        placed = self.wide_grid.place(self._described(centres, without), "point")
+        described = self._described(centres, without)
+        placed = self.wide_grid.place(described, "point")
         spread = self.wide_grid.spread(prices, "point")
         cubes = materialize(self._cube_sizes(placed, spread))
         rows, any_crowded, any_large = cubes.agg(
@@ -143,14 +150,15 @@ class _Circles:
             sizes = materialize(keys.groupBy(_KEY).agg(F.count("*").alias("size")))
             if rest := CrowdedKeys.among(sizes, [_KEY], 0):
                 rest_without = None if without is None else rest.split(without)[0]
-                spots, pairs = materialize(rest.split(centres)[0]), rest.split(pairs)[1]
-                parts.append(self.by_spots(spots, prices, rest_without))
+                spots = described.select(*centres.columns, large, "_earlier")
+                spots, pairs = materialize(rest.split(spots)[0]), rest.split(pairs)[1]
+                parts += self._in_passes(spots, prices, rest_without)
         parts += [_as_medians(found.where(~several)), self._pooled(pairs, without)]
         return reduce(DataFrame.unionByName, parts)
 
     def by_cubes(self, centres: DataFrame, prices: DataFrame, rows: float) -> DataFrame:
         """The median of each centre with one row, and the pairs of those with ``several``."""
-        centres = centres.select(*self.cube, *_CENTRE_COLUMNS)
+        centres = centres.select(*self.cube, *_CENTRE_COLUMNS, "_earlier")
         prices = prices.select(*self.cube, "point.*", "price", "weight", "_item")
         step, schema = partial(medians_in_cubes, cube=self.cube), _schema(centres, prices, "_item")
         return materialize(in_batches(centres, prices, self.cube, rows, step, schema))
@@ -179,6 +187,7 @@ class _Circles:
             _KEY,
             *self.spot,
             "several",
+            "_earlier",
             F.when(apart, copies).otherwise(1).alias("_copies"),
         )
         medians = medians_by_bands(prices, [_KEY], partial(self._tally, stand_ins), without)
@@ -192,6 +201,22 @@ class _Circles:
             .select(_KEY, (F.col("priced_count") * copies).alias("priced_count"), "median")
         )
 
+    def _in_passes(
+        self, centres: DataFrame, prices: DataFrame, without: DataFrame | None
+    ) -> Iterator[DataFrame]:
+        """Medians by spots. Rows get an id only around centres with too many points to list."""
+        if not self.once_per_row:
+            yield self.by_spots(centres, prices, without)
+            return
+        if not (small := centres.where("NOT _large")).isEmpty():
+            yield self.by_spots(small, prices, without)
+        if not (large := centres.where("_large")).isEmpty():
+            near = possibly_within(prices, large, self.grid.radius_km)
+            # The rows are stored so that no retry can renumber them.
+            numbered = materialize(near.withColumn("_item", F.monotonically_increasing_id()))
+            by_item = replace(self, once_per_item=True, once_per_row=False)
+            yield by_item.by_spots(large, numbered, without)
+
     def _described(self, centres: DataFrame, without: DataFrame | None) -> DataFrame:
         """Add the radius, the prices left out, and if a centre has several or too many rows."""
         rows, exclusions = F.col("_rows"), F.col("size") - F.col("_rows")
@@ -208,14 +233,26 @@ class _Circles:
                 "several": F.col("_large").isNotNull(),
                 "_large": F.col("_large").eqNullSafe(True),
                 "_radius": F.least(self.own_radius, radius) if self.own_radius else radius,
+                "_earlier": F.lit(None).cast(_CIRCLE_LIST),
             }
         )
+        if self.once_per_row:
+            described = self._with_earlier_circles(described)
         if without is None:
             return described.withColumn("_without", F.lit(None).cast("array<double>"))
         listed = F.collect_set(F.struct("_item", "price"))["price"].alias("_without")
         lists = unusual.split(without)[1].groupBy(_KEY).agg(listed)
         return materialize(described.join(lists, _KEY, "left"))
 
+    def _with_earlier_circles(self, centres: DataFrame) -> DataFrame:
+        """List in each row the ``_earlier`` circles of its centre, whose prices it passes over."""
+        listed = F.col("several") & ~F.col("_large")
+        ordered = Window.partitionBy(_KEY, *self.on).orderBy("point", "_radius")
+        before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        circles = F.collect_list(F.struct("point.latitude", "point.longitude", "_radius"))
+        rows = centres.where(listed).withColumn("_earlier", circles.over(before).cast(_CIRCLE_LIST))
+        return centres.where(~listed).unionByName(materialize(rows))
+
     def _cube_sizes(self, centres: DataFrame, prices: DataFrame) -> DataFrame:
         """Each cube's ``_candidates``, the rows its task would hold, and if that is too much."""
         spark, large = centres.sparkSession, F.col("_large")
@@ -295,10 +332,14 @@ class _Circles:
         return self.grid.spread(prices.withColumnRenamed("point", "other"), "other")
 
     def _counting(self, found: DataFrame) -> DataFrame:
-        """Apply a centre's own radius and its copies to the rows within the grid's radius."""
+        """Apply a centre's own radius, earlier circles and copies to the rows that it reaches."""
         if self.own_radius:
             distance = haversine_km(F.col("point"), F.col("other"))
             found = found.where(distance <= F.col(self.own_radius))
+        if self.once_per_row:
+            other = F.col("other")
+            counted = F.exists("_earlier", lambda at: haversine_km(at, other) <= at["_radius"])
+            found = found.where(~counted.eqNullSafe(True))
         return found.withColumn("weight", F.col("weight") * F.col("_copies"))
 
 

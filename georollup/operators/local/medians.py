@@ -34,7 +34,8 @@ _WEIGHT, _ROW, _TWIN = 3, 4, 5
 def medians_in_cubes(centres: pa.Table, prices: pa.Table, cube: Sequence[str]) -> pa.Table:
     """A row for each centre, with its median among its cube's prices and their ``weight``.
 
-    A centre with ``several`` rows gets a row for each price in range instead.
+    A centre with ``several`` rows gets a row for each price in range instead, unless one of the
+    row's ``_earlier`` circles holds that price.
     """
     circles = _Circles(centres, prices)
     several = centres["several"].to_numpy()
@@ -44,7 +45,8 @@ def medians_in_cubes(centres: pa.Table, prices: pa.Table, cube: Sequence[str]) -
         if len(listed := rows[several[rows]]):
             centre, price = circles.in_range(listed, circles.points[:, candidates]).nonzero()
             pairs.append(np.stack([listed[centre], candidates[price]]))
-    centre, price = np.hstack(pairs)
+    pairs = np.hstack(pairs)
+    centre, price = pairs[:, ~circles.in_earlier_circle(*pairs)]
     found = prices.select(["price", "weight", "_item"]).take(price)
     for name in ("_key", "several", "_copies"):
         found = found.append_column(name, centres[name].take(centre))
@@ -115,6 +117,19 @@ class _Circles:
             hits[centre, point] = haversine_km(*ends) <= self._radius[rows[centre]]
         return hits
 
+    def in_earlier_circle(self, rows: np.ndarray, prices: np.ndarray) -> np.ndarray:
+        """Whether the price of each pair is in one of the ``_earlier`` circles of its row."""
+        earlier = self._centres["_earlier"].combine_chunks()
+        lengths = earlier.value_lengths().fill_null(0).to_numpy()
+        circles = pa.Table.from_struct_array(earlier.flatten())
+        middles, radii = degrees_of(circles), circles["_radius"].to_numpy()
+        starts, found = np.cumsum(lengths) - lengths, np.zeros(len(rows), bool)
+        for number in range(lengths.max()):
+            asked = np.flatnonzero(lengths[rows] > number)
+            circle, points = starts[rows[asked]] + number, self._to[:, prices[asked]]
+            found[asked] |= haversine_km(middles[:, circle], points) <= radii[circle]
+        return found
+
     def _descend(
         self,
         rows: np.ndarray,

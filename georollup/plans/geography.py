@@ -72,14 +72,12 @@ def hotel_circle_median(
 ) -> DataFrame:
     """Exact median price of the hotels that stand near each place, wherever they are filed."""
     points = materialize(place_points(read_coordinates(spark, source)))
-    # Hotel ids repeat, so rows are numbered, and stored so that no retry can renumber them.
-    row_id = F.monotonically_increasing_id().alias("row_id")
-    hotels = materialize(
+    hotels = (
         read_table(spark, source, "hotels", "nightly_price", "latitude", "longitude")
         .dropna()
-        .select(row_id, geo.point(), F.col("nightly_price").alias("price"))
+        .select(geo.point(), F.col("nightly_price").alias("price"))
     )
-    medians = circle_medians(points, hotels, ["place_id"], radius_km, once_per="row_id")
+    medians = circle_medians(points, hotels, ["place_id"], radius_km, once_per_row=True)
     return (
         points.select("place_id")
         .distinct()

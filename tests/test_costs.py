@@ -165,3 +165,26 @@ def test_prices_by_stars_shuffle_no_pairs(spark, busy_town):
         rows = enrich.enrich_places_by_stars(spark, busy_town, radius_km=1).collect()
     assert sum(not row.filled for row in rows) == 1_500 < len(rows)
     assert cost["bytes"] < 1_000_000
+
+
+def assert_hotel_circles(spark, folder, owners):
+    """Compare with every pair, for one point of each owner and hotels that are all listed twice."""
+    points, spots = town(len(owners), 0.03), town(1_500, 0.05).repeat(2, axis=0)
+    amounts = np.random.default_rng(5).integers(30, 60, 1_500).repeat(2).astype(float)
+    places = [(key, f"/{key}/", *point) for key, point in zip(owners.tolist(), points)]
+    hotels = [(1, None, amount, None, *spot) for amount, spot in zip(amounts, spots)]
+    source, expected = write_tables(folder, places=places, hotels=hotels), []
+    for key in set(owners.tolist()):
+        near = np.any([distances_km(point, spots) <= 10 for point in points[owners == key]], axis=0)
+        expected.append((key, near.sum(), np.median(amounts[near])))
+    assert_rows(geography.hotel_circle_median(spark, source), expected)
+
+
+def test_a_hotel_row_counts_once_however_many_points_a_place_has(spark, tmp_path):
+    assert_hotel_circles(spark, tmp_path, np.arange(5).repeat([1, 2, 3, 32, 40]))
+
+
+def test_places_with_two_points_in_a_dense_city_shuffle_no_pairs(spark, tmp_path):
+    with settings(spark, {GROUP_ROWS.setting: "3200"}), shuffled(spark) as cost:
+        assert_hotel_circles(spark, tmp_path, np.arange(200).repeat(2))
+    assert cost["rows"] < 200 * 3_000 / 3
