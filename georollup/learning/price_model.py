@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from georollup.operators.quantiles import exact_quantiles
 from georollup.operators.skew import CrowdedKeys, spread_join
 from georollup.scratch import materialize
+from georollup.session import BROADCAST_ROWS
 from georollup.sources.files import SharedPath
 
 log = logging.getLogger(__name__)
@@ -144,18 +145,41 @@ def predict_prices(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame
     model = json.loads(SharedPath(spark, f"{path}/model.json").read_text())
     terms = spark.read.parquet(f"{path}/terms")
     # Attributes and areas are looked up apart, since each has far fewer combinations than both.
-    cases = rows.withColumns({"_kind": _case(model["attributes"]), "_where": _case(model["areas"])})
+    cases = rows.withColumn("_kind", _case(model["attributes"]))
     kinds = _with_steps(cases, "_kind", model["attributes"], terms.where("effect IS NOT NULL"))
     kinds = kinds.select("_kind", "size", _sum_of(F.col("steps.effect")).alias("_explained"))
-    areas = _with_steps(cases, "_where", model["areas"], terms.where("effect IS NULL"))
-    local = F.aggregate("steps", F.lit(0.0), lambda mean, s: shrunk_mean(s["total"], s["n"], mean))
     explained = CrowdedKeys(kinds, ["_kind"]).split(cases)[0]
-    found = spread_join(explained, areas.select("_where", local.alias("_local")), "_where")
+    found = _with_local_mean(explained, model["areas"], terms.where("effect IS NULL"))
     # Sums differ in their last digits with the order of the rows; predictions should not.
     log_price = F.rint((model["mean"] + F.col("_explained") + F.col("_local")) * 1e6) / 1e6
     return found.select(*rows.columns, F.exp(log_price).alias("predicted_price"))
 
 
+def _with_local_mean(rows: DataFrame, areas: Sequence[str], terms: DataFrame) -> DataFrame:
+    """Add ``_local``, what the row's areas add to the logarithm of its price.
+
+    A column with few areas is looked up where the rows are. The others share one shuffle of them.
+    """
+    column, most = F.substring_index("term", "=", 1), BROADCAST_ROWS.of(rows.sparkSession)
+    sizes = dict(terms.groupBy(column).count().collect())
+    few = [area for area in areas if 0 < sizes.get(area, 0) <= most]
+    many = [area for area in areas if area not in few]
+    steps = {area: F.col("_steps")[n] for n, area in enumerate(many)}
+    if many:
+        rows = rows.withColumn("_where", _case(many))
+        cases = _with_steps(rows, "_where", many, terms.where(~column.isin(few)))
+        rows = spread_join(rows, cases.select("_where", F.col("steps").alias("_steps")), "_where")
+    for n, area in enumerate(few):
+        term, step = f"_term_{n}", f"_step_{n}"
+        known = terms.where(column == area).select("term", F.struct("total", "n")).toDF(term, step)
+        rows = rows.withColumn(term, _terms([area])[0]).join(F.broadcast(known), term, "left")
+        steps[area] = F.col(step)
+    rows = rows.withColumn("_local", F.lit(0.0))
+    for step in map(steps.get, areas):
+        rows = rows.withColumn("_local", shrunk_mean(step["total"], step["n"], F.col("_local")))
+    return rows
+
+
 def _case(columns: Sequence[str]) -> Column:
     return F.struct(*columns or [F.lit(0)])
 

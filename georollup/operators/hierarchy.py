@@ -19,7 +19,7 @@ from georollup.operators.quantiles import (
     large_group_quantiles,
     weight_of,
 )
-from georollup.operators.skew import CrowdedKeys
+from georollup.operators.skew import CrowdedKeys, possibly_matching
 from georollup.scratch import materialize
 from georollup.session import GROUP_ROWS
 
@@ -96,22 +96,19 @@ def subtree_quantiles(
     subtree is. Small ones receive each place's prices as one array. Large ones, such as
     countries, receive counts per price, which are ranked in slices.
 
-    The ``by`` columns divide each subtree further. ``keep_empty`` keeps ancestors without prices.
-    A ``weight`` column says how many prices a row stands for.
+    The ``by`` columns divide each subtree further. ``keep_empty`` keeps ancestors without prices,
+    for which ``members`` is read twice. A ``weight`` column says how many prices a row stands for.
     """
     repeated = F.flatten(F.collect_list(F.array_repeat("price", F.col("weight").cast("int"))))
     listed = repeated if "weight" in prices.columns else F.collect_list("price")
     prices = prices.select("place_id", *by, "price", weight_of(prices))
     prices = prices.dropna(subset=["place_id", "price"])
     own = materialize(prices.groupBy("place_id").agg(F.sum("weight").alias("size")))
-    # A place without prices matters only for its ancestors' ids, so its links collapse.
-    links = materialize(
-        members.join(own, "place_id", "left" if keep_empty else "inner")
-        .withColumn("place_id", F.when(F.col("size").isNotNull(), F.col("place_id")))
-        .distinct()
-    )
+    # A place without prices matters only for its ancestors' ids, which are gathered apart.
+    linked = possibly_matching(members, own, ["place_id"]) if keep_empty else members
+    links = materialize(linked.join(own, "place_id").distinct())
     large_places, large_subtrees = _too_large_for_arrays(own, links)
-    small_prices = large_places.split(prices)[1] if large_places else prices
+    large_prices, small_prices = large_places.split(prices) if large_places else (None, prices)
     large_links, small_links = large_subtrees.split(links) if large_subtrees else (None, links)
 
     keys = ["place_id", *by]
@@ -119,11 +116,15 @@ def subtree_quantiles(
     pooled = F.flatten(F.collect_list("prices"))
     found = gathered_quantiles(under_ancestors(packed, small_links), keys, pooled, fractions)
     if large_links is not None:
-        counted = prices.groupBy(*keys, "price").agg(F.sum("weight").alias("weight"))
-        ranked = large_group_quantiles(under_ancestors(counted, large_links), keys, fractions)
+        each_price = F.explode("prices").alias("price")
+        lifted = under_ancestors(packed, large_links).select(*keys, each_price, weight_of(packed))
+        if large_prices is not None:
+            counted = large_prices.groupBy(*keys, "price").agg(F.sum("weight").alias("weight"))
+            lifted = lifted.union(under_ancestors(counted, large_links).select(lifted.columns))
+        ranked = large_group_quantiles(lifted, keys, fractions)
         found = found.unionByName(ranked.drop("row_count"))
     if keep_empty:
-        found = ancestor_ids(links).join(found, "place_id", "left").fillna({"priced_count": 0})
+        found = ancestor_ids(members).join(found, "place_id", "left").fillna({"priced_count": 0})
     return found
 
 

@@ -7,7 +7,8 @@ from georollup.learning import price_model
 from georollup.operators.circles import circle_medians
 from georollup.operators.nearest import nearest
 from georollup.plans import enrich, evaluation, geography, merges
-from georollup.session import BLOCK_ROWS, CIRCLE_ROWS, GROUP_ROWS
+from georollup.plans.inputs import read_pricing
+from georollup.session import BLOCK_ROWS, BROADCAST_ROWS, CIRCLE_ROWS, GROUP_ROWS
 from georollup.sources.output import Output
 from tests.support import POINT, assert_rows, frame, settings, shuffled, write_tables
 
@@ -188,3 +189,24 @@ def test_places_with_two_points_in_a_dense_city_shuffle_no_pairs(spark, tmp_path
     with settings(spark, {GROUP_ROWS.setting: "3200"}), shuffled(spark) as cost:
         assert_hotel_circles(spark, tmp_path, np.arange(200).repeat(2))
     assert cost["rows"] < 200 * 3_000 / 3
+
+
+def test_areas_that_can_be_broadcast_are_looked_up_without_a_shuffle(spark, tmp_path):
+    places = [(n, n // 1_000, n // 2, n // 20 or None, 50.0 + n % 97) for n in range(5_000)]
+    rows = frame(spark, places, "id int, a int, b int, c int, label_price double")
+    price_model.train_price_model(rows.where("id < 4500"), [], ["a", "b", "c"], str(tmp_path))
+    with shuffled(spark) as cost:
+        found = price_model.predict_prices(spark, str(tmp_path), rows).collect()
+    assert len(found) == len(places) and cost["rows"] < len(places) / 10
+    for most in ("1", "1000"):
+        with settings(spark, {BROADCAST_ROWS.setting: most}):
+            assert_rows(price_model.predict_prices(spark, str(tmp_path), rows), found)
+
+
+def test_the_ancestry_of_places_without_hotels_is_not_shuffled(spark, tmp_path):
+    places = [(n, f"/0/1/2/3/4/5/6/7/8/9/{n}/") for n in range(10, 3_000)]
+    source = write_tables(tmp_path, places=places, hotels=[(1, 10, 80.0)])
+    with shuffled(spark) as cost:
+        found = read_pricing(spark, source).subtree
+        assert_rows(found, [(n, 80.0, 1) if n <= 10 else (n, None, 0) for n in range(3_000)])
+    assert cost["rows"] < 2 * 3_000
