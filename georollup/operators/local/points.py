@@ -41,17 +41,24 @@ def halves(coordinates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def codes(column: pa.ChunkedArray) -> np.ndarray:
     """A number from 1 for each value, the same for equal values."""
+    if pa.types.is_struct(column.type):
+        return _joint_codes(column.flatten(), len(column))
     return pc.rank(column.combine_chunks(), tiebreaker="dense").to_numpy().astype(np.int64)
 
 
+def _joint_codes(columns: Sequence[pa.ChunkedArray], rows: int) -> np.ndarray:
+    joint = np.zeros(rows, np.int64)
+    for column in columns:
+        joint = np.unique(joint * (rows + 1) + codes(column), return_inverse=True)[1]
+    return joint + 1
+
+
 def matching_rows(
     left: pa.Table, right: pa.Table, keys: Sequence[str]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each key of the left table, the indexes of its rows in both."""
-    group = np.zeros(len(left) + len(right), np.int64)
-    for key in keys:
-        values = pa.chunked_array(left[key].chunks + right[key].chunks, left[key].type)
-        group = np.unique(group * (len(group) + 1) + codes(values), return_inverse=True)[1]
+    both = [pa.chunked_array(left[key].chunks + right[key].chunks, left[key].type) for key in keys]
+    group = _joint_codes(both, len(left) + len(right))
     order = np.argsort(group, kind="stable")
     for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
         if cut := rows.searchsorted(len(left)):

@@ -64,7 +64,8 @@ def nearest(
 
     Both tables have a ``point``, and origins and targets may each have several; the least
     distance counts. Equal distances go to the smaller id. Returns the keys, the target's id,
-    ``distance_km`` and ``position``.
+    ``distance_km`` and ``position``. The id may be a struct whose further fields describe the
+    target, which spares joining them to the result.
     """
     if k < 1 or not max_km >= 0:
         raise ValueError(f"need k of at least 1 and no negative distance, got {k} and {max_km}")
@@ -80,10 +81,20 @@ def nearest(
     distance = geo.haversine_km(F.col("point"), F.col("target")).alias("distance_km")
     found = pairs.select(*keys, target_id, distance)
     if k > 1:
-        found = found.groupBy(*keys, target_id).agg(F.min("distance_km").alias("distance_km"))
+        found = _least_distances(found, keys, target_id, CrowdedKeys.of(origins, keys))
     return top_k(found, keys, ["distance_km", target_id], k).where(F.col("distance_km") <= max_km)
 
 
+def _least_distances(
+    pairs: DataFrame, keys: Sequence[str], target_id: str, crowded: CrowdedKeys | None
+) -> DataFrame:
+    """One row for each origin and target, however many pairs of their points were found."""
+    if crowded is None:
+        # No origin has too many points for one task, so this shuffle can serve the ranking too.
+        pairs = pairs.repartition(*keys)
+    return pairs.groupBy(*keys, target_id).agg(F.min("distance_km").alias("distance_km"))
+
+
 def _pairs_by_cubes(
     origins: DataFrame, targets: DataFrame, target_id: str, k: int, max_km: float
 ) -> tuple[DataFrame, DataFrame]:

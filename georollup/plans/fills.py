@@ -181,11 +181,10 @@ def fill_from_ancestors(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _nearest_donors(pricing: Pricing, **limits: float) -> DataFrame:
-    renames = {"place_id": "donor_place_id", PRICE: "donor_price"}
-    donors = pricing.donors.withColumnsRenamed(renames)
-    found = nearest(pricing.recipients, donors, ["place_id"], "donor_place_id", **limits)
-    prices = pricing.subtree.where(F.col(PRICE).isNotNull()).select(*renames)
-    return found.join(prices.withColumnsRenamed(renames), "donor_place_id")
+    donor = F.struct(F.col("place_id").alias("donor_place_id"), F.col(PRICE).alias("donor_price"))
+    donors = pricing.donors.withColumn("donor", donor)
+    found = nearest(pricing.recipients, donors, ["place_id"], "donor", **limits)
+    return found.select("place_id", "donor.*", "distance_km", "position")
 
 
 def _filled(pricing: Pricing, found: DataFrame, price: Column, *details: Column | str) -> DataFrame:

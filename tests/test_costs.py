@@ -6,7 +6,7 @@ import pytest
 from georollup.learning import price_model
 from georollup.operators.circles import circle_medians
 from georollup.operators.nearest import nearest
-from georollup.plans import enrich, evaluation, geography, merges
+from georollup.plans import enrich, evaluation, fills, geography, merges
 from georollup.plans.inputs import read_pricing
 from georollup.session import BLOCK_ROWS, BROADCAST_ROWS, CIRCLE_ROWS, GROUP_ROWS
 from georollup.sources.output import Output
@@ -210,3 +210,20 @@ def test_the_ancestry_of_places_without_hotels_is_not_shuffled(spark, tmp_path):
         found = read_pricing(spark, source).subtree
         assert_rows(found, [(n, 80.0, 1) if n <= 10 else (n, None, 0) for n in range(3_000)])
     assert cost["rows"] < 2 * 3_000
+
+
+def few_priced_places(folder):
+    """5,000 places within a few kilometres. The first 20 have a hotel of each of five classes."""
+    places = [(n, f"/{n}/", *point) for n, point in enumerate(town(5_000, 0.005))]
+    hotels = [(n, n, 100.0 * stars + n, stars) for n in range(20) for stars in range(1, 6)]
+    return write_tables(folder, places=places, hotels=hotels)
+
+
+def test_the_nearest_priced_places_are_shuffled_once(spark, tmp_path):
+    with shuffled(spark) as cost:
+        rows = sorted(fills.nearest_priced_places(spark, few_priced_places(tmp_path)).collect())
+    priced, others = np.split(town(5_000, 0.005), [20])
+    closest = [n for point in others for n in np.argsort(distances_km(point, priced))[:3]]
+    assert [row.donor_place_id for row in rows] == closest
+    assert all(row.donor_price == 300 + row.donor_place_id for row in rows)
+    assert cost["rows"] < 3 * len(rows)
