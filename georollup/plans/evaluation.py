@@ -83,18 +83,18 @@ def radius_sweep(
 
     donors = pricing.donors.withColumnRenamed("place_id", "donor_id")
     closest = nearest(pricing.recipients, donors, ["place_id"], "donor_id", max_km=widest)
-    gaps = pricing.subtree.where(F.col(PRICE).isNull()).join(closest, "place_id", "left")
-    counts = F.array(*[_fill_counts(radius_km) for radius_km in radii_km])
-    fills = gaps.agg(counts.alias("counts")).select(F.inline("counts"))
-
-    keys = ["place_id", "radius_km"]
-    centres = pricing.donors.select("place_id", "point", F.col(PRICE).alias("price"), each_radius)
-    itself = F.col("place_id").alias("donor_id")
-    own_prices = materialize(centres.select(*keys, itself, "price").distinct())
+    gaps = pricing.subtree.where(F.col(PRICE).isNull()).count()
+    counts = F.array(*[_fill_counts(radius_km, gaps) for radius_km in radii_km])
+    fills = closest.agg(counts.alias("counts")).select(F.inline("counts"))
+
+    keys, price = ["place_id", "radius_km"], F.col(PRICE)
+    centres = pricing.donors.select("place_id", "point", each_radius)
+    own_prices = pricing.subtree.where(price.isNotNull()).select("place_id", price.alias("price"))
+    itself = own_prices.select("*", F.col("place_id").alias("donor_id"), each_radius)
     estimates = donor_medians(
-        centres, pricing.donors, widest, keys=keys, own_radius="radius_km", without=own_prices
+        centres, pricing.donors, widest, keys=keys, own_radius="radius_km", without=itself
     )
-    errors = estimates.join(own_prices, keys).select(
+    errors = estimates.join(own_prices, "place_id").select(
         "radius_km", F.abs(F.col("median") - F.col("price")).alias("price")
     )
     return fills.join(exact_quantiles(errors, ["radius_km"]), "radius_km", "left").select(
@@ -104,12 +104,12 @@ def radius_sweep(
     )
 
 
-def _fill_counts(radius_km: int) -> Column:
+def _fill_counts(radius_km: int, gaps: int) -> Column:
     filled = F.count_if(F.col("distance_km") <= radius_km)
     return F.struct(
         F.lit(radius_km).alias("radius_km"),
         filled.alias("filled_count"),
-        (F.count("*") - filled).alias("unfilled_count"),
+        (gaps - filled).alias("unfilled_count"),
     )
 
 

@@ -227,3 +227,10 @@ def test_the_nearest_priced_places_are_shuffled_once(spark, tmp_path):
     assert [row.donor_place_id for row in rows] == closest
     assert all(row.donor_price == 300 + row.donor_place_id for row in rows)
     assert cost["rows"] < 3 * len(rows)
+
+
+def test_a_radius_sweep_counts_its_gaps_without_joining_them(spark, tmp_path):
+    with shuffled(spark) as cost:
+        rows = evaluation.radius_sweep(spark, few_priced_places(tmp_path)).collect()
+    assert max(rows) == (25, 4_980, 0, 20, 5.5)
+    assert cost["rows"] < 7 * 5_000
