@@ -234,3 +234,12 @@ def test_a_radius_sweep_counts_its_gaps_without_joining_them(spark, tmp_path):
         rows = evaluation.radius_sweep(spark, few_priced_places(tmp_path)).collect()
     assert max(rows) == (25, 4_980, 0, 20, 5.5)
     assert cost["rows"] < 7 * 5_000
+
+
+def test_a_place_finds_its_missing_classes_without_a_shuffle_for_each(spark, tmp_path):
+    with shuffled(spark) as cost:
+        found = enrich.enrich_places_by_stars(spark, few_priced_places(tmp_path))
+    own = [(n, stars, 100.0 * stars + n, False) for n in range(20) for stars in range(1, 6)]
+    gaps = [(n, stars, 100 * stars + 9.5, True) for n in range(20, 5_000) for stars in range(1, 6)]
+    assert_rows(found, own + gaps)
+    assert cost["rows"] < 3.5 * len(gaps)
