@@ -98,6 +98,12 @@ def cube_of(position: Sequence[Column], side_km: float | Column) -> Column:
     return cube_id([F.floor(axis / side_km) for axis in position])
 
 
+def cluster_of(cube: Column) -> Column:
+    """A number that 4 x 4 x 4 neighbouring cubes share."""
+    each_axis = _AXIS_SPAN**2 + _AXIS_SPAN + 1
+    return (cube + _AXIS_SPAN // 2 * each_axis).bitwiseOR(3 * each_axis)
+
+
 def snap_to_grid(location: Column, shift_km: float) -> Column:
     """A point shared by a whole grid cube, at most ``shift_km`` from the given one."""
     side = 2 * EARTH_RADIUS_KM * math.sin(shift_km / EARTH_RADIUS_KM) / math.sqrt(3)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from georollup.functions import geo
-from georollup.operators.skew import CrowdedKeys, block_join
+from georollup.operators.skew import CrowdedKeys, block_join, possibly_matching
 from georollup.operators.spatial import CUBE, SLACK_KM, RadiusGrid, axes
 from georollup.scratch import materialize
 from georollup.session import BLOCK_ROWS, GROUP_ROWS
@@ -49,11 +49,11 @@ def weights_in_range(
     false, a pair is always a row of its own, which also has the other columns of the point.
     """
     cube, points = [CUBE, *on], points.withColumnRenamed("point", "other")
-    placed = grid.place(points, "other")
+    reaching, in_range = materialize(grid.spread(centres, "point")), grid.in_range("point", "other")
+    placed = possibly_matching(grid.place(points, "other"), reaching, cube)
     sizes = placed.groupBy(*cube).agg(F.count("*").alias("size"))
     sizes = sizes.withColumn("_side", grid.side_km / (_CELLS_PER_ROOT * F.cbrt("size")))
     crowded = CrowdedKeys.among(sizes, cube, BLOCK_ROWS.of(points.sparkSession))
-    reaching, in_range = grid.spread(centres, "point"), grid.in_range("point", "other")
     if crowded is None:
         return block_join(reaching, placed, cube).where(in_range)
 
@@ -69,7 +69,7 @@ def weights_in_range(
         )
     )
     sums = members.groupBy(*cube, "_cell", by).agg(F.sum("weight").alias("weight"))
-    sums, reaching = materialize(sums.join(boxes, [*cube, "_cell"])), materialize(reaching)
+    sums = materialize(sums.join(boxes, [*cube, "_cell"]))
 
     nearest, farthest = _squared_chords_to_box(axes("point"), axes("point"))
     inside = single_centre & F.col("_cell.single") & grid.surely_in_range(farthest)

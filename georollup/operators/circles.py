@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from georollup.functions.geo import haversine_km
+from georollup.functions.geo import cluster_of, haversine_km
 from georollup.operators.bands import BAND, WIDE_BAND, medians_by_bands
 from georollup.operators.cells import (
     BLOCKS_PER_TILE,
@@ -27,7 +27,7 @@ from georollup.operators.cells import (
 )
 from georollup.operators.local.medians import medians_in_cubes, medians_in_tile
 from georollup.operators.quantiles import weight_of
-from georollup.operators.skew import CrowdedKeys, in_batches
+from georollup.operators.skew import CrowdedKeys, in_batches, possibly_matching
 from georollup.operators.spatial import (
     CUBE,
     WIDE_SIDE_IN_RADII,
@@ -133,7 +133,8 @@ class _Circles:
             F.sum(F.when(~crowded, F.col("size"))), F.max(crowded), F.max(large)
         ).first()
         parts, left_over = [], [placed.where(large)] if any_large else []
-        placed = placed.where(~large)
+        placed = possibly_matching(placed.where(~large), cubes, self.cube)
+        spread = possibly_matching(spread, cubes, self.cube)
         if any_crowded:
             sizes = cubes.where(crowded).select(*self.cube, "size", "_candidates")
             cities = CrowdedKeys(sizes, self.cube)
@@ -157,7 +158,7 @@ class _Circles:
         return reduce(DataFrame.unionByName, parts)
 
     def by_cubes(
-        self, centres: DataFrame, prices: DataFrame, rows: float, deal_by: Sequence[str]
+        self, centres: DataFrame, prices: DataFrame, rows: float, deal_by: Sequence[Column]
     ) -> DataFrame:
         """The median of each centre with one row, and the pairs of those with ``several``."""
         centres = centres.select(*self.cube, *_CENTRE_COLUMNS, "_earlier")
@@ -257,7 +258,10 @@ class _Circles:
         return centres.where(~listed).unionByName(materialize(rows))
 
     def _cube_sizes(self, centres: DataFrame, prices: DataFrame) -> DataFrame:
-        """Each cube's ``_candidates``, the rows its task would hold, and if that is too much."""
+        """Each cube's ``_candidates``, the rows its task would hold, and if that is too much.
+
+        Cubes in which no centre meets a price are left out, unless they hold a ``_large`` centre.
+        """
         spark, large = centres.sparkSession, F.col("_large")
         block, group = BLOCK_ROWS.of(spark), GROUP_ROWS.of(spark)
         candidates, asking = F.count_if(large.isNull()), F.count_if(~large).cast("double")
@@ -278,15 +282,16 @@ class _Circles:
                 crowded.alias("_crowded"),
                 F.max(large).alias("_large"),
             )
+            .where(large | (~large & (F.col("_candidates") > 0)))
         )
 
-    def _dealing_keys(self, cubes: DataFrame) -> list[str]:
-        """Keep a cube's rows together if they fit, since a point's copies then compress well."""
-        if not self.on:
-            return self.cube
-        sizes = cubes.groupBy(CUBE).agg(F.sum("size").alias("size"))
-        all_fit = sizes.where(F.col("size") > GROUP_ROWS.of(cubes.sparkSession)).isEmpty()
-        return [CUBE] if all_fit else self.cube
+    def _dealing_keys(self, cubes: DataFrame) -> list[Column]:
+        """Keep nearby cubes together if they fit, since a point's copies then compress well."""
+        too_large = F.col("size") > GROUP_ROWS.of(cubes.sparkSession)
+        for area in (cluster_of(F.col(CUBE)), F.col(CUBE)):
+            if cubes.groupBy(area).agg(F.sum("size").alias("size")).where(too_large).isEmpty():
+                return [area]
+        return [F.col(name) for name in self.cube]
 
     def _pooled(self, pairs: DataFrame, without: DataFrame | None) -> DataFrame:
         """Medians from the pairs of centres that are known to have few."""

@@ -92,11 +92,11 @@ def in_batches(
     schema: StructType,
     *,
     key_by_key: bool = False,
-    deal_by: Sequence[str] = (),
+    deal_by: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Apply ``step`` to both sides' rows of many keys at a time, of which there are about ``rows``.
 
-    The caller must have checked that every key fits a task. ``deal_by`` names some of the keys;
+    The caller must have checked that every key fits a task. ``deal_by`` follows from the keys;
     rows that agree in those stay together, so they must fit a task as well.
     """
     tasks, schema = tasks_for(left.sparkSession, rows), schema.toNullable()

@@ -243,3 +243,13 @@ def test_a_place_finds_its_missing_classes_without_a_shuffle_for_each(spark, tmp
     gaps = [(n, stars, 100 * stars + 9.5, True) for n in range(20, 5_000) for stars in range(1, 6)]
     assert_rows(found, own + gaps)
     assert cost["rows"] < 3.5 * len(gaps)
+
+
+def test_prices_far_from_every_centre_are_not_shuffled(spark):
+    centres, hotels = town(10, 0.05), town(20_000, 3)
+    prices = numbered(spark, hotels, "price")
+    with shuffled(spark) as cost:
+        found = circle_medians(numbered(spark, centres), prices, ["id"], 10.0, once_per_row=True)
+        near = [np.flatnonzero(distances_km(centre, hotels) <= 10) for centre in centres]
+        assert_rows(found, [(n, len(each), np.median(each)) for n, each in enumerate(near)])
+    assert cost["rows"] < len(hotels) / 2
