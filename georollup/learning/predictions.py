@@ -18,6 +18,7 @@ from georollup.functions.paths import completed_chain, parent_of, root_of, try_p
 from georollup.learning.price_model import predict_prices, train_price_model
 from georollup.operators.changes import PLACE_COLUMNS
 from georollup.operators.pricing import PRICE, subtree_prices
+from georollup.operators.skew import possibly_matching, surely_unmatched
 from georollup.plans.inputs import read_members, read_hotels
 from georollup.scratch import materialize
 from georollup.sources.output import Output
@@ -39,7 +40,7 @@ def learn_price_from_attributes(
 ) -> DataFrame:
     """Predict each place's price from its type, category and group alone."""
     places = read_table(spark, source, "places", "place_id", *PLACE_ATTRIBUTES)
-    examples = _with_place_labels(spark, source, _one_row_each(places, "place_id"))
+    examples = _with_place_labels(spark, source, places)
     return _learn(examples, "place_id", PLACE_ATTRIBUTES, (), Output(spark, output))
 
 
@@ -47,7 +48,7 @@ def learn_price_from_location(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Predict each place's price from its attributes, its ancestors and its place on the map."""
-    examples = _with_place_labels(spark, source, _with_cubes(_place_features(spark, source)))
+    examples = _with_cubes(_with_place_labels(spark, source, _place_features(spark, source)))
     return _learn(examples, "place_id", PLACE_ATTRIBUTES, AREAS, Output(spark, output))
 
 
@@ -62,9 +63,10 @@ def learn_missing_hotel_prices(
         geo.usable_point().alias("own_point"),
         _label_from("nightly_price"),
     )
+    places = materialize(_one_row_each(_place_features(spark, source), "place_id"))
     hotels = (
         _one_row_each(rows, "hotel_id")
-        .join(materialize(_place_features(spark, source)), "place_id", "left")
+        .join(places, "place_id", "left")
         .withColumn("point", F.coalesce("own_point", "point"))
     )
     attributes, areas = ("stars", *PLACE_ATTRIBUTES), (*AREAS, "place_id")
@@ -118,12 +120,19 @@ def _label_from(price: str) -> Column:
 
 
 def _with_place_labels(spark: SparkSession, source: Source, places: DataFrame) -> DataFrame:
+    """One row per place, with its label. Few rows move but those with a label or a repeated id."""
+    key, places = ["place_id"], places.where(F.col("place_id").isNotNull())
     prices = subtree_prices(read_members(spark, source), read_hotels(spark, source))
-    return places.join(prices.select("place_id", _label_from(PRICE)), "place_id", "left")
+    labels = materialize(prices.select("place_id", _label_from(PRICE)).dropna())
+    repeated = places.groupBy(key).count().where(F.col("count") > 1)
+    moving = materialize(labels.select(key).union(repeated.select(key)))
+    merged = _one_row_each(possibly_matching(places, moving, key), "place_id")
+    others = surely_unmatched(places, moving, key)
+    return merged.join(labels, key, "left").unionByName(others, allowMissingColumns=True)
 
 
 def _place_features(spark: SparkSession, source: Source) -> DataFrame:
-    features = (
+    return (
         read_table(spark, source, "places", *PLACE_COLUMNS, *PLACE_ATTRIBUTES)
         .withColumn("ids", try_path_ids(F.col("navigation_path")))
         .withColumn("chain", completed_chain(F.col("ids"), F.col("place_id")))
@@ -136,7 +145,6 @@ def _place_features(spark: SparkSession, source: Source) -> DataFrame:
             parent_of("chain").alias("parent_id"),
         )
     )
-    return _one_row_each(features, "place_id")
 
 
 def _with_cubes(rows: DataFrame) -> DataFrame:

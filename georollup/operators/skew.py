@@ -156,12 +156,21 @@ def possibly_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -
 
     Each key of ``others`` sets one bit in a table of bounded size, which is broadcast.
     """
+    return _by_bits(rows, others, keys, "left_semi")
+
+
+def surely_unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`possibly_matching` leaves out."""
+    return _by_bits(rows, others, keys, "left_anti")
+
+
+def _by_bits(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     code = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     word = F.pmod(F.shiftright(code, 6), BROADCAST_ROWS.of(rows.sparkSession))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, 64).cast("int"))
     words = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)
 
 
 def join_by_work(left: DataFrame, right: DataFrame, keys: list[str], pairs: float) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from georollup.learning import price_model
+from georollup.learning import predictions, price_model
 from georollup.operators.circles import circle_medians
 from georollup.operators.nearest import nearest
 from georollup.plans import enrich, evaluation, fills, geography, merges
@@ -253,3 +253,11 @@ def test_prices_far_from_every_centre_are_not_shuffled(spark):
         near = [np.flatnonzero(distances_km(centre, hotels) <= 10) for centre in centres]
         assert_rows(found, [(n, len(each), np.median(each)) for n, each in enumerate(near)])
     assert cost["rows"] < len(hotels) / 2
+
+
+def test_places_without_a_label_keep_their_features_out_of_the_shuffle(spark, tmp_path):
+    with shuffled(spark) as cost:
+        found = predictions.learn_price_from_location(spark, few_priced_places(tmp_path))
+    labels = [(n, 300.0 + n if n < 20 else None) for n in range(5_000)]
+    assert_rows(found.select("place_id", "label_price"), labels)
+    assert cost["bytes"] < 30 * 5_000
