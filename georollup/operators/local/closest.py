@@ -23,29 +23,30 @@ _FEW_PAIRS = 20_000
 def closest_in_cubes(
     origins: pa.Table, targets: pa.Table, *, k: int, side_km: float, halo_km: float, max_km: float
 ) -> pa.Table:
-    """Each origin with the targets that are no further than its k-th closest, all by the chord.
+    """Each origin with the ``_targets`` no further than its k-th closest, all by the chord.
 
-    The targets reach ``halo_km`` beyond the cube. An origin that would have to look further gets
-    one row that is not ``_settled``.
+    The targets reach ``halo_km`` beyond the cube. An origin that would have to look further is
+    not ``_settled`` and gets none.
     """
     start, end = position_km(degrees_of(origins)), position_km(degrees_of(targets))
     sight = halo_km + np.minimum(start % side_km, -start % side_km).min(axis=0)
-    ids, pairs = codes(targets["_target"]), []
+    ids, pairs, settled = codes(targets["_target"]), [], np.zeros(len(origins), bool)
     for cube, around in matching_rows(origins, targets, [CUBE]):
         by_id = around[np.argsort(ids[around])]
         for rows, candidates in _neighbourhoods(start, end, ids, cube, by_id, k, max_km):
             chords = np.sqrt(squared_length(start[:, rows, None] - end[:, None, candidates]))
             reach = np.minimum(_kth_closest(chords, ids[candidates], k) + SLACK_KM, max_km)
-            settled = reach <= sight[rows]
-            origin, target = (chords <= np.where(settled, reach, -1)[:, None]).nonzero()
+            settled[rows] = reach <= sight[rows]
+            origin, target = (chords <= np.where(settled[rows], reach, -1)[:, None]).nonzero()
             pairs.append(np.stack([rows[origin], candidates[target]]))
-            pairs.append(np.stack([rows, np.full(len(rows), -1)])[:, ~settled])
     origin, target = np.hstack(pairs)
-    found = origins.take(origin).append_column("_settled", pa.array(target >= 0))
-    others = targets.take(pa.array(target, mask=target < 0))
-    for name in ("latitude", "longitude"):
-        found = found.append_column(f"_{name}", others[name])
-    return found.append_column("_target", others["_target"])
+    others = targets.select(["_target", "latitude", "longitude"]).take(target[np.argsort(origin)])
+    fields = [column.combine_chunks() for column in others.columns]
+    offsets = np.append(0, np.bincount(origin, minlength=len(origins)).cumsum())
+    lists = pa.ListArray.from_arrays(
+        pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, others.column_names)
+    )
+    return origins.append_column("_settled", pa.array(settled)).append_column("_targets", lists)
 
 
 def _neighbourhoods(

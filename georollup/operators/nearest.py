@@ -15,7 +15,6 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from georollup.functions import geo
 from georollup.operators.local.closest import closest_in_cubes
@@ -75,14 +74,42 @@ def nearest(
     targets = materialize(targets.select(target_id, geo.point("target")))
 
     origins = origins.select(*dict.fromkeys([*keys, "point"]))
-    pairs, unsettled = _pairs_by_cubes(origins, targets, target_id, k, max_km)
+    settled, unsettled = _targets_by_cubes(origins, targets, target_id, k, max_km)
+    code = F.xxhash64(*keys).alias("_code")
+    sizes = origins.groupBy(code).agg(F.count("*").alias("size"))
+    repeated = CrowdedKeys(sizes.where("size > 1"), ["_code"])
+    several, single = repeated.split(settled.select("*", code))
+    pairs = several.select(*origins.columns, F.inline("_targets")).select(
+        *origins.columns, F.col("_target").alias(target_id), geo.point("target")
+    )
     if not unsettled.isEmpty():
         pairs = pairs.unionByName(_pairs_by_landmarks(unsettled, targets, target_id, k, max_km))
     distance = geo.haversine_km(F.col("point"), F.col("target")).alias("distance_km")
     found = pairs.select(*keys, target_id, distance)
     if k > 1:
         found = _least_distances(found, keys, target_id, CrowdedKeys.of(origins, keys))
-    return top_k(found, keys, ["distance_km", target_id], k).where(F.col("distance_km") <= max_km)
+    return (
+        top_k(found, keys, ["distance_km", target_id], k)
+        .unionByName(_ranked_in_place(single, keys, target_id, k))
+        .where(F.col("distance_km") <= max_km)
+    )
+
+
+def _ranked_in_place(origins: DataFrame, keys: Sequence[str], target_id: str, k: int) -> DataFrame:
+    """The result for origins whose only row lists their ``_targets``, which takes no shuffle."""
+
+    def with_distance(target: Column) -> Column:
+        distance = geo.haversine_km(F.col("point"), target).alias("distance_km")
+        return F.struct(distance, target["_target"].alias("id"))
+
+    least = F.filter("_ranked", lambda each: each["id"].eqNullSafe(F.col(target_id)))[0]
+    closest = F.posexplode(F.slice(F.array_distinct("_ranked.id"), 1, k)).alias("_at", target_id)
+    return (
+        origins.select(*keys, F.sort_array(F.transform("_targets", with_distance)).alias("_ranked"))
+        .select("*", closest)
+        .withColumns({"distance_km": least["distance_km"], "position": F.col("_at") + 1})
+        .drop("_ranked", "_at")
+    )
 
 
 def _least_distances(
@@ -95,10 +122,10 @@ def _least_distances(
     return pairs.groupBy(*keys, target_id).agg(F.min("distance_km").alias("distance_km"))
 
 
-def _pairs_by_cubes(
+def _targets_by_cubes(
     origins: DataFrame, targets: DataFrame, target_id: str, k: int, max_km: float
 ) -> tuple[DataFrame, DataFrame]:
-    """Origins with their closest targets, and the origins that are remote or in a crowded cube."""
+    """Origins with their closest ``_targets``, and those that are remote or in a crowded cube."""
     even_km = 2 * geo.EARTH_RADIUS_KM * math.sqrt(k / max(targets.count(), 1))
     grid = RadiusGrid(_HALO_FACTOR * even_km, WIDE_SIDE_IN_RADII)
     full_reach = geo.chord_km(max_km) + SLACK_KM
@@ -120,15 +147,13 @@ def _pairs_by_cubes(
 
     placed = placed.select(CUBE, own, "point.*")
     spread = spread.select(CUBE, F.col(target_id).alias("_target"), "target.*")
-    details = StructType.fromDDL("_settled boolean, _latitude double, _longitude double")
-    schema = StructType([placed.schema["_origin"], spread.schema["_target"], *details])
+    listed = F.array(F.struct("_target", "latitude", "longitude")).alias("_targets")
+    schema = spread.select(F.lit(True).alias("_settled"), listed).schema
+    schema = schema.add(placed.schema["_origin"])
     step = partial(closest_in_cubes, k=k, side_km=grid.side_km, halo_km=halo_km, max_km=full_reach)
     found = materialize(in_batches(placed, spread, [CUBE], rows or 0, step, schema))
-    target = F.struct(*[F.col(f"_{name}").alias(name) for name in ("latitude", "longitude")])
-    pairs = found.where("_settled").select(
-        "_origin.*", F.col("_target").alias(target_id), target.alias("target")
-    )
-    return pairs, materialize(others.union(found.where("NOT _settled").select("_origin.*")))
+    settled = found.where("_settled").select("_origin.*", "_targets")
+    return settled, materialize(others.union(found.where("NOT _settled").select("_origin.*")))
 
 
 def _pairs_by_landmarks(

@@ -18,6 +18,7 @@ from georollup.functions.geo import has_coordinates, point
 from georollup.functions.prices import without_placeholder
 from georollup.operators.circles import circle_medians
 from georollup.operators.hierarchy import chain_members, subtree_quantiles
+from georollup.operators.skew import gathered_by
 from georollup.scratch import materialize
 
 PRICE = "representative_nightly_price"
@@ -111,7 +112,8 @@ class Pricing:
     @cached_property
     def located(self) -> DataFrame:
         """One row per point of an ancestor, with its subtree price."""
-        return materialize(with_points(self.subtree.select("place_id", PRICE), self.places))
+        places = gathered_by(self.places.dropna(subset="place_id"), ["place_id"])
+        return materialize(with_points(self.subtree.select("place_id", PRICE), places))
 
     @property
     def donors(self) -> DataFrame:

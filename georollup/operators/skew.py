@@ -117,6 +117,11 @@ def in_batches(
     return one.cogroup(other).applyInArrow(applied, schema)
 
 
+def gathered_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal the rows by key if every key fits a task, so that later steps share one shuffle."""
+    return rows if CrowdedKeys.of(rows, keys) else rows.repartition(*keys)
+
+
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], *, small: Transform, large: Transform
 ) -> DataFrame:

@@ -261,3 +261,7 @@ def test_places_without_a_label_keep_their_features_out_of_the_shuffle(spark, tm
     labels = [(n, 300.0 + n if n < 20 else None) for n in range(5_000)]
     assert_rows(found.select("place_id", "label_price"), labels)
     assert cost["bytes"] < 30 * 5_000
+
+
+def test_origins_with_one_point_are_ranked_without_shuffling_their_results(spark):
+    assert rows_shuffled_by_nearest(spark, town(5_000, 1), town(100, 1), k=3) < 3 * 5_000
