@@ -61,6 +61,7 @@ def circle_medians(
     once_per_row: bool = False,
     own_radius: str | None = None,
     without: DataFrame | None = None,
+    without_own: bool = False,
 ) -> DataFrame:
     """The keys, ``priced_count`` and ``median`` of each centre that has a price in range.
 
@@ -77,10 +78,14 @@ def circle_medians(
         own_radius: a column of ``centres`` with a radius of at most ``radius_km``.
         without: the keys, ``once_per`` and ``price`` of each price that is in a centre's range
             but must not count for it.
+        without_own: the same for one price of each centre, which needs no join: all of the
+            centre's rows state its ``once_per`` and ``price``.
     """
     if once_per and once_per_row:
         raise ValueError("a price is identified either by once_per or by its row")
-    if without is not None and not once_per:
+    if without is not None and without_own:
+        raise ValueError("prices are left out either by without or by without_own")
+    if (without is not None or without_own) and not once_per:
         raise ValueError("leaving prices out needs once_per to identify them")
     circles = _Circles(RadiusGrid(radius_km), list(on), bool(once_per), once_per_row, own_radius)
     item = (F.col(once_per) if once_per else F.lit(None).cast("byte")).alias("_item")
@@ -88,7 +93,9 @@ def circle_medians(
         centres, prices = centres.drop("weight"), prices.drop("weight")
     # Unlike its fields, a struct equals itself even where they are null.
     key = F.struct(*keys).alias(_KEY)
-    centres = centres.select(key, *circles.spot, weight_of(centres).alias("_copies"))
+    own = [F.array(F.col("price").cast("double")).alias("_without")] if without_own else []
+    without = centres if without_own else without
+    centres = centres.select(key, *circles.spot, weight_of(centres).alias("_copies"), *own)
     prices = prices.select(*on, "point", F.col("price").cast("double"), weight_of(prices), item)
     usable = reduce(lambda known, name: known & F.isnotnull(name), on, is_on_globe("point"))
     if own_radius:
@@ -125,7 +132,7 @@ class _Circles:
     ) -> DataFrame:
         """Send each centre the cheapest of the three ways that it fits."""
         several, large, crowded = F.col("several"), F.col("_large"), F.col("_crowded")
-        described = self._described(centres, without)
+        described = self._described(centres, None if "_without" in centres.columns else without)
         placed = self.wide_grid.place(described, "point")
         spread = self.wide_grid.spread(prices, "point")
         cubes = materialize(self._cube_sizes(placed, spread))
@@ -150,7 +157,7 @@ class _Circles:
             keys = reduce(DataFrame.union, [each.select(_KEY) for each in left_over])
             sizes = materialize(keys.groupBy(_KEY).agg(F.count("*").alias("size")))
             if rest := CrowdedKeys.among(sizes, [_KEY], 0):
-                rest_without = None if without is None else rest.split(without)[0]
+                rest_without = None if without is None else rest.split(without)[0].distinct()
                 spots = described.select(*centres.columns, large, "_earlier")
                 spots, pairs = materialize(rest.split(spots)[0]), rest.split(pairs)[1]
                 parts += self._in_passes(spots, prices, rest_without)
@@ -242,6 +249,8 @@ class _Circles:
         )
         if self.once_per_row:
             described = self._with_earlier_circles(described)
+        if "_without" in centres.columns:
+            return described
         if without is None:
             return described.withColumn("_without", F.lit(None).cast("array<double>"))
         listed = F.collect_set(F.struct("_item", "price"))["price"].alias("_without")
@@ -296,6 +305,7 @@ class _Circles:
     def _pooled(self, pairs: DataFrame, without: DataFrame | None) -> DataFrame:
         """Medians from the pairs of centres that are known to have few."""
         if without is not None:
+            without = possibly_matching(without, pairs, [_KEY, "_item"])
             pairs = pairs.join(without, [_KEY, "_item"], "left_anti")
         if self.once_per_item:
             pairs = pairs.repartition(_KEY).distinct()

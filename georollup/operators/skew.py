@@ -170,7 +170,8 @@ def surely_unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
 
 
 def _by_bits(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    code = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    schema = rows.schema.toNullable()
+    code = F.xxhash64(*[F.col(key).try_cast(schema[key].dataType) for key in keys])
     word = F.pmod(F.shiftright(code, 6), BROADCAST_ROWS.of(rows.sparkSession))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, 64).cast("int"))
     words = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))

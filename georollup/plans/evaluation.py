@@ -88,11 +88,12 @@ def radius_sweep(
     fills = closest.agg(counts.alias("counts")).select(F.inline("counts"))
 
     keys, price = ["place_id", "radius_km"], F.col(PRICE)
-    centres = pricing.donors.select("place_id", "point", each_radius)
+    centres = donors.select(
+        F.col("donor_id").alias("place_id"), "donor_id", "point", price.alias("price"), each_radius
+    )
     own_prices = pricing.subtree.where(price.isNotNull()).select("place_id", price.alias("price"))
-    itself = own_prices.select("*", F.col("place_id").alias("donor_id"), each_radius)
     estimates = donor_medians(
-        centres, pricing.donors, widest, keys=keys, own_radius="radius_km", without=itself
+        centres, pricing.donors, widest, keys=keys, own_radius="radius_km", without_own=True
     )
     errors = estimates.join(own_prices, "place_id").select(
         "radius_km", F.abs(F.col("median") - F.col("price")).alias("price")

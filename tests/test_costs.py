@@ -265,3 +265,17 @@ def test_places_without_a_label_keep_their_features_out_of_the_shuffle(spark, tm
 
 def test_origins_with_one_point_are_ranked_without_shuffling_their_results(spark):
     assert rows_shuffled_by_nearest(spark, town(5_000, 1), town(100, 1), k=3) < 3 * 5_000
+
+
+@pytest.mark.parametrize("limits", [{}, {GROUP_ROWS.setting: "640"}], ids=["cubes", "crowded"])
+def test_a_centre_leaves_out_its_own_price_once_however_many_points_it_has(spark, limits):
+    points, owners, expected = town(120, 0.03), np.arange(120) % 100, []
+    for key in range(100):
+        near = np.any([distances_km(point, points) <= 10 for point in points[owners == key]], axis=0)
+        others = np.setdiff1d(owners[near], key)
+        expected.append((key, len(others), np.median(others)))
+    rows = numbered(spark, points).selectExpr("ifnull(id % 100, 0) AS id", "point")
+    rows = rows.selectExpr("*", "double(id) AS price")
+    with settings(spark, limits):
+        found = circle_medians(rows, rows, ["id"], 10.0, once_per="id", without_own=True)
+        assert_rows(found, expected)
