@@ -279,3 +279,16 @@ def test_a_centre_leaves_out_its_own_price_once_however_many_points_it_has(spark
     with settings(spark, limits):
         found = circle_medians(rows, rows, ["id"], 10.0, once_per="id", without_own=True)
         assert_rows(found, expected)
+
+
+def test_a_few_classes_are_tried_without_looking_them_up(spark, tmp_path):
+    with shuffled(spark) as cost:
+        found = enrich.enrich_places_by_stars(spark, few_priced_places(tmp_path))
+    assert found.count() == 5 * 5_000 and cost["rows"] < 13 * 5_000
+
+
+def test_many_classes_are_each_filled_from_their_own_donors(spark, tmp_path):
+    places, classes = [(1, "/1/", 48.0, 2.0), (2, "/2/", 48.01, 2.0)], range(30)
+    source = write_tables(tmp_path, places=places, hotels=[(n, 1, 50.0 + n, n) for n in classes])
+    expected = [(place, n, 50.0 + n, place == 2) for place in (1, 2) for n in classes]
+    assert_rows(enrich.enrich_places_by_stars(spark, source), expected)
