@@ -271,7 +271,7 @@ def test_origins_with_one_point_are_ranked_without_shuffling_their_results(spark
 def test_a_centre_leaves_out_its_own_price_once_however_many_points_it_has(spark, limits):
     points, owners, expected = town(120, 0.03), np.arange(120) % 100, []
     for key in range(100):
-        near = np.any([distances_km(point, points) <= 10 for point in points[owners == key]], axis=0)
+        near = np.any([distances_km(own, points) <= 10 for own in points[owners == key]], axis=0)
         others = np.setdiff1d(owners[near], key)
         expected.append((key, len(others), np.median(others)))
     rows = numbered(spark, points).selectExpr("ifnull(id % 100, 0) AS id", "point")
