@@ -87,7 +87,9 @@ def nearest(
     distance = geo.haversine_km(F.col("point"), F.col("target")).alias("distance_km")
     found = pairs.select(*keys, target_id, distance)
     if k > 1:
-        found = _least_distances(found, keys, target_id, CrowdedKeys.of(origins, keys))
+        # Only an origin with several points can be crowded.
+        crowded = CrowdedKeys.of(repeated.split(origins.select("*", code))[0], keys)
+        found = _least_distances(found, keys, target_id, crowded)
     return (
         top_k(found, keys, ["distance_km", target_id], k)
         .unionByName(_ranked_in_place(single, keys, target_id, k))
