Carry only the remaining gaps forward in fill_expanding_radius

Symptom: fill_expanding_radius read 28.4 million rows for 2.6 million input rows (ten times sf0.1), about as many for each wider circle as for the first.
Evidence: The waiting places were a growing chain of anti-joins that each search ran three times, and every use of the 135,000 donors scanned all 787,000 located places.
Fix: Store the donors once and the remaining gaps before each wider circle, so that a search reads only its own two sides.
Effect: at 1 GB of input CPU 1088 -> 1105 s, shuffle 2.62 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.78 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4099 -> 3262 s, shuffle 15.29 -> 11.00 GB, spill 0.00 -> 0.00 GB, read 25.01 -> 15.62 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1092 -> 1019 s, shuffle 2.54 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.76 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -108,11 +108,14 @@ def fill_expanding_radius(
 ) -> DataFrame:
     """Fill each gap from the smallest of several circles that holds a priced place."""
     pricing = read_pricing(spark, source)
-    waiting, found = pricing.recipients, Collector(spark)
+    # A search reads both sides several times, so the donors and the remaining gaps are stored.
+    donors, found = materialize(pricing.donors), Collector(spark)
+    waiting, reached = pricing.recipients.select("place_id", "point"), None
     for radius_km in sorted(radii_km):
-        reached = donor_medians(waiting, pricing.donors, radius_km)
+        if reached is not None:
+            waiting = materialize(waiting.join(reached, "place_id", "left_anti"))
+        reached = donor_medians(waiting, donors, radius_km)
         reached = found.add(reached.withColumn("radius_km", F.lit(radius_km)))
-        waiting = waiting.join(reached, "place_id", "left_anti")
     radius = F.when(F.col(PRICE).isNotNull(), 0).otherwise(F.col("radius_km")).alias("radius_km")
     return _filled(pricing, found.rows(), without_placeholder("median"), radius, _donor_count())
 
